@@ -39,3 +39,15 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the shared scratch root (not created here)."""
     root = scratch_root(spark).rstrip("/")
     return f"{root}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared scratch root and read it back.
+
+    Used for small computed tables (fitted models, cluster centres, iteration states) that later
+    steps read several times: the work runs once, the lineage is cut, and the files survive the
+    loss of an executor.
+    """
+    path = fresh_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
