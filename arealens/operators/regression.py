@@ -148,7 +148,8 @@ def fit_ols(df: DataFrame, y: str, terms: Sequence[str], by: Sequence[str], fact
                 row = {k: rec[k] for k in keys}
                 row.update(_fit_record(fit))
                 out.append(row)
-            yield pd.DataFrame(out, columns=names)
+            if out:
+                yield pd.DataFrame(out, columns=names)
 
     model = materialize(packed.mapInPandas(solve_batches, schema), "ols")
     return model if by else model.drop(keys[0])
@@ -182,7 +183,8 @@ def fit_ols_folds(df: DataFrame, y: str, terms: Sequence[str], by: Sequence[str]
                     row[fold] = int(c.level)
                     row.update(_fit_record(fit))
                     out.append(row)
-            yield pd.DataFrame(out, columns=names)
+            if out:
+                yield pd.DataFrame(out, columns=names)
 
     return materialize(packed.mapInPandas(solve_batches, schema), "ols-folds")
 
@@ -299,7 +301,8 @@ def with_hc3(rows: DataFrame, model: DataFrame, y: str, terms: Sequence[str], by
                     cov = [float(v) for v in (Tm @ cov_c @ Tm.T).ravel()]
                 rec["robust_cov"] = cov
                 out.append(rec)
-            yield pd.DataFrame(out, columns=[f.name for f in schema.fields])
+            if out:
+                yield pd.DataFrame(out, columns=[f.name for f in schema.fields])
 
     return materialize(joined.mapInPandas(finish, schema).drop("_hmax", "_meat"), "ols-hc3")
 
@@ -338,6 +341,7 @@ def vif_table(rows: DataFrame, features: Sequence[str], by: Sequence[str]) -> Da
                 v = uncentred_vif(np.asarray(rec["mean"], dtype=float), n * unpack_comoments(rec["com"], k), n)
                 for i, f in enumerate(features):
                     out.append({**{b: rec[b] for b in by}, "feature": f, "vif": None if v is None else float(v[i])})
-            yield pd.DataFrame(out, columns=[f.name for f in schema.fields])
+            if out:
+                yield pd.DataFrame(out, columns=[f.name for f in schema.fields])
 
     return cells.mapInPandas(per_group, schema)
