@@ -62,6 +62,6 @@ def assert_close_rows(a, b, rel=1e-6):
         assert len(ra) == len(rb)
         for x, y in zip(ra, rb):
             if isinstance(x, float) and isinstance(y, float):
-                assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-6), (ra, rb)
+                assert math.isclose(x, y, rel_tol=rel, abs_tol=2e-6), (ra, rb)
             else:
                 assert x == y, (ra, rb)

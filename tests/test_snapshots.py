@@ -4,7 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from arealens.functions.parse import area_key, parse_iso_date, parse_number
+from arealens.plans import profiling as P
+from arealens.plans import segments as G
 from arealens.plans import snapshots as S
+from arealens.plans.sql import available
 from helpers import assert_close_rows, spark_rows, sql_rows
 
 
@@ -22,10 +25,17 @@ def test_parsers_on_odd_text(spark):
     assert [r.k for r in out] == [None, "90210", "75001", "12345", "02134", None, None, "57311"]
 
 
-@pytest.mark.parametrize("name", ["snapshot_clean", "snapshot_rejects", "area_key_normalize",
-                                  "income_text_parse", "period_parse", "metro_area_counts"])
+JOBS = {
+    "snapshot_clean": S.snapshot_clean, "snapshot_rejects": S.snapshot_rejects, "area_key_normalize": S.area_key_normalize,
+    "income_text_parse": S.income_text_parse, "period_parse": S.period_parse, "metro_area_counts": S.metro_area_counts,
+    "quadrant_shares": G.quadrant_shares, "income_quintile_edges": G.income_quintile_edges, "group_means": G.group_means,
+    "area_segments": G.area_segments, "most_burdened_areas": G.most_burdened_areas, "describe_numeric": P.describe_numeric,
+}
+
+
+@pytest.mark.parametrize("name", available())
 def test_matches_reference_sql(spark, mid_dir, name):
-    df = getattr(S, name)(spark, mid_dir)
+    df = JOBS[name](spark, mid_dir)
     assert_close_rows(spark_rows(df), sql_rows(mid_dir, name, df.columns))
 
 
