@@ -25,6 +25,7 @@ from ..sources.tables import materialize, scratch_root
 
 EPS = 1e-9
 NEAREST = 5
+POLISH_ROUNDS = 3
 
 
 def _loss(e, tau):
@@ -73,24 +74,28 @@ def quantile_regression(rows: DataFrame, y: str, x: str, by: Sequence[str], taus
             delta = new.agg(F.max("_d")).first()[0]
             if delta is None or delta < tol:
                 break
-    # Candidate lines through pairs of the points nearest the fitted line.
+    best = params.select(*keys, "a", "b")
+    for _ in range(POLISH_ROUNDS):
+        best = _polish(data, best, keys)
+    return _with_pvalue(data, best, keys).select(*keys, F.col("a").alias("intercept"), F.col("b").alias("slope"), "pvalue")
+
+
+def _polish(data: DataFrame, params: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Best of the current line and the lines through pairs of the points nearest to it."""
     e = F.col("_y") - F.col("a") - F.col("b") * F.col("_x")
-    near = data.join(params, keys).withColumn("_r", F.row_number().over(Window.partitionBy(*keys).orderBy(F.abs(e), "_x", "_y"))).where(F.col("_r") <= NEAREST)
+    w = Window.partitionBy(*keys).orderBy(F.abs(e), "_x", "_y")
+    near = data.join(params, list(keys)).withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= NEAREST)
     pts = near.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_r", "_x", "_y"))).alias("pts"))
-    cands = [params.select(*keys, "a", "b")]
+    allc = params.select(*keys, "a", "b")
     for i, k in [(i, k) for i in range(NEAREST) for k in range(i + 1, NEAREST)]:
         pi, pk = F.col("pts")[i], F.col("pts")[k]
         slope = F.when(pk["_x"] != pi["_x"], (pk["_y"] - pi["_y"]) / (pk["_x"] - pi["_x"]))
         cand = pts.where(F.size("pts") > k).select(*keys, (pi["_y"] - slope * pi["_x"]).alias("a"), slope.alias("b"))
-        cands.append(cand.where(F.col("b").isNotNull()))
-    allc = cands[0]
-    for c in cands[1:]:
-        allc = allc.unionByName(c)
+        allc = allc.unionByName(cand.where(F.col("b").isNotNull()))
     allc = materialize(allc.withColumn("_cid", F.monotonically_increasing_id()), "qreg-candidates")
-    scored = data.join(allc, keys).groupBy(*keys, "_cid", "a", "b").agg(F.sum(_loss(e, F.col("tau"))).alias("_loss"))
+    scored = data.join(allc, list(keys)).groupBy(*keys, "_cid", "a", "b").agg(F.sum(_loss(e, F.col("tau"))).alias("_loss"))
     best = scored.groupBy(*keys).agg(F.min(F.struct("_loss", "_cid", "a", "b")).alias("_m")).select(*keys, "_m.a", "_m.b")
-    best = materialize(best, "qreg-best")
-    return _with_pvalue(data, best, keys).select(*keys, F.col("a").alias("intercept"), F.col("b").alias("slope"), "pvalue")
+    return materialize(best, "qreg-best")
 
 
 def _with_pvalue(data: DataFrame, best: DataFrame, keys: Sequence[str]) -> DataFrame:
