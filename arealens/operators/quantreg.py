@@ -83,11 +83,15 @@ def quantile_regression(rows: DataFrame, y: str, x: str, by: Sequence[str], taus
 def _polish(data: DataFrame, params: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Best of the current line and the lines through pairs of the points nearest to it."""
     e = F.col("_y") - F.col("a") - F.col("b") * F.col("_x")
+    # Only points with distinct x define a line: keep the nearest point of each x, then the nearest few.
+    per_x = Window.partitionBy(*keys, "_x").orderBy(F.abs(e), "_y")
     w = Window.partitionBy(*keys).orderBy(F.abs(e), "_x", "_y")
-    near = data.join(params, list(keys)).withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= NEAREST)
+    ranked = data.join(params, list(keys)).withColumn("_rx", F.row_number().over(per_x)).withColumn("_r", F.row_number().over(w))
+    wx = Window.partitionBy(*keys).orderBy(F.col("_rx"), F.abs(e), "_x", "_y")
+    near = ranked.withColumn("_r2", F.row_number().over(wx)).where((F.col("_r") <= NEAREST) | ((F.col("_rx") == 1) & (F.col("_r2") <= NEAREST)))
     pts = near.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_r", "_x", "_y"))).alias("pts"))
     allc = params.select(*keys, "a", "b")
-    for i, k in [(i, k) for i in range(NEAREST) for k in range(i + 1, NEAREST)]:
+    for i, k in [(i, k) for i in range(2 * NEAREST) for k in range(i + 1, 2 * NEAREST)]:
         pi, pk = F.col("pts")[i], F.col("pts")[k]
         slope = F.when(pk["_x"] != pi["_x"], (pk["_y"] - pi["_y"]) / (pk["_x"] - pi["_x"]))
         cand = pts.where(F.size("pts") > k).select(*keys, (pi["_y"] - slope * pi["_x"]).alias("a"), slope.alias("b"))
