@@ -59,6 +59,39 @@ def first_rank(by: Sequence[str], order: Sequence[Column]) -> Column:
     return F.row_number().over(Window.partitionBy(*by).orderBy(*order))
 
 
+def group_rank(df: DataFrame, by: Sequence[str], order: Sequence[Column], name: str = "_rank",
+               partitions: int | None = None) -> DataFrame:
+    """Add the 1-based position of each row within its group under ``order`` (a total order).
+
+    Unlike a window over the group, no group has to fit in one task: rows are range-partitioned
+    and sorted by (group, order), each task numbers its rows, and a group's rank is its count in
+    earlier partitions plus the row's position in its own. Only (partition, group) counts are
+    aggregated and joined back. The range bounds come from a sample, so two evaluations of the
+    sort could split rows differently; the numbered rows are therefore written once to the shared
+    scratch folder and both the offsets and the ranks are computed from those files.
+    """
+    from pyspark.sql import Window
+
+    from ..sources.tables import materialize
+
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(b) for b in by]
+    ordered = materialize(
+        df.repartitionByRange(n, *keys, *order)
+        .sortWithinPartitions(*keys, *order)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_row", F.monotonically_increasing_id()),
+        "rank-order",
+    )
+    counts = ordered.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_c"), F.min("_row").alias("_first"))
+    before = F.sum("_c").over(Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.withColumn("_before", F.coalesce(before, F.lit(0)))
+    return ordered.join(offsets.select("_pid", *by, "_first", "_before"), ["_pid", *by]).withColumn(
+        name, (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("long")
+    ).drop("_pid", "_row", "_first", "_before")
+
+
 def seeded_order(seed: int, *cols: str) -> Column:
     """A reproducible pseudo-random sort key from a seed and the row's key columns."""
     return F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in cols])

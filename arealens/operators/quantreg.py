@@ -86,10 +86,13 @@ def _polish(data: DataFrame, params: DataFrame, keys: Sequence[str]) -> DataFram
     # Only points with distinct x define a line: keep the nearest point of each x, then the nearest few.
     per_x = Window.partitionBy(*keys, "_x").orderBy(F.abs(e), "_y")
     w = Window.partitionBy(*keys).orderBy(F.abs(e), "_x", "_y")
-    ranked = data.join(params, list(keys)).withColumn("_rx", F.row_number().over(per_x)).withColumn("_r", F.row_number().over(w))
-    wx = Window.partitionBy(*keys).orderBy(F.col("_rx"), F.abs(e), "_x", "_y")
-    near = ranked.withColumn("_r2", F.row_number().over(wx)).where((F.col("_r") <= NEAREST) | ((F.col("_rx") == 1) & (F.col("_r2") <= NEAREST)))
-    pts = near.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_r", "_x", "_y"))).alias("pts"))
+    # Each filter is a literal top-k, which Spark applies inside every task before the shuffle.
+    j = data.join(params, list(keys))
+    overall = j.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= NEAREST).drop("_r")
+    per_x_best = j.withColumn("_rx", F.row_number().over(per_x)).where(F.col("_rx") <= 1).drop("_rx")
+    distinct_x = per_x_best.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= NEAREST).drop("_r")
+    near = overall.unionByName(distinct_x).dropDuplicates([*keys, "_x", "_y"])
+    pts = near.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_x", "_y"))).alias("pts"))
     allc = params.select(*keys, "a", "b")
     for i, k in [(i, k) for i in range(2 * NEAREST) for k in range(i + 1, 2 * NEAREST)]:
         pi, pk = F.col("pts")[i], F.col("pts")[k]

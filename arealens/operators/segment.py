@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import first_rank, median, quantiles
+from .common import group_rank, median, quantiles
 
 QUINTILE_LABELS = ["Q1_Lowest", "Q2_Low", "Q3_Middle", "Q4_High", "Q5_Highest"]
 TIER_LABELS = ["Low", "Medium", "High"]
@@ -72,7 +72,7 @@ def rank_tiers(df: DataFrame, order: Sequence[Column], by: Sequence[str], labels
     """
     t = len(labels)
     counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    ranked = df.join(counts.where(F.col("_n") > 1), list(by)).withColumn("_r", first_rank(by, order))
+    ranked = group_rank(df.join(counts.where(F.col("_n") > 1), list(by)), by, order, "_r")
     idx = F.least(F.lit(t - 1), F.floor(F.lit(t) * (F.col("_r") - 1) / (F.col("_n") - 1)).cast("int"))
     return ranked.withColumn(name, F.element_at(F.array(*[F.lit(x) for x in labels]), idx + 1)).drop("_n", "_r")
 

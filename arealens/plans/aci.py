@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import regression as R
-from ..operators.common import first_rank, seeded_order
+from ..operators.common import group_rank, seeded_order
 from ..operators.quantreg import quantile_regression
 from ..operators.segment import rank_tiers, zscore
 from ..schema import GROUP, KEY_COLUMNS
@@ -79,7 +79,8 @@ def assign_folds(rows: DataFrame, k: int, seed: int, by=GROUP, key=("zcta",), na
     """Fold 1..k per row: rows in a seeded random order are dealt round-robin, so the first
     (n mod k) folds get one extra row."""
     order = [seeded_order(seed, *key), *[F.col(c) for c in key]]
-    return rows.withColumn(name, ((first_rank(by, order) - 1) % k + 1).cast("int"))
+    ranked = group_rank(rows, by, order, "_pos")
+    return ranked.withColumn(name, ((F.col("_pos") - 1) % k + 1).cast("int")).drop("_pos")
 
 
 def cv_folds(rows: DataFrame, terms, k: int, seed: int, min_train: int) -> DataFrame:

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.distributions import f_upper_udf, normal_quantile_udf, t_two_sided_udf
 from ..operators import inference as I
 from ..operators import regression as R
+from ..operators.common import group_rank
 from ..schema import GROUP, KEY_COLUMNS
 from .aci import cv_folds, cv_summary
 from .segments import _group_long, labelled, quintile_rows, valid_income, with_segments
@@ -169,16 +170,18 @@ def residual_qq(spark: SparkSession, base: str) -> DataFrame:
     res, _ = baseline_residuals(load_clean(spark, base))
     stats = res.groupBy(*GROUP).agg(F.avg("residual").alias("_m"), F.stddev_pop("residual").alias("_s"), F.count(F.lit(1)).alias("_n"))
     z = res.join(stats, GROUP).withColumn("sample_quantile", F.when(F.col("_s") > 0, (F.col("residual") - F.col("_m")) / F.col("_s")).otherwise(0.0))
-    w = Window.partitionBy(*GROUP).orderBy(F.col("sample_quantile"), F.col("zcta"))
-    z = z.withColumn("position", F.row_number().over(w))
-    return z.select(*GROUP, "position", "zcta", "sample_quantile",
+    z = group_rank(z, GROUP, [F.col("sample_quantile"), F.col("zcta")], "position")
+    return z.select(*GROUP, F.col("position").cast("int").alias("position"), "zcta", "sample_quantile",
                     normal_quantile_udf(F.col("position") / (F.col("_n") + 1.0)).alias("theoretical"))
 
 
 def residual_diagnostics(spark: SparkSession, base: str) -> DataFrame:
     """Likelihood, moments, normality tests, Durbin-Watson and condition number of the baseline fit."""
     res, model = baseline_residuals(load_clean(spark, base))
-    lagged = res.withColumn("_prev", F.lag("residual").over(Window.partitionBy(*GROUP).orderBy("zcta")))
+    # The previous residual in zcta order, by joining each row to the row ranked just before it.
+    ranked = group_rank(res.select(*GROUP, "zcta", "residual"), GROUP, [F.col("zcta")], "_r")
+    prev = ranked.select(*GROUP, (F.col("_r") + 1).alias("_r"), F.col("residual").alias("_prev"))
+    lagged = ranked.join(prev, [*GROUP, "_r"], "left")
     agg = lagged.groupBy(*GROUP).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.col("residual") * F.col("residual")).alias("_sse"),

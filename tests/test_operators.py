@@ -185,3 +185,20 @@ def test_csv_round_trip(spark, scratch_dir):
     back = read_csv(spark, path, df.schema)
     assert sorted(back.collect(), key=str) == sorted(df.withColumn("s", F.when(F.col("s") != "", F.col("s"))).collect(), key=str) \
         or sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_group_rank_matches_window_with_a_hot_group(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from arealens.operators.common import group_rank
+
+    rng = random.Random(4)
+    # Most rows in one group, many ties on the value, ties broken by the key.
+    rows = [("hot" if rng.random() < 0.7 else f"g{rng.randint(0, 9)}", rng.randint(0, 5), f"{i:06d}") for i in range(5000)]
+    df = spark.createDataFrame(rows, "g string, v int, k string")
+    got = group_rank(df, ["g"], [F.col("v"), F.col("k")], "r")
+    want = df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy("v", "k")).cast("long"))
+    assert got.count() == 5000
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
