@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import first_rank, long_form, median, quantiles, seeded_order
+from .common import first_rank, long_form, seeded_order
+from .quantiles import exact_quantiles
 
 
 def histogram(df: DataFrame, cols: Sequence[str], by: Sequence[str], bins: int = 40) -> DataFrame:
@@ -19,9 +20,9 @@ def histogram(df: DataFrame, cols: Sequence[str], by: Sequence[str], bins: int =
     """
     long = long_form(df.select(*by, *[F.col(c).cast("double") for c in cols]), by, cols).where(F.col("value").isNotNull())
     keys = [*by, "column_name"]
-    stats = long.groupBy(*keys).agg(
-        F.min("value").alias("_lo0"), F.max("value").alias("_hi0"), F.avg("value").alias("mean"), median("value").alias("median")
-    )
+    stats = long.groupBy(*keys).agg(F.min("value").alias("_lo0"), F.max("value").alias("_hi0"), F.avg("value").alias("mean"))
+    med = exact_quantiles(long, keys, "value", [0.5], "_q").select(*keys, F.col("_q")[0].alias("median"))
+    stats = stats.join(med, keys)
     stats = stats.withColumns({
         "_lo": F.when(F.col("_lo0") == F.col("_hi0"), F.col("_lo0") - 0.5).otherwise(F.col("_lo0")),
         "_hi": F.when(F.col("_lo0") == F.col("_hi0"), F.col("_hi0") + 0.5).otherwise(F.col("_hi0")),
@@ -59,9 +60,9 @@ def box_stats(df: DataFrame, cols: Sequence[str], by: Sequence[str]) -> DataFram
     """Quartiles, mean, IQR, whiskers (furthest values within 1.5 IQR) and outlier counts."""
     long = long_form(df.select(*by, *[F.col(c).cast("double") for c in cols]), by, cols).where(F.col("value").isNotNull())
     keys = [*by, "column_name"]
-    q = long.groupBy(*keys).agg(
-        F.count("value").alias("n"), quantiles("value", [0.25, 0.5, 0.75]).alias("_q"), F.avg("value").alias("mean")
-    ).select(*keys, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"), "mean")
+    means = long.groupBy(*keys).agg(F.avg("value").alias("mean"))
+    q = exact_quantiles(long, keys, "value", [0.25, 0.5, 0.75], "_q").join(means, keys).select(
+        *keys, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"), "mean")
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")

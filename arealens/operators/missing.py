@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
-from .common import median
+from .quantiles import column_medians
 
 
 def missing_summary(df: DataFrame, cols: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -84,9 +84,9 @@ def missing_patterns(df: DataFrame, cols: Sequence[str], pattern_cols: Sequence[
 
 def median_impute(df: DataFrame, numeric_cols: Sequence[str], by: Sequence[str], fill_text: dict[str, str]) -> DataFrame:
     """Fill NULLs in ``numeric_cols`` with the group median and text columns with constants."""
-    meds = df.groupBy(*by).agg(*[median(c).alias(f"_med_{i}") for i, c in enumerate(numeric_cols)])
+    meds = column_medians(df, by, numeric_cols, "_medians")
     joined = df.join(meds, list(by), "left")
-    filled = {c: F.coalesce(F.col(c), F.col(f"_med_{i}")) for i, c in enumerate(numeric_cols)}
+    filled = {c: F.coalesce(F.col(c), F.col("_medians")[c]) for c in numeric_cols}
     filled.update({c: F.coalesce(F.col(c), F.lit(v)) for c, v in fill_text.items()})
     return joined.withColumns(filled).select(*df.columns)
 

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import group_rank, median, quantiles
+from .common import group_rank
+from .quantiles import exact_quantiles
 
 QUINTILE_LABELS = ["Q1_Lowest", "Q2_Low", "Q3_Middle", "Q4_High", "Q5_Highest"]
 TIER_LABELS = ["Low", "Medium", "High"]
@@ -38,8 +39,8 @@ def zscore(df: DataFrame, cols: Sequence[str], by: Sequence[str], ddof: int = 0,
 
 
 def quantile_edges(df: DataFrame, col: str, by: Sequence[str], probs: Sequence[float]) -> DataFrame:
-    """Per group, the exact quantiles of ``col`` at ``probs`` as an array column ``edges``."""
-    return df.where(F.col(col).isNotNull()).groupBy(*by).agg(quantiles(col, probs).alias("edges"), F.count(col).alias("n"))
+    """Per group, the exact quantiles of ``col`` at ``probs`` as an array column ``edges``, and n."""
+    return exact_quantiles(df, by, col, probs, name="edges")
 
 
 def quantile_bins(df: DataFrame, col: str, by: Sequence[str], labels: Sequence[str] = QUINTILE_LABELS,
@@ -82,8 +83,9 @@ def median_quadrants(df: DataFrame, x: str, y: str, by: Sequence[str], name: str
 
     Each median uses its own column's non-NULL rows; rows missing x or y are dropped.
     """
-    meds = df.groupBy(*by).agg(median(x).alias("_mx"), median(y).alias("_my"))
-    rows = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).join(meds, list(by))
+    mx = exact_quantiles(df, by, x, [0.5], "_qx").select(*by, F.col("_qx")[0].alias("_mx"))
+    my = exact_quantiles(df, by, y, [0.5], "_qy").select(*by, F.col("_qy")[0].alias("_my"))
+    rows = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).join(mx, list(by)).join(my, list(by))
     hx, hy = F.col(x) > F.col("_mx"), F.col(y) > F.col("_my")
     label = (
         F.when(hx & hy, "high_pressure")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ..functions.labels import majority_category, plurality_category
 from ..operators import segment as G
-from ..operators.common import median, sample_std
+from ..operators.common import sample_std
+from ..operators.quantiles import column_medians
 from ..schema import GROUP, INDEX_MEASURES, KEY_COLUMNS
 from .snapshots import load_clean
 
@@ -140,11 +141,13 @@ def segment_group_summary(spark: SparkSession, base: str) -> DataFrame:
     """Mean, median and std (rounded to 3) of four measures per demographic group and quintile."""
     df = _group_long(labelled(load_clean(spark, base)))
     cols = ["rent_to_income", "commute_min_proxy", "pct_long_commute", "stops_per_km2"]
+    keys = [*GROUP, "group_var", "group_value"]
     aggs = []
     for c in cols:
-        aggs += [F.bround(F.avg(c), 3).alias(f"{c}_mean"), F.bround(median(c), 3).alias(f"{c}_median"),
-                 F.bround(sample_std(c), 3).alias(f"{c}_std")]
-    return df.groupBy(*GROUP, "group_var", "group_value").agg(*aggs, F.count(F.lit(1)).alias("n_zctas"))
+        aggs += [F.bround(F.avg(c), 3).alias(f"{c}_mean"), F.bround(sample_std(c), 3).alias(f"{c}_std")]
+    agg = df.groupBy(*keys).agg(*aggs, F.count(F.lit(1)).alias("n_zctas")).join(column_medians(df, keys, cols), keys, "left")
+    order = [x for c in cols for x in (f"{c}_mean", f"{c}_median", f"{c}_std")]
+    return agg.withColumns({f"{c}_median": F.bround(F.col("_medians")[c], 3) for c in cols}).select(*keys, *order, "n_zctas")
 
 
 def group_means(spark: SparkSession, base: str) -> DataFrame:
