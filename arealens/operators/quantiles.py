@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.tables import materialize
+
 BUCKETS = 128
 ACCURACY = 100000
 # Groups up to this many values are computed in memory by ``percentile`` (bounded memory per group).
@@ -34,10 +36,15 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], col: str, probs: Sequence[
     """
     by = list(by)
     probs = [float(p) for p in probs]
-    vals = df.where(F.col(col).isNotNull()).select(*by, F.col(col).cast("double").alias("_v"))
+    # The narrow (group, value) rows are written once, so the routing and both paths read files
+    # instead of recomputing the input.
+    vals = materialize(df.where(F.col(col).isNotNull()).select(*by, F.col(col).cast("double").alias("_v")), "quantile-values")
     sizes = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+    in_memory = F.percentile("_v", probs).alias(name)
+    if not sizes.where(F.col("_n") > small_group).take(1):
+        return vals.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), in_memory)
     small = vals.join(sizes.where(F.col("_n") <= small_group).select(*by), by, "left_semi")
-    small_q = small.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.percentile("_v", probs).alias(name))
+    small_q = small.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), in_memory)
     large = vals.join(sizes.where(F.col("_n") > small_group).select(*by), by, "left_semi")
     return small_q.unionByName(select_quantiles(large, by, probs, name))
 

@@ -202,3 +202,26 @@ def test_group_rank_matches_window_with_a_hot_group(spark):
     want = df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy("v", "k")).cast("long"))
     assert got.count() == 5000
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize("small_group", [100000, 50])
+def test_exact_quantiles_both_paths(spark, small_group):
+    import random
+
+    from arealens.operators.quantiles import exact_quantiles
+
+    rng = random.Random(8)
+    rows = []
+    for _ in range(3000):
+        g = "hot" if rng.random() < 0.6 else f"g{rng.randint(0, 9)}"
+        # A heavy repeated value, scattered NULLs and ordinary values.
+        v = 0.0 if rng.random() < 0.4 else (None if rng.random() < 0.05 else rng.gauss(10, 3))
+        rows.append((g, v))
+    rows += [("one", 5.0), ("two", 1.0), ("two", 2.0), ("none", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = [0.0, 0.2, 0.25, 0.5, 0.75, 0.8, 1.0]
+    got = {r.g: r.q for r in exact_quantiles(df, ["g"], "v", probs, small_group=small_group).collect()}
+    want = {r.g: r.q for r in df.groupBy("g").agg(F.percentile("v", probs).alias("q")).collect() if r.q is not None}
+    assert got.keys() == want.keys()
+    for k in want:
+        assert np.allclose(got[k], want[k], rtol=0, atol=1e-12)
