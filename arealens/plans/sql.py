@@ -25,6 +25,15 @@ def reference_sql(name: str) -> str:
     return text
 
 
+# Jobs whose SQL states every column except these (they need functions the SQL engine lacks).
+OMITTED_COLUMNS = {"simple_regression": ["p_value"]}
+
+
 def available() -> list[str]:
     """Names of the jobs that have reference SQL."""
     return sorted(f[:-4] for f in os.listdir(os.path.join(_HERE, "sql")) if f.endswith(".sql"))
+
+
+def complete() -> list[str]:
+    """Names of the jobs whose reference SQL states the whole result."""
+    return [n for n in available() if n not in OMITTED_COLUMNS]

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from arealens.functions.parse import area_key, parse_iso_date, parse_number
 from arealens.plans import profiling as P
 from arealens.plans import segments as G
+from arealens.plans import simple as L
 from arealens.plans import snapshots as S
-from arealens.plans.sql import available
+from arealens.plans.sql import OMITTED_COLUMNS, available
 from helpers import assert_close_rows, spark_rows, sql_rows
 
 
@@ -30,13 +31,19 @@ JOBS = {
     "income_text_parse": S.income_text_parse, "period_parse": S.period_parse, "metro_area_counts": S.metro_area_counts,
     "quadrant_shares": G.quadrant_shares, "income_quintile_edges": G.income_quintile_edges, "group_means": G.group_means,
     "area_segments": G.area_segments, "most_burdened_areas": G.most_burdened_areas, "describe_numeric": P.describe_numeric,
+    "missing_summary": P.missing_summary, "missing_indicators": P.missing_indicators,
+    "income_segment_counts": P.income_segment_counts, "metro_minmax_profile": G.metro_minmax_profile,
+    "quadrant_labels": G.quadrant_labels, "simple_regression": L.simple_regression, "group_slopes": L.group_slopes,
+    "race_share_r2": L.race_share_r2,
 }
 
 
 @pytest.mark.parametrize("name", available())
 def test_matches_reference_sql(spark, mid_dir, name):
     df = JOBS[name](spark, mid_dir)
-    assert_close_rows(spark_rows(df), sql_rows(mid_dir, name, df.columns))
+    # Some columns need special functions DuckDB lacks; they are checked in the operator tests.
+    cols = [c for c in df.columns if c not in OMITTED_COLUMNS.get(name, [])]
+    assert_close_rows(spark_rows(df, cols), sql_rows(mid_dir, name, cols))
 
 
 def test_conflicting_tie_fails(spark):
