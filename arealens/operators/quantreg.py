@@ -49,6 +49,9 @@ def quantile_regression(rows: DataFrame, y: str, x: str, by: Sequence[str], taus
         *by, F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y")
     ).select("*", F.explode(F.array(*[F.lit(float(t)) for t in taus])).alias("tau"))
     data = materialize(data, "qreg-input")
+    if not data.take(1):
+        empty = rows.sparkSession.createDataFrame([], data.select(*keys).schema.add("intercept", "double").add("slope", "double").add("pvalue", "double"))
+        return empty
     one = F.lit(1.0)
     start = data.groupBy(*keys).agg(
         F.count(one).alias("_n"), F.sum("_x").alias("sx"), F.sum("_y").alias("sy"),

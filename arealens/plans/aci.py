@@ -48,19 +48,20 @@ def predictions(rows: DataFrame, model: DataFrame) -> DataFrame:
     return out.withColumn("residual", F.col(Y) - F.col("fitted"))
 
 
-def index_rows(clean: DataFrame) -> DataFrame:
+def index_rows(clean: DataFrame, rows: DataFrame | None = None, model: DataFrame | None = None) -> DataFrame:
     """Rows of the fitted groups with the index, its parts and the pressure tier."""
-    rows = rent_rows(clean)
-    pred = R.predict(rows, rent_model(rows), GROUP, RENT_TERMS, "rent_to_income_pred")
+    rows = rent_rows(clean) if rows is None else rows
+    model = rent_model(rows) if model is None else model
+    pred = R.predict(rows, model, GROUP, RENT_TERMS, "rent_to_income_pred")
     z = zscore(pred, ["rent_to_income_pred", "commute_min_proxy"], GROUP, ddof=0, suffix="_z")
     z = z.withColumnsRenamed({"rent_to_income_pred_z": "rent_pred_z", "commute_min_proxy_z": "commute_z"})
     z = z.withColumn("aci", F.col("rent_pred_z") + F.col("commute_z"))
     return rank_tiers(z, [F.col("aci"), F.col("zcta")], GROUP, name="pressure_cat")
 
 
-def aci_ols_rows(clean: DataFrame) -> DataFrame:
+def aci_ols_rows(clean: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """Index rows with a transit density, in groups with at least 3 of them and varying density."""
-    rows = index_rows(clean).where(F.col("stops_per_km2").isNotNull())
+    rows = (index_rows(clean) if index is None else index).where(F.col("stops_per_km2").isNotNull())
     ok = rows.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("_n"), F.var_pop("stops_per_km2").alias("_v"))
     return rows.join(ok.where((F.col("_n") >= 3) & (F.col("_v") > 0)).select(*GROUP), GROUP)
 
@@ -124,8 +125,11 @@ def rent_burden_predictions(spark: SparkSession, base: str) -> DataFrame:
 def rent_burden_cv(spark: SparkSession, base: str, seed: int = CV_SEED) -> DataFrame:
     """Five-fold cross-validation errors of the rent burden model per metro and period."""
     rows = rent_rows(load_clean(spark, base))
-    fitted_groups = rent_model(rows).select(*GROUP)
-    return cv_folds(rows.join(fitted_groups, GROUP), RENT_TERMS, CV_FOLDS, seed, 6)
+    return rent_cv(rows, rent_model(rows), seed)
+
+
+def rent_cv(rows: DataFrame, model: DataFrame, seed: int = CV_SEED) -> DataFrame:
+    return cv_folds(rows.join(model.select(*GROUP), GROUP), RENT_TERMS, CV_FOLDS, seed, 6)
 
 
 def rent_burden_cv_summary(spark: SparkSession, base: str, seed: int = CV_SEED) -> DataFrame:
@@ -177,11 +181,15 @@ def transit_ols(spark: SparkSession, base: str) -> DataFrame:
 def ols_fit_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Fit statistics of the rent burden, index-on-transit and transit regressions."""
     clean = load_clean(spark, base)
-    parts = [
+    return fit_metric_table([
         ("rent_burden", rent_model(rent_rows(clean))),
         ("aci_ols", R.fit_ols(aci_ols_rows(clean), "aci", ["stops_per_km2"], GROUP, min_n=3).where(F.col("full_rank"))),
         ("transit", transit_model(clean)),
-    ]
+    ])
+
+
+def fit_metric_table(parts) -> DataFrame:
+    """Fit statistics of named model tables, stacked with a ``model`` column."""
     out = None
     for name, m in parts:
         t = R.fit_metrics(m, GROUP).select(F.lit(name).alias("model"), *GROUP, "n", "r2", "adj_r2", "f_stat", "f_pvalue",
@@ -192,7 +200,10 @@ def ols_fit_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 def aci_quantile_regression(spark: SparkSession, base: str) -> DataFrame:
     """Quantile regressions of the index on transit density at the quartiles and median."""
-    rows = aci_ols_rows(load_clean(spark, base))
+    return aci_quantiles(aci_ols_rows(load_clean(spark, base)))
+
+
+def aci_quantiles(rows: DataFrame) -> DataFrame:
     return quantile_regression(rows, "aci", "stops_per_km2", GROUP, [0.25, 0.5, 0.75]).select(
         *GROUP, "tau", "intercept", F.col("slope").alias("gamma_stops_per_km2"), "pvalue"
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..sources.export import read_csv, write_bundle, write_csv
 from ..sources.tables import fresh_folder, read_table
 from . import aci, clusters, disparity, profiling, segments
-from .snapshots import load_clean
+from .snapshots import load_clean, shared_clean_table
 
 
 def clean_csv_export(spark: SparkSession, base: str) -> DataFrame:
@@ -21,22 +21,36 @@ def clean_csv_export(spark: SparkSession, base: str) -> DataFrame:
 
 def aci_report_bundle(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Write the ACI analysis tables per metro and period and return the manifest."""
-    root = root or fresh_folder(spark, "aci-bundle")
-    metrics = aci.ols_fit_metrics(spark, base).where(F.col("model").isin("rent_burden", "aci_ols"))
+    with shared_clean_table(spark, base):
+        return _aci_bundle(spark, base, root or fresh_folder(spark, "aci-bundle"))
+
+
+def _aci_bundle(spark: SparkSession, base: str, root: str) -> DataFrame:
+    from ..operators import regression as R
+    from ..schema import GROUP, KEY_COLUMNS
+    from ..sources.tables import materialize
+
+    # The model, the index and the index-on-transit rows are computed once for all tables.
+    clean = load_clean(spark, base)
+    rows = aci.rent_rows(clean)
+    model = aci.rent_model(rows)
+    index = materialize(aci.index_rows(clean, rows, model), "aci-index")
+    ols_rows = aci.aci_ols_rows(clean, index)
+    ols_model = aci.aci_ols_model(ols_rows)
     tables = {
-        "data": aci.aci_index(spark, base),
-        "metrics": metrics,
-        "rent_model_coefs": aci.rent_burden_model(spark, base),
-        "aci_ols_coefs": aci.aci_transit_model(spark, base),
-        "vif": aci.vif(spark, base),
+        "data": index.select(*KEY_COLUMNS, "rent_to_income", "rent_to_income_pred", "rent_pred_z", "commute_z", "aci", "pressure_cat"),
+        "metrics": aci.fit_metric_table([("rent_burden", model), ("aci_ols", ols_model)]),
+        "rent_model_coefs": R.coefficient_table(R.with_hc3(rows, model, aci.Y, aci.RENT_TERMS, GROUP), GROUP, dist="z", cov="robust"),
+        "aci_ols_coefs": R.coefficient_table(ols_model, GROUP, dist="z", cov="robust"),
+        "vif": R.vif_table(rows, aci.VIF_FEATURES, GROUP),
         "descriptives": profiling.describe_numeric(spark, base),
         "correlations": segments.correlation_matrix(spark, base),
-        "aci_quantiles": aci.aci_quantile_regression(spark, base),
-        "predictions": aci.rent_burden_predictions(spark, base),
-        "cv_results": aci.rent_burden_cv(spark, base),
+        "aci_quantiles": aci.aci_quantiles(ols_rows),
+        "predictions": aci.predictions(rows, model).select(*KEY_COLUMNS, aci.Y, "fitted", "residual"),
+        "cv_results": aci.rent_cv(rows, model),
     }
     per_group = write_bundle(tables, root, ["metro_key", "period"])
-    combined = write_bundle({"aci_tier_summary": aci.aci_tier_summary(spark, base)}, root, [])
+    combined = write_bundle({"aci_tier_summary": aci.tier_summary(index)}, root, [])
     combined = combined.groupBy("table_name").agg(F.sum("n_rows").alias("n_rows")).select(
         "table_name", F.lit(None).cast("string").alias("metro_key"), F.lit(None).cast("timestamp_ntz").alias("period"), "n_rows")
     return per_group.unionByName(combined)
@@ -44,7 +58,11 @@ def aci_report_bundle(spark: SparkSession, base: str, root: str | None = None) -
 
 def disparity_report_bundle(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Write the disparity analysis tables partitioned by period and return the manifest."""
-    root = root or fresh_folder(spark, "disparity-bundle")
+    with shared_clean_table(spark, base):
+        return _disparity_bundle(spark, base, root or fresh_folder(spark, "disparity-bundle"))
+
+
+def _disparity_bundle(spark: SparkSession, base: str, root: str) -> DataFrame:
     tables = {
         "segment_summary": segments.segment_group_summary(spark, base),
         "anova": disparity.anova_oneway(spark, base),
@@ -63,12 +81,24 @@ def disparity_report_bundle(spark: SparkSession, base: str, root: str | None = N
 
 def cluster_report_bundle(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Write the clustering analysis tables per metro and period and return the manifest."""
-    root = root or fresh_folder(spark, "cluster-bundle")
-    a, centres = clusters.assignments(spark, base)
+    with shared_clean_table(spark, base):
+        return _cluster_bundle(spark, base, root or fresh_folder(spark, "cluster-bundle"))
+
+
+def _cluster_bundle(spark: SparkSession, base: str, root: str) -> DataFrame:
+    from ..operators import regression as R
     from ..schema import GROUP, KEY_COLUMNS
+    from ..sources.tables import materialize
 
-    models = clusters.cluster_interaction_model(spark, base).withColumn("model", F.lit("cluster_interaction")).withColumn("rank", F.lit(None).cast("int"))
-    comp = clusters.composition_model(spark, base).withColumn("model", F.lit("composition"))
+    # One clustering feeds every table of the report.
+    a, centres = clusters.assignments(spark, base)
+    a = materialize(a, "cluster-assignments")
+    inter = R.coefficient_table(clusters.cluster_model_from(a, False), GROUP, dist="t")
+    models = inter.select(*GROUP, "term", "coef", "std_err", "t_stat", "p_value").withColumn("model", F.lit("cluster_interaction")) \
+        .withColumn("rank", F.lit(None).cast("int"))
+    comp_table = clusters.composition_table(clusters.cluster_model_from(a, True))
+    comp = comp_table.withColumn("model", F.lit("composition"))
+    profile = clusters._profile(a)
     shapes = read_table(spark, base, "area_shapes")
     tables = {
         "assignments": a.select(*KEY_COLUMNS, "cluster", "distance"),
@@ -76,11 +106,11 @@ def cluster_report_bundle(spark: SparkSession, base: str, root: str | None = Non
         "silhouette": clusters.kmeans_silhouette(spark, base),
         "centers": centres.select(*GROUP, "cluster", F.col("n_members").cast("long"),
                                   *[F.col("c")[i].alias(f"z_{f}") for i, f in enumerate(clusters.FEATURES)]),
-        "profile": clusters.cluster_profile(spark, base),
-        "descriptions": clusters.describe_clusters(spark, base),
-        "race_long": clusters.cluster_race_shares_long(spark, base),
+        "profile": profile,
+        "descriptions": clusters.describe_from(a),
+        "race_long": clusters.race_long_from(profile),
         "models": models.unionByName(comp),
-        "comparison": clusters.composition_comparison(spark, base),
+        "comparison": disparity.align_by_term(comp_table, "metro_key", ["period"]),
         "map": clusters.labelled_map(load_clean(spark, base), a, shapes),
     }
     return write_bundle(tables, root, ["metro_key", "period"])

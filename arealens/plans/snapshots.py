@@ -82,11 +82,53 @@ def reject_feed(raw: DataFrame) -> DataFrame:
     )
 
 
+CLEAN_TABLE_SETTING = "arealens.cleanTable."
+
+
+def _setting(base: str) -> str:
+    import hashlib
+
+    return CLEAN_TABLE_SETTING + hashlib.sha1(base.encode("utf-8")).hexdigest()
+
+
 def load_clean(spark: SparkSession, base: str) -> DataFrame:
-    """Read the landed feed under ``base`` and clean it."""
+    """The clean table of the feed under ``base``.
+
+    When the session names a written clean table for ``base`` (see ``shared_clean_table``), it is
+    read from there; otherwise the landed feed is read and cleaned.
+    """
+    path = spark.conf.get(_setting(base), None)
+    if path:
+        return spark.read.parquet(path)
     return clean_feed(read_table(spark, base, "area_snapshots"))
 
 
+class shared_clean_table:
+    """Context in which jobs over ``base`` read one written copy of its clean table.
+
+    Used by multi-table reports: the feed is cleaned once, written to the shared scratch folder,
+    and every job of the report reads those files instead of cleaning again.
+    """
+
+    def __init__(self, spark: SparkSession, base: str):
+        self.spark, self.base = spark, base
+
+    def __enter__(self) -> DataFrame:
+        from ..sources.tables import fresh_folder
+
+        self.previous = self.spark.conf.get(_setting(self.base), None)
+        path = fresh_folder(self.spark, "clean")
+        load_clean(self.spark, self.base).write.parquet(path)
+        self.spark.conf.set(_setting(self.base), path)
+        return self.spark.read.parquet(path)
+
+    def __exit__(self, *exc) -> None:
+        if self.previous:
+            self.spark.conf.set(_setting(self.base), self.previous)
+        else:
+            self.spark.conf.unset(_setting(self.base))
+
+
 def publish_clean_table(spark: SparkSession, base: str, clean_path: str, rejects_path: str) -> None:
     """Write the clean table partitioned by metro_key and the quarantine of rejected rows.
 
