@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from arealens.functions.parse import area_key, parse_iso_date, parse_number
+from arealens.plans import clusters as C
+from arealens.plans import distributions as D
 from arealens.plans import profiling as P
 from arealens.plans import segments as G
 from arealens.plans import simple as L
@@ -34,7 +36,10 @@ JOBS = {
     "missing_summary": P.missing_summary, "missing_indicators": P.missing_indicators,
     "income_segment_counts": P.income_segment_counts, "metro_minmax_profile": G.metro_minmax_profile,
     "quadrant_labels": G.quadrant_labels, "simple_regression": L.simple_regression, "group_slopes": L.group_slopes,
-    "race_share_r2": L.race_share_r2,
+    "race_share_r2": L.race_share_r2, "column_summary": P.column_summary, "within_metro_zscores": G.within_metro_zscores,
+    "correlation_matrix": G.correlation_matrix, "mean_abs_correlation": G.mean_abs_correlation, "box_stats": D.box_stats,
+    "income_quintiles": G.income_quintiles, "long_commute_by_group": G.long_commute_by_group,
+    "missing_correlation": P.missing_correlation, "describe_text": P.describe_text, "area_map_join": C.area_map_join,
 }
 
 
