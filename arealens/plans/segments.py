@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.rounding import round_half_even
+
 from ..functions.labels import majority_category, plurality_category
 from ..operators import segment as G
 from ..operators.common import sample_std
@@ -76,7 +78,7 @@ def income_quintile_edges(spark: SparkSession, base: str) -> DataFrame:
     probs = [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]
     edges = G.quantile_edges(valid_income(load_clean(spark, base)), "median_income", GROUP, probs)
     return edges.select(*GROUP, F.inline(F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("prob"), F.col("edges").alias("edge")))) \
-        .select(*GROUP, "prob", F.bround("edge", 0).alias("edge"))
+        .select(*GROUP, "prob", round_half_even("edge", 0).alias("edge"))
 
 
 def income_quintiles(spark: SparkSession, base: str) -> DataFrame:
@@ -144,10 +146,10 @@ def segment_group_summary(spark: SparkSession, base: str) -> DataFrame:
     keys = [*GROUP, "group_var", "group_value"]
     aggs = []
     for c in cols:
-        aggs += [F.bround(F.avg(c), 3).alias(f"{c}_mean"), F.bround(sample_std(c), 3).alias(f"{c}_std")]
+        aggs += [round_half_even(F.avg(c), 3).alias(f"{c}_mean"), round_half_even(sample_std(c), 3).alias(f"{c}_std")]
     agg = df.groupBy(*keys).agg(*aggs, F.count(F.lit(1)).alias("n_zctas")).join(column_medians(df, keys, cols), keys, "left")
     order = [x for c in cols for x in (f"{c}_mean", f"{c}_median", f"{c}_std")]
-    return agg.withColumns({f"{c}_median": F.bround(F.col("_medians")[c], 3) for c in cols}).select(*keys, *order, "n_zctas")
+    return agg.withColumns({f"{c}_median": round_half_even(F.col("_medians")[c], 3) for c in cols}).select(*keys, *order, "n_zctas")
 
 
 def group_means(spark: SparkSession, base: str) -> DataFrame:

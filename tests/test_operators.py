@@ -59,8 +59,13 @@ def test_quadrant_tie_is_low(spark):
 
 
 def test_half_even_rounding(spark):
-    got = spark.createDataFrame([(0.5,), (1.5,), (2.5,)], "v double").select(F.bround("v", 0).alias("r")).collect()
-    assert [r.r for r in got] == [0.0, 2.0, 2.0]
+    from arealens.functions.rounding import round_half_even
+
+    df = spark.createDataFrame([(0.5,), (1.5,), (2.5,), (2.0315,), (-0.5,)], "v double")
+    got = df.select(round_half_even(F.col("v"), 0).alias("r"), round_half_even(F.col("v"), 3).alias("r3")).collect()
+    assert [r.r for r in got] == [0.0, 2.0, 2.0, 2.0, -0.0]
+    # NumPy rounds the binary value: 2.0315 is stored just below the tie.
+    assert got[3].r3 == float(np.round(2.0315, 3)) == 2.031
 
 
 def test_constant_column_correlation_is_null(spark):

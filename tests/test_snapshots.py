@@ -40,6 +40,9 @@ JOBS = {
     "correlation_matrix": G.correlation_matrix, "mean_abs_correlation": G.mean_abs_correlation, "box_stats": D.box_stats,
     "income_quintiles": G.income_quintiles, "long_commute_by_group": G.long_commute_by_group,
     "missing_correlation": P.missing_correlation, "describe_text": P.describe_text, "area_map_join": C.area_map_join,
+    "histogram": D.histogram, "pressure_by_group": G.pressure_by_group, "segment_group_summary": G.segment_group_summary,
+    "median_impute": P.median_impute, "missing_patterns": P.missing_patterns, "missingness_audit": P.missingness_audit,
+    "density_curve": D.density_curve,
 }
 
 
