@@ -24,7 +24,7 @@ from ..functions.distributions import normal_quantile_udf, normal_two_sided_udf
 from ..sources.tables import materialize, scratch_root
 
 EPS = 1e-9
-NEAREST = 5
+NEAREST = 8
 POLISH_ROUNDS = 3
 
 
@@ -96,12 +96,15 @@ def _polish(data: DataFrame, params: DataFrame, keys: Sequence[str]) -> DataFram
     distinct_x = per_x_best.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= NEAREST).drop("_r")
     near = overall.unionByName(distinct_x).dropDuplicates([*keys, "_x", "_y"])
     pts = near.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_x", "_y"))).alias("pts"))
-    allc = params.select(*keys, "a", "b")
-    for i, k in [(i, k) for i in range(2 * NEAREST) for k in range(i + 1, 2 * NEAREST)]:
-        pi, pk = F.col("pts")[i], F.col("pts")[k]
-        slope = F.when(pk["_x"] != pi["_x"], (pk["_y"] - pi["_y"]) / (pk["_x"] - pi["_x"]))
-        cand = pts.where(F.size("pts") > k).select(*keys, (pi["_y"] - slope * pi["_x"]).alias("a"), slope.alias("b"))
-        allc = allc.unionByName(cand.where(F.col("b").isNotNull()))
+    # Every pair of the collected points (at most 2 * NEAREST) gives one candidate line.
+    n = F.size("pts")
+    pairs = F.flatten(F.transform(F.sequence(F.lit(0), n - 2), lambda i: F.transform(
+        F.sequence(i + 1, n - 1), lambda k: F.struct(F.col("pts")[i].alias("p"), F.col("pts")[k].alias("q")))))
+    cand = pts.where(n >= 2).select(*keys, F.explode(pairs).alias("_pq")).where(F.col("_pq.q").isNotNull())
+    slope = F.when(F.col("_pq.q._x") != F.col("_pq.p._x"),
+                   (F.col("_pq.q._y") - F.col("_pq.p._y")) / (F.col("_pq.q._x") - F.col("_pq.p._x")))
+    cand = cand.select(*keys, (F.col("_pq.p._y") - slope * F.col("_pq.p._x")).alias("a"), slope.alias("b")).where(F.col("b").isNotNull())
+    allc = params.select(*keys, "a", "b").unionByName(cand)
     allc = materialize(allc.withColumn("_cid", F.monotonically_increasing_id()), "qreg-candidates")
     scored = data.join(allc, list(keys)).groupBy(*keys, "_cid", "a", "b").agg(F.sum(_loss(e, F.col("tau"))).alias("_loss"))
     best = scored.groupBy(*keys).agg(F.min(F.struct("_loss", "_cid", "a", "b")).alias("_m")).select(*keys, "_m.a", "_m.b")
