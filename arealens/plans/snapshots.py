@@ -100,7 +100,11 @@ def load_clean(spark: SparkSession, base: str) -> DataFrame:
     path = spark.conf.get(_setting(base), None)
     if path:
         return spark.read.parquet(path)
-    return clean_feed(read_table(spark, base, "area_snapshots"))
+    # Written once: the feed is shuffled a single time, and every later branch of the job reads
+    # only the columns it needs from the files.
+    from ..sources.tables import materialize
+
+    return materialize(clean_feed(read_table(spark, base, "area_snapshots")), "clean")
 
 
 class shared_clean_table:
@@ -145,7 +149,7 @@ def publish_clean_table(spark: SparkSession, base: str, clean_path: str, rejects
 
 def snapshot_clean(spark: SparkSession, base: str) -> DataFrame:
     """Current clean area-month table: typed, deduplicated, latest correction applied."""
-    return load_clean(spark, base)
+    return clean_feed(read_table(spark, base, "area_snapshots"))
 
 
 def snapshot_rejects(spark: SparkSession, base: str) -> DataFrame:
