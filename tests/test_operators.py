@@ -230,3 +230,28 @@ def test_exact_quantiles_both_paths(spark, small_group):
     assert got.keys() == want.keys()
     for k in want:
         assert np.allclose(got[k], want[k], rtol=0, atol=1e-12)
+
+
+def test_cluster_descriptions(spark):
+    import datetime as dt
+
+    from arealens.plans.clusters import describe_from, race_long_from
+
+    p = dt.datetime(2020, 1, 31)
+    # Two made-up clusters of one metro-month: cluster 1 is burdened, far from transit and poorer.
+    rows = [
+        ("m", p, 0, 0.20, 20.0, 3.0, 80.0, 70000.0, 60.0, 10.0, 5.0, 20.0, 5.0),
+        ("m", p, 0, 0.22, 22.0, 2.0, 82.0, 72000.0, 62.0, 8.0, 5.0, 20.0, 5.0),
+        ("m", p, 1, 0.40, 40.0, 0.0, 90.0, 40000.0, 20.0, 30.0, 5.0, 40.0, 5.0),
+        ("m", p, 1, 0.44, 44.0, 0.5, 91.0, 41000.0, None, 30.0, 5.0, 40.0, 5.0),
+    ]
+    cols = ("metro_key string, period timestamp_ntz, cluster int, rent_to_income double, commute_min_proxy double, "
+            "stops_per_km2 double, pct_car double, median_income double, pct_white double, pct_black double, "
+            "pct_asian double, pct_hispanic double, pct_other double")
+    a = spark.createDataFrame(rows, cols)
+    out = {r.cluster: r for r in describe_from(a).collect()}
+    assert out[0].description == "low rent burden, short commutes, high transit access, higher income, majority white"
+    assert out[1].description == "high rent burden, long commutes, low transit access, lower income, majority hispanic"
+    assert out[0].rent_to_income == 0.21 and out[1].pct_white == 20.0 and out[1].n == 2
+    long = race_long_from(describe_from(a).drop("description"))
+    assert long.count() == 10
