@@ -140,13 +140,21 @@ def normal_quantile(p):
 
 
 def t_quantile(prob: float, df):
-    """Quantile of Student's t at ``prob`` (> 0.5) by bisection on the two-sided tail."""
+    """Quantile of Student's t at ``prob`` (> 0.5) by bisection on the two-sided tail.
+
+    Computed once per distinct df; 64 halvings of [0, 1000] reach double precision.
+    """
     df = np.asarray(df, dtype=float)
+    uniq, inverse = np.unique(df, return_inverse=True)
+    return _t_quantile_distinct(prob, uniq)[inverse].reshape(df.shape)
+
+
+def _t_quantile_distinct(prob: float, df: np.ndarray) -> np.ndarray:
     target = 2.0 * (1.0 - prob)
     lo = np.zeros(df.shape)
     hi = np.full(df.shape, 1e3)
     ok = df > 0
-    for _ in range(200):
+    for _ in range(64):
         mid = 0.5 * (lo + hi)
         p = t_two_sided(mid, np.where(ok, df, 1.0))
         too_small = p > target
