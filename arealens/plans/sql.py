@@ -26,7 +26,12 @@ def reference_sql(name: str) -> str:
 
 
 # Jobs whose SQL states every column except these (they need functions the SQL engine lacks).
-OMITTED_COLUMNS = {"simple_regression": ["p_value"]}
+OMITTED_COLUMNS = {
+    "simple_regression": ["p_value"],
+    "pairwise_student": ["p_value", "sig"],
+    "pairwise_welch": ["p_value", "adj_p", "sig"],
+    "anova_oneway": ["p_value", "sig"],
+}
 
 
 def available() -> list[str]:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from arealens.functions.parse import area_key, parse_iso_date, parse_number
 from arealens.plans import clusters as C
+from arealens.plans import disparity as Q
 from arealens.plans import distributions as D
 from arealens.plans import profiling as P
 from arealens.plans import reports as R
@@ -44,7 +45,8 @@ JOBS = {
     "histogram": D.histogram, "pressure_by_group": G.pressure_by_group, "segment_group_summary": G.segment_group_summary,
     "median_impute": P.median_impute, "missing_patterns": P.missing_patterns, "missingness_audit": P.missingness_audit,
     "density_curve": D.density_curve, "column_profile": P.column_profile, "profile_report": P.profile_report,
-    "clean_csv_export": R.clean_csv_export,
+    "clean_csv_export": R.clean_csv_export, "pairwise_student": Q.pairwise_student, "pairwise_welch": Q.pairwise_welch,
+    "anova_oneway": Q.anova_oneway,
 }
 
 
