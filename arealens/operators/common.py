@@ -52,13 +52,6 @@ def long_form(df: DataFrame, keep: Sequence[str], cols: Sequence[str], name: str
     return df.unpivot(list(keep), list(cols), name, value)
 
 
-def first_rank(by: Sequence[str], order: Sequence[Column]) -> Column:
-    """1-based position within the group under ``order`` (a total order; ties must be broken)."""
-    from pyspark.sql import Window
-
-    return F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-
-
 def group_rank(df: DataFrame, by: Sequence[str], order: Sequence[Column], name: str = "_rank",
                partitions: int | None = None) -> DataFrame:
     """Add the 1-based position of each row within its group under ``order`` (a total order).

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import first_rank, long_form, seeded_order
+from .common import group_rank, long_form, seeded_order
 from .quantiles import exact_quantiles
 
 
@@ -104,11 +104,11 @@ def capped_sample(df: DataFrame, cap: int, by: Sequence[str], key: Sequence[str]
     """Exactly min(rows, cap) rows per group without replacement, reproducible for a seed.
 
     Rows are ordered by a seeded hash of their key (ties broken by the key) and the first ``cap``
-    kept. The ``rank <= cap`` filter lets Spark keep only the top ``cap`` rows per group inside each
-    task before the shuffle.
+    kept. Positions come from the distributed rank, so a group far larger than the cap is never
+    sorted in one task.
     """
     order = [seeded_order(seed, *key)] + [F.col(k) for k in key]
-    return df.withColumn("_pos", first_rank(by, order)).where(F.col("_pos") <= cap).drop("_pos")
+    return group_rank(df, by, order, "_pos").where(F.col("_pos") <= cap).drop("_pos")
 
 
 def pair_points(df: DataFrame, cols: Sequence[str], by: Sequence[str], keys: Sequence[str], cap: int = 1500,

@@ -143,8 +143,21 @@ def test_kmeans_reaches_a_fixed_point(spark):
         assert np.all(d[np.arange(len(z)), own] <= d.min(1) + 1e-12)
         for j in range(len(cents)):
             assert np.allclose(z[own == j].mean(0), cents[j])
-    sil = K.silhouette(a, ["g"]).collect()
-    assert all(-1 <= r.silhouette <= 1 for r in sil)
+    sil = {r.g: r.silhouette for r in K.silhouette(a, ["g"]).collect()}
+    for g, grp in ap.groupby("g"):
+        z = np.array(grp.z.tolist())
+        lab = grp.cluster.to_numpy()
+        d = np.sqrt(((z[:, None, :] - z[None]) ** 2).sum(-1))
+        s_i = []
+        for i in range(len(z)):
+            own = lab == lab[i]
+            if own.sum() == 1:
+                s_i.append(0.0)
+                continue
+            a_i = d[i, own].sum() / (own.sum() - 1)
+            b_i = min(d[i, lab == c].mean() for c in set(lab) if c != lab[i])
+            s_i.append((b_i - a_i) / max(a_i, b_i))
+        assert math.isclose(sil[g], float(np.mean(s_i)), rel_tol=1e-9)
 
 
 def _zip(entries: dict) -> bytes:
