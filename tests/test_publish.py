@@ -24,3 +24,18 @@ def test_publish_archive_ingest(spark, small_dir, scratch_dir):
     got = spark.read.parquet(rows).select(*want.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert spark.read.parquet(rejects).count() == archives.archive_rejects(spark, small_dir).count()
+
+
+def test_command_line_runner(spark, small_dir, scratch_dir):
+    import pytest
+
+    from arealens.__main__ import main, resolve
+    from arealens.plans import segments
+
+    out = os.path.join(scratch_dir, "shares")
+    main(["segments.quadrant_shares", small_dir, out, "--partition-by", "metro_key"])
+    want = segments.quadrant_shares(spark, small_dir)
+    got = spark.read.parquet(out).select(*want.columns)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    with pytest.raises(SystemExit):
+        resolve("no_module_given")
