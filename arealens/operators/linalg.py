@@ -169,7 +169,9 @@ def solve(design: Design, cells: list[Cell], rank_tol: float = RANK_TOL) -> Fit:
         XtX[0, 1:] = XtX[1:, 0] = n * zbar
         XtX[1:, 1:] = C + n * np.outer(zbar, zbar)
         R = np.linalg.qr(np.hstack([Q, np.eye(p + 1)]))[0][:, Q.shape[1]: p + 1]
-        A = R @ np.linalg.inv(R.T @ XtX @ R) @ R.T
+        # The Gram matrix restricted to the row space; its raw units can be badly scaled, so a
+        # pseudo-inverse guards against a direction that is numerically null there too.
+        A = R @ np.linalg.pinv(R.T @ XtX @ R, hermitian=True) @ R.T
     raw = np.empty((p + 1, p + 1))
     raw[0, 0] = n
     raw[0, 1:] = raw[1:, 0] = n * zbar

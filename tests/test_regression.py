@@ -144,3 +144,14 @@ def test_small_groups_follow_ranks(spark, n):
     df = _frame(spark, groups=1, n=n)
     model = R.fit_ols(df, "y", ["x1", "x2", "x3"], ["grp"]).toPandas()
     assert model.iloc[0]["rank"] == min(n, 4)
+
+
+def test_repeated_rows_give_a_deficient_fit_not_an_error(spark):
+    # Ten copies of three distinct rows: more rows than terms, but only three distinct points.
+    base = [(1.0, 2.0, 1500.0, 0.3), (2.0, 2.5, 1500.0, 0.35), (3.0, 4.0, 800.0, 0.5)]
+    rows = [("g", f"{i:03d}", *base[i % 3]) for i in range(30)]
+    df = spark.createDataFrame(rows, "grp string, key string, x1 double, x2 double, x3 double, y double")
+    m = R.fit_ols(df, "y", ["x1", "x2", "x3"], ["grp"]).collect()[0]
+    assert m.n == 30 and not m.full_rank and m.rank == 3
+    X = np.array([[1.0, *r[2:5]] for r in rows])
+    assert np.allclose(m.coef, np.linalg.pinv(X) @ np.array([r[5] for r in rows]), rtol=1e-6, atol=1e-9)
