@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ..sources.tables import materialize
 
 BUCKETS = 128
+STEP = 16
 ACCURACY = 100000
 # Groups up to this many values are computed in memory by ``percentile`` (bounded memory per group).
 SMALL_GROUP = 100000
@@ -59,9 +60,17 @@ def select_quantiles(vals: DataFrame, by: Sequence[str], probs: Sequence[float],
         F.array_distinct(F.percentile_approx("_v", grid, accuracy)).alias("_d"),
     )
     # Bucket key: 2i for values strictly between d_(i-1) and d_i, 2i+1 for values equal to d_i.
-    less = F.size(F.filter(F.col("_d"), lambda d: d < F.col("_v")))
+    # i = number of boundaries below the value, found in two steps: the last boundary of each block
+    # of STEP boundaries locates the block, then only that block's boundaries are compared.
+    sketch = sketch.withColumn("_dc", F.filter(F.col("_d"), lambda d, i: i % STEP == STEP - 1))
+    # Plain comparisons (``get`` is NULL past the end), so the lookup compiles with the rest of
+    # the stage instead of running as an interpreted lambda per row.
+    v = F.col("_v")
+    n_blocks = (buckets + STEP - 1) // STEP
+    block = sum(F.when(F.get(F.col("_dc"), j) < v, 1).otherwise(0) for j in range(n_blocks))
+    less = block * STEP + sum(F.when(F.get(F.col("_d"), block * STEP + j) < v, 1).otherwise(0) for j in range(STEP))
     equal = F.when(less < F.size("_d"), F.element_at(F.col("_d"), less + 1) == F.col("_v")).otherwise(F.lit(False))
-    placed = vals.join(sketch.select(*by, "_d"), by).withColumn("_b", 2 * less + equal.cast("int")).drop("_d")
+    placed = vals.join(sketch.select(*by, "_d", "_dc"), by).withColumn("_b", 2 * less + equal.cast("int")).drop("_d", "_dc")
     counts = placed.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
     run = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("_before", F.coalesce(F.sum("_c").over(run), F.lit(0)))
