@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import read_table
-from . import line_dedup, packing, source_mixing
+from . import line_dedup, ngram_join, packing, source_mixing
 
 
 def ranks_file() -> str:
@@ -35,3 +35,8 @@ def mixed_sources(spark: SparkSession, base: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, base: str) -> DataFrame:
     """All documents without the lines that their source repeats, and how many lines went."""
     return line_dedup.drop_boilerplate(read_table(spark, base, "documents"), removed="n_removed_lines")
+
+
+def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
+    """The group of near duplicates of every document: five-word runs, similarity of 0.75 or more."""
+    return ngram_join.near_duplicates(read_table(spark, base, "documents"))
