@@ -9,9 +9,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..sources.tables import read_table
-from . import line_dedup, ngram_join, packing, source_mixing
+from ..sources.tables import materialize, read_table
+from . import line_dedup, ngram_join, packing, quality_forest, source_mixing, toxicity, url_rules
 
 
 def ranks_file() -> str:
@@ -40,3 +41,46 @@ def documents_without_boilerplate(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """The group of near duplicates of every document: five-word runs, similarity of 0.75 or more."""
     return ngram_join.near_duplicates(read_table(spark, base, "documents"))
+
+
+TOXIC = 0.7
+
+
+def toxicity_model(spark: SparkSession, base: str) -> toxicity.Model:
+    """The network trained on the labelled documents that are not held out."""
+    labels = read_table(spark, base, "labels").select("doc_id", "toxic").where(~toxicity.held_out(F.col("doc_id")))
+    return toxicity.fit(read_table(spark, base, "documents").select("doc_id", "text").join(labels, "doc_id"))
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity of every document, and whether it was held out of the training."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    scored = toxicity.score(docs, toxicity_model(spark, base))
+    return scored.select("doc_id", F.coalesce(toxicity.held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+URL_RULES = [
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+]
+
+
+def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each page may be used, by its URL."""
+    pages = read_table(spark, base, "pages").select("page_id", "url")
+    return url_rules.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "confidence")
+
+
+def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Rule statistics of every document, the base rules' verdict and the forest's."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    stats = materialize(quality_forest.with_counts(docs), "text-counts")
+    labels = read_table(spark, base, "labels").select("doc_id", "quality")
+    judged = quality_forest.judge(stats, quality_forest.fit(stats.join(labels, "doc_id")))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+                         (~failed & ~F.col("unusual")).alias("kept"), "anomaly")

@@ -33,7 +33,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-_BYTE = mix(_LOWER.astype(np.uint64) + np.uint64(1)) | np.uint64(1)
+_BYTE = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
+_FOLDED = _BYTE[_LOWER]
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -100,8 +101,16 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int =
             at = to
 
 
-def find_words(text: Text) -> Words:
-    """Byte spans and hashes of all words."""
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = False) -> np.ndarray:
+    """Hash of each span of bytes; ``fold`` makes A-Z equal to a-z."""
+    power, inverse = _power_tables(len(data) + 1)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((_FOLDED if fold else _BYTE)[data] * power[: len(data)], out=total[1:])
+    return mix((total[ends] - total[starts]) * inverse[starts])
+
+
+def find_words(text: Text, fold: bool = True) -> Words:
+    """Byte spans and hashes of all words; ``fold`` makes A-Z equal to a-z."""
     data, offsets = text
     n = len(data)
     if not n:
@@ -116,10 +125,7 @@ def find_words(text: Text) -> Words:
     begins[edges] = solid[edges]
     stops[edges - 1] = solid[edges - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    power, inverse = _power_tables(n)
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE[data] * power[:n], out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * inverse[starts])
+    hashes = span_hashes(data, starts, ends, fold)
     return Words(starts, ends, hashes, np.searchsorted(starts, offsets))
 
 
