@@ -26,7 +26,7 @@ WINDOW = 32
 STRIDE = 16
 HIDDEN = 8
 EMBEDDED = 8
-SAMPLE = 2500  # labelled documents of each class to learn from, at most
+SAMPLE = 1200  # labelled documents of each class to learn from, at most
 SLOW = 0.0003  # learning rate of the embeddings, which start from the inputs' log-odds
 SEEN_IN = 4  # documents in which an input must occur to get an embedding
 
@@ -161,6 +161,12 @@ def _highest(model: Model, text: Text, table: np.ndarray | None = None) -> np.nd
     return best
 
 
+def _texts(texts: pa.Array | pa.ChunkedArray) -> Iterator[Text]:
+    """The column in short slices, which bound the memory for its bytes."""
+    for batch in slices(iter(pa.table({"text": texts}).to_batches())):
+        yield text_bytes(batch.column("text"))
+
+
 def train(texts: pa.Array, labels: np.ndarray, seed: int = 11, steps: int = 500) -> Model:
     """Fit the network to labelled texts (1: toxic).
 
@@ -168,9 +174,13 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 11, steps: int = 500)
     windows and, in a second half of the training, those that the network scores highest.
     """
     draw = np.random.default_rng(seed)
-    text = text_bytes(texts)
-    words = find_words(text)
-    inputs, rows = _inputs(text, words), words.rows()
+    inputs, sizes = [np.zeros((0, 4), np.uint64)], [np.zeros(1, np.int64)]
+    for text in _texts(texts):
+        words = find_words(text)
+        inputs.append(_inputs(text, words))
+        sizes.append(np.diff(words.first))
+    inputs, ends = np.concatenate(inputs), np.cumsum(np.concatenate(sizes))
+    rows = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
     labels = np.asarray(labels, np.float64)
     toxic = labels.sum()
     if not len(rows) or not 0 < toxic < len(labels):
@@ -196,9 +206,9 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 11, steps: int = 500)
     w = {"e": e, "w": draw.normal(0, 0.4, (EMBEDDED, 6 * HIDDEN)), "u": draw.normal(0, 0.3, (2, HIDDEN, 3 * HIDDEN)),
          "v": draw.normal(0, 0.3, 2 * HIDDEN), "o": draw.normal(0, 0.3, 2 * HIDDEN), "b": np.zeros(1)}
     w = {k: v.astype(np.float32) for k, v in w.items()}
-    starts, of = windows(words.first)
+    starts, of = windows(ends)
     strong = np.concatenate([[0], np.cumsum(np.maximum(odds[ids].max(axis=1), 0) ** 2)])
-    weight = strong[np.minimum(starts + WINDOW, words.first[of + 1])] - strong[starts]
+    weight = strong[np.minimum(starts + WINDOW, ends[of + 1])] - strong[starts]
     order = np.lexsort((weight, of))
     top = order[np.append(of[order][1:] != of[order][:-1], True)]
     positive = top[labels[of[top]] == 1]
@@ -209,14 +219,14 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 11, steps: int = 500)
     first, second = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
     for step in range(1, steps + 1):
         if step == steps // 2:
-            logits = np.concatenate([
-                _run(w, (w["e"][i].sum(axis=2) @ w["w"]).reshape(WINDOW, -1, 2, 3 * HIDDEN), m)[0]
-                for c in np.array_split(negative[draw.permutation(len(negative))[:60_000]], 16) if len(c)
-                for i, m in [_window_ids(ids, starts[c], words.first[of[c] + 1])]])
-            pool = negative[np.random.default_rng(seed + step).permutation(len(negative))[: len(logits)]]
-            hard = np.concatenate([hard, pool[np.argsort(-logits)[:500]]])
+            pool = negative[draw.permutation(len(negative))[:40_000]]
+            logits = []
+            for part in np.array_split(pool, len(pool) // 1000 + 1):
+                i, m = _window_ids(ids, starts[part], ends[of[part] + 1])
+                logits.append(_run(w, (w["e"][i].sum(axis=2) @ w["w"]).reshape(WINDOW, -1, 2, 3 * HIDDEN), m)[0])
+            hard = np.concatenate([hard, pool[np.argsort(-np.concatenate(logits))[:500]]])
         pick = np.concatenate([draw.choice(positive, 48), draw.choice(negative, 48), draw.choice(hard, 32)])
-        batch, mask = _window_ids(ids, starts[pick], words.first[of[pick] + 1])
+        batch, mask = _window_ids(ids, starts[pick], ends[of[pick] + 1])
         g = _gradients(w, batch, mask, labels[of[pick]].astype(np.float32))
         for k in w:
             first[k] = 0.9 * first[k] + 0.1 * g[k]
@@ -227,7 +237,8 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 11, steps: int = 500)
 
 def calibrate(model: Model, texts: pa.Array, labels: np.ndarray) -> Model:
     """Fit the logistic curve from highest window logits to labels on texts not trained on."""
-    x, y = _highest(model, text_bytes(texts)), np.asarray(labels, np.float64)
+    x = np.concatenate([np.zeros(0), *(_highest(model, text) for text in _texts(texts))])
+    y = np.asarray(labels, np.float64)
     if not 0 < y.sum() < len(y) or model.scale[0] == 0:
         return model
     x, toxic = np.clip(x, -12, 12), y.sum()
