@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import materialize, read_table
-from . import line_dedup, ngram_join, packing, quality_forest, source_mixing, toxicity, url_rules
+from . import hilbert_neighbours, line_dedup, ngram_join, packing, quality_forest, source_mixing, toxicity, url_rules
 
 
 def ranks_file() -> str:
@@ -84,3 +84,8 @@ def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
                          (~failed & ~F.col("unusual")).alias("kept"), "anomaly")
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return hilbert_neighbours.nearest(read_table(spark, base, "embeddings"), F.col("vec_id") % 20 == 0)
