@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import materialize, read_table
-from . import hilbert_neighbours, line_dedup, ngram_join, packing, quality_forest, source_mixing, toxicity, url_rules
+from . import hilbert_neighbours, line_dedup, ngram_join, packing, quality_forest, source_mixing, suffix_dedup, suffix_tree_lm, toxicity, url_rules
 
 
 def ranks_file() -> str:
@@ -89,3 +89,18 @@ def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     return hilbert_neighbours.nearest(read_table(spark, base, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def language_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Log10 probability of every document under a suffix tree learned from six sevenths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    docs = read_table(spark, base, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    tree, vocabulary = suffix_tree_lm.learn(docs.where(~F.col("held_out")))
+    return suffix_tree_lm.score(docs, tree, vocabulary).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(tree.tokens).cast("long").alias("train_tokens"), "base_score", F.col("lm_score").alias("score"))
+
+
+def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without byte strings of 400 that occur elsewhere too."""
+    found = suffix_dedup.remove_repeats(read_table(spark, base, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
