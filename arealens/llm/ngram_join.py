@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.tables import materialize
@@ -70,17 +70,21 @@ def _bands(size: int, percent: int) -> list[tuple[int, int]]:
     return [(b, int((step ** (b + 1) + step ** (b + 2)) * ratio + 1e-6)) for b in (band, band - 1)]
 
 
-def parts(grams: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
-    """Hashes of a set's parts in all segments, and how many of them any linked set must share."""
-    found, need = [], []
+def parts(grams: np.ndarray, percent: int) -> tuple[np.ndarray, list[int]]:
+    """Hashes of a set's parts in all segments of its two bands, the highest bit telling even from odd bands.
+
+    Also, for the even and the odd band, how many of the parts any set linked there must share.
+    """
+    found, need = [], [1, 1]
     for band, most in _bands(len(grams), percent):
         segments = 2 * (most + 1)
         at = (grams.astype(np.float64) * (segments / 2**48)).astype(np.int64)
         first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
         total = np.add.reduceat(mix(grams), first)
-        found.append(mix(total + at[first].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(band + 9)))
-        need.append(max(1, len(first) - most))
-    return np.concatenate(found), min(need)
+        part = mix(total + at[first].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(band + 9))
+        found.append(part >> np.uint64(1) | np.uint64(band % 2 << 63))
+        need[band % 2] = max(1, len(first) - most)
+    return np.concatenate(found), need
 
 
 def _sketch(grams: np.ndarray) -> list[int]:
@@ -139,7 +143,7 @@ def _classes(docs: DataFrame, n: int, percent: int) -> DataFrame:
             keys, other = np.zeros(batch.num_rows, np.uint64), np.zeros(batch.num_rows, np.uint64)
             for i in np.flatnonzero(np.diff(first)):
                 own = grams[first[i] : first[i + 1]]
-                keys[i] = _key(own, parts(own, percent)[1])
+                keys[i] = _key(own, min(parts(own, percent)[1]))
                 other[i] = mix(own * np.uint64(0xD6E8FEB86659FD93)).sum(dtype=np.uint64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc"), batch.column("hash"), pa.array(np.diff(first)), pa.array(keys.view(np.int64)), pa.array(other.view(np.int64))],
@@ -159,7 +163,7 @@ def _candidates(docs: DataFrame, n: int, percent: int, buckets: int) -> DataFram
             for i in np.flatnonzero(np.diff(first)):
                 own = grams[first[i] : first[i + 1]]
                 part, need = parts(own, percent)
-                key = _key(own, need)
+                key = _key(own, min(need))
                 if key not in seen:
                     seen.add(key)
                     found.append(part)
@@ -198,8 +202,8 @@ def _candidates(docs: DataFrame, n: int, percent: int, buckets: int) -> DataFram
     )
 
 
-def _sets_of(docs: DataFrame, classes: DataFrame, keys: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
-    """The n-grams (id, grams, sketch) and names (id, key, key2, hash) of every candidate class."""
+def _sets_of(docs: DataFrame, classes: DataFrame, keys: DataFrame, n: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The n-grams (id, grams, sketch, needs) and names (id, key, key2, hash) of every candidate class."""
     few = materialize(
         classes.join(keys, "key", "left_semi").groupBy("key", "key2").agg(F.min("hash").alias("hash"))
         .select("hash", "key", "key2", F.monotonically_increasing_id().alias("id")), "candidates")
@@ -214,17 +218,18 @@ def _sets_of(docs: DataFrame, classes: DataFrame, keys: DataFrame, n: int) -> tu
             own = [grams[first[i] : first[i + 1]] for i in once]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([ids[i] for i in once], pa.int64()), pa.array([g.tobytes() for g in own], pa.binary()),
-                 pa.array([_sketch(g) for g in own], pa.list_(pa.int64()))], ["id", "grams", "sketch"])
+                 pa.array([_sketch(g) for g in own], pa.list_(pa.int64())), pa.array([parts(g, percent)[1] for g in own], pa.list_(pa.int64()))],
+                ["id", "grams", "sketch", "needs"])
 
     texts = docs.select("text", F.xxhash64("text").alias("hash")).join(few, "hash").select("id", "text")
-    return texts.mapInArrow(work, "id long, grams binary, sketch array<long>").dropDuplicates(["id"]), few
+    return texts.mapInArrow(work, "id long, grams binary, sketch array<long>, needs array<long>").dropDuplicates(["id"]), few
 
 
 def _proposals(found: DataFrame, percent: int, buckets: int) -> DataFrame:
     """Pairs of sets that share a part, as (kind 0, a, b).
 
     A part held by more than COMMON sets gives the pairs with its least member only, its members as
-    (kind 1, part, member), and for each member the number of such parts as (kind 2, member, number).
+    (kind 1, part, member), and for each member the number of such parts as (kind 2 for even bands or 3 for odd ones, member, number).
     """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,7 +251,8 @@ def _proposals(found: DataFrame, percent: int, buckets: int) -> DataFrame:
             a.append(members[:, i].ravel())
             b.append(members[:, j].ravel())
         common, seen = [], set()
-        often, times = np.unique(ref[np.repeat(size > COMMON, size)], return_counts=True)
+        many, odd = np.repeat(size > COMMON, size), entry >> np.uint64(31) & np.uint64(1) == 1
+        often = [np.unique(ref[many & (odd == side)], return_counts=True) for side in (False, True)]
         for at in np.flatnonzero(size > COMMON):
             members = np.unique(ref[first[at] : first[at] + size[at]])
             if (name := hash(members.tobytes())) not in seen:
@@ -262,13 +268,27 @@ def _proposals(found: DataFrame, percent: int, buckets: int) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(x) for x in arrays], ["kind", "a", "b"])
 
         yield rows(0, both[:, 0], both[:, 1])
-        yield rows(2, often, times)
+        yield rows(2, *often[0])
+        yield rows(3, *often[1])
         for part, members in common:
             yield rows(1, np.full(len(members), part), members)
 
     return found.mapInArrow(index, _PACKED).repartition(buckets, "bucket").mapInArrow(pairs, "kind int, a long, b long")
 
 
+def _sized() -> Column:
+    """A set's sketch with its size behind."""
+    return F.concat("sketch", F.array((F.length("grams") / 8).cast("long")))
+
+
+def _near(x: str, y: str, percent: int) -> Column:
+    """Whether two sets can be similar enough by their sizes and sketches."""
+    differing = sum((F.bit_count(F.get(x, F.lit(i)).bitwiseXOR(F.get(y, F.lit(i)))) for i in range(8)), F.lit(0))
+    a, b = F.get(x, F.lit(8)), F.get(y, F.lit(8))
+    most = (a + b) * (100 - percent)
+    return (F.abs(a - b) * (100 + percent) <= most) & (differing * (100 + percent) <= most)
+
+
 def _verified(pairs: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
 
@@ -283,16 +303,10 @@ def _verified(pairs: DataFrame, found: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    size = F.length("grams") / 8
     for end in ("a", "b"):
-        sketch = found.select(F.col("id").alias(end), F.col("sketch").alias("sketch_" + end), size.alias("size_" + end))
+        sketch = found.select(F.col("id").alias(end), _sized().alias("sketch_" + end))
         pairs = (pairs.select("a", "b").distinct() if end == "a" else pairs).join(sketch, end)
-    differing = sum((F.bit_count(F.get("sketch_a", F.lit(i)).bitwiseXOR(F.get("sketch_b", F.lit(i)))) for i in range(8)), F.lit(0))
-    most = (F.col("size_a") + F.col("size_b")) * (100 - percent)
-    near = (
-        (differing * (100 + percent) <= most)
-        & (F.abs(F.col("size_a") - F.col("size_b")) * (100 + percent) <= most)
-    )
+    near = _near("sketch_a", "sketch_b", percent)
     x = found.select(F.col("id").alias("a"), F.col("grams").alias("x"))
     y = found.select(F.col("id").alias("b"), F.col("grams").alias("y"))
     return pairs.where(near).select("a", "b").join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(work, "a long, b long")
@@ -309,25 +323,32 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
     classes = materialize(_classes(docs, n, percent), "classes")
     total = classes.agg(F.sum("size")).first()[0] or 0
     keys = materialize(_candidates(docs, n, percent, total // PART_ENTRIES + 1), "keys")
-    found, few = _sets_of(docs, classes, keys, n)
+    found, few = _sets_of(docs, classes, keys, n, percent)
     found = materialize(found, "sets")
     size = found.agg(F.sum(F.length("grams"))).first()[0] or 0
     proposed = materialize(_proposals(found, percent, size // 8 // PART_ENTRIES + 1), "proposed")
     links = materialize(_verified(proposed.where("kind = 0"), found, percent), "similar")
     groups = connected(links)
-    need = F.floor(F.pow(F.lit(2.0), F.col("key").bitwiseAND(F.lit(255)) / 8) + 1e-9)
     bound = (
-        proposed.where("kind = 2").groupBy(F.col("a").alias("id")).agg(F.sum("b").alias("times"))
-        .join(few.select("id", need.alias("need")), "id").where("times >= need").select("id")
+        proposed.where("kind > 1").groupBy(F.col("a").alias("id"), (F.col("kind") - 2).alias("side")).agg(F.sum("b").alias("times"))
+        .join(found.select("id", "needs"), "id").where(F.col("times") >= F.get("needs", F.col("side"))).select("id", "side")
     )  # sets whose links may rest on common parts alone
-    common = proposed.where("kind = 1").select(F.col("a").alias("part"), F.col("b").alias("id")).join(bound, "id", "left_semi")
+    common = (
+        proposed.where("kind = 1").select(F.col("a").alias("part"), F.col("b").alias("id"), (F.shiftright("a", 31) % 2).cast("int").alias("side"))
+        .join(bound, ["id", "side"], "left_semi").select("part", "id")
+    )
     if not common.isEmpty():
         groups = materialize(groups, "groups")
         members = common.join(groups.withColumnRenamed("node", "id"), "id", "left").select("part", "id", F.coalesce("component", "id").alias("group"))
         sizes = members.groupBy("part", "group").count()
-        largest = sizes.groupBy("part").agg(F.max_by("group", F.struct("count", "group")).alias("largest"))
-        outside = members.join(largest, "part").where("group <> largest").select("part", F.col("id").alias("b"), F.col("group").alias("of"))
-        rest = members.join(outside, "part").where("group <> of").select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b"))
+        largest = sizes.groupBy("part").agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.count(F.lit(1)).alias("groups"))
+        largest = largest.where("groups > 1").select("part", "largest")
+        members = members.join(found.select("id", _sized().alias("sketch")), "id")
+        outside = members.join(largest, "part").where("group <> largest")
+        outside = outside.select(F.col("part").alias("in"), F.col("id").alias("b"), F.col("group").alias("of"), F.col("sketch").alias("other"))
+        # held against the sketches inside the join, so that only near pairs leave it
+        on = (F.col("part") == F.col("in")) & (F.col("group") != F.col("of")) & _near("sketch", "other", percent)
+        rest = members.join(outside, on).select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b"))
         more = materialize(_verified(rest, found, percent), "similar")
         if not more.isEmpty():
             groups = connected(links.unionAll(more))
