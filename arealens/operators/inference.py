@@ -79,7 +79,7 @@ def pairwise_welch(moments: DataFrame, label: str, by: Sequence[str], min_n: int
     out = pr.withColumns({"mean_diff": diff, "t_stat": t, "_df": dof})
     out = out.withColumn("p_value", F.when(F.col("t_stat").isNotNull(), t_two_sided_udf(F.col("t_stat"), F.col("_df"))))
     m = F.count(F.lit(1)).over(Window.partitionBy(*by))
-    out = out.withColumn("adj_p", F.least(F.lit(1.0), F.col("p_value") * m))
+    out = out.withColumn("adj_p", F.when(F.col("p_value").isNotNull(), F.least(F.lit(1.0), F.col("p_value") * m)))
     return out.select(*by, "group_1", "group_2", "n1", "n2", "mean_diff", "t_stat", "p_value", "adj_p",
                       significance_stars(F.col("adj_p")).alias("sig"),
                       F.when(small, F.lit("too few obs")).alias("note"))

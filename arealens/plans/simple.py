@@ -28,7 +28,7 @@ def simple_regression(spark: SparkSession, base: str) -> DataFrame:
     m = line_moments(load_clean(spark, base), "rent_to_income", "commute_min_proxy", GROUP)
     m = m.where((F.col("n") >= 3) & (F.col("sxx") > 0))
     r = F.when(F.col("syy") > 0, F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
-    m = m.withColumn("r", F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
+    m = m.withColumn("r", F.when(r.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r))))
     dof = (F.col("n") - 2).cast("double")
     t = F.when(F.abs(F.col("r")) < 1, F.col("r") * F.sqrt(dof / (1 - F.col("r") * F.col("r"))))
     p = F.when(F.abs(F.col("r")) == 1, F.lit(0.0)).when(t.isNotNull(), t_two_sided_udf(t, dof))

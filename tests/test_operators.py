@@ -268,3 +268,12 @@ def test_cluster_descriptions(spark):
     assert out[0].rent_to_income == 0.21 and out[1].pct_white == 20.0 and out[1].n == 2
     long = race_long_from(describe_from(a).drop("description"))
     assert long.count() == 10
+
+
+def test_welch_pairs_with_too_few_values_have_no_adjusted_p(spark):
+    from arealens.operators import inference
+
+    rows = [("g", "a", 1.0), ("g", "a", 2.0), ("g", "a", 4.0), ("g", "b", 3.0)]
+    moments = inference.label_moments(spark.createDataFrame(rows, "g string, lab string, v double"), "lab", "v", ["g"])
+    found = inference.pairwise_welch(moments, "lab", ["g"]).collect()
+    assert [(r.mean_diff, r.t_stat, r.p_value, r.adj_p) for r in found] == [(None, None, None, None)]
