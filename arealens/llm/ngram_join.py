@@ -35,6 +35,7 @@ from .text import find_words, mix, ngrams, slices, text_bytes
 
 PART_ENTRIES = 2_000_000
 COMMON = 32
+CELLS = 1024
 BROADCAST_CLASSES = 1_000_000
 _BITS = np.uint64(48)
 _LOW = np.uint64((1 << 48) - 1)
@@ -88,8 +89,8 @@ def parts(grams: np.ndarray, percent: int) -> tuple[np.ndarray, list[int]]:
 
 
 def _sketch(grams: np.ndarray) -> list[int]:
-    """Whether the number of n-grams in each of 512 cells is odd, as eight longs."""
-    odd = np.bincount((grams & np.uint64(511)).astype(np.int64), minlength=512) & 1
+    """Whether the number of n-grams in each of CELLS cells is odd, as bits of longs."""
+    odd = np.bincount((grams % np.uint64(CELLS)).astype(np.int64), minlength=CELLS) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
 
 
@@ -283,12 +284,21 @@ def _sized() -> Column:
 
 def _near(x: str, y: str, percent: int) -> Column:
     """Whether two sets can be similar enough by their sizes and sketches."""
-    differing = sum((F.bit_count(F.get(x, F.lit(i)).bitwiseXOR(F.get(y, F.lit(i)))) for i in range(8)), F.lit(0))
-    a, b = F.get(x, F.lit(8)), F.get(y, F.lit(8))
+    longs = CELLS // 64
+    differing = sum((F.bit_count(F.get(x, F.lit(i)).bitwiseXOR(F.get(y, F.lit(i)))) for i in range(longs)), F.lit(0))
+    a, b = F.get(x, F.lit(longs)), F.get(y, F.lit(longs))
     most = (a + b) * (100 - percent)
     return (F.abs(a - b) * (100 + percent) <= most) & (differing * (100 + percent) <= most)
 
 
+def _plausible(pairs: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs (a, b) that sizes and sketches do not rule out."""
+    pairs = pairs.select("a", "b").distinct()
+    for end in ("a", "b"):
+        pairs = pairs.join(found.select(F.col("id").alias(end), _sized().alias("sketch_" + end)), end)
+    return pairs.where(_near("sketch_a", "sketch_b", percent)).select("a", "b")
+
+
 def _verified(pairs: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
 
@@ -303,13 +313,9 @@ def _verified(pairs: DataFrame, found: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    for end in ("a", "b"):
-        sketch = found.select(F.col("id").alias(end), _sized().alias("sketch_" + end))
-        pairs = (pairs.select("a", "b").distinct() if end == "a" else pairs).join(sketch, end)
-    near = _near("sketch_a", "sketch_b", percent)
     x = found.select(F.col("id").alias("a"), F.col("grams").alias("x"))
     y = found.select(F.col("id").alias("b"), F.col("grams").alias("y"))
-    return pairs.where(near).select("a", "b").join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(work, "a long, b long")
+    return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(work, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, percent: int = 75) -> DataFrame:
@@ -327,7 +333,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
     found = materialize(found, "sets")
     size = found.agg(F.sum(F.length("grams"))).first()[0] or 0
     proposed = materialize(_proposals(found, percent, size // 8 // PART_ENTRIES + 1), "proposed")
-    links = materialize(_verified(proposed.where("kind = 0"), found, percent), "similar")
+    links = materialize(_verified(_plausible(proposed.where("kind = 0"), found, percent), found, percent), "similar")
     groups = connected(links)
     bound = (
         proposed.where("kind > 1").groupBy(F.col("a").alias("id"), (F.col("kind") - 2).alias("side")).agg(F.sum("b").alias("times"))
@@ -349,7 +355,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
         # held against the sketches inside the join, so that only near pairs leave it
         on = (F.col("part") == F.col("in")) & (F.col("group") != F.col("of")) & _near("sketch", "other", percent)
         rest = members.join(outside, on).select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b"))
-        more = materialize(_verified(rest, found, percent), "similar")
+        more = materialize(_verified(rest.distinct(), found, percent), "similar")
         if not more.isEmpty():
             groups = connected(links.unionAll(more))
     groups = few.select("id", "key", "key2").join(groups.withColumnRenamed("node", "id"), "id").select("key", "key2", "component")
