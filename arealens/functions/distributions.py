@@ -3,8 +3,8 @@
 These are evaluated only on aggregated rows (one per group, term or test), never per input row of a
 large table. The kernels are vectorised NumPy; the ``*_udf`` wrappers are Arrow-batched pandas UDFs.
 
-The regularised incomplete beta function uses the continued fraction of Numerical Recipes
-(modified Lentz); tails follow the textbook identities:
+The regularised incomplete beta function uses the continued fraction DLMF 8.17.22; tails follow the
+textbook identities:
 
 - two-sided t:   I(v / (v + t^2); v/2, 1/2)
 - F upper tail:  I(d2 / (d2 + d1 F); d2/2, d1/2)
@@ -23,41 +23,30 @@ from pyspark.sql.types import DoubleType
 
 _lgamma = np.frompyfunc(math.lgamma, 1, 1)
 _erfc = np.frompyfunc(math.erfc, 1, 1)
-_TINY = 1e-300
-_EPS = 3e-16
-
-
-def _betacf(a, b, x, iters: int = 300):
-    qab = a + b
-    qap = a + 1.0
-    qam = a - 1.0
-    c = np.ones_like(x)
-    d = 1.0 - qab * x / qap
-    d = np.where(np.abs(d) < _TINY, _TINY, d)
-    d = 1.0 / d
-    h = d.copy()
-    done = np.zeros(x.shape, dtype=bool)
-    for m in range(1, iters + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < _TINY, _TINY, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < _TINY, _TINY, c)
-        d = 1.0 / d
-        h = np.where(done, h, h * d * c)
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < _TINY, _TINY, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < _TINY, _TINY, c)
-        d = 1.0 / d
-        delta = d * c
-        h = np.where(done, h, h * delta)
-        done |= np.abs(delta - 1.0) < _EPS
-        if done.all():
-            break
-    return h
+
+
+def _continued_fraction(partial, depth: int = 32):
+    """1 / (1 + partial(1) / (1 + partial(2) / ...)), from the inside out.
+
+    The depth doubles until the value no longer changes.
+    """
+    before = None
+    while True:
+        tail = 1.0
+        for k in range(depth, 0, -1):
+            tail = 1.0 + partial(k) / tail
+        if before is not None and np.allclose(tail, before, rtol=1e-15, atol=0.0, equal_nan=True):
+            return 1.0 / tail
+        before, depth = tail, 2 * depth
+
+
+def _beta_fraction(a, b, x):
+    def partial(k: int):
+        m = k // 2
+        top = -(a + m) * (a + b + m) if k % 2 else m * (b - m)
+        return top * x / ((a + k - 1) * (a + k))
+
+    return _continued_fraction(partial)
 
 
 def betainc(a, b, x):
@@ -87,10 +76,10 @@ def betainc(a, b, x):
         direct = xi < (ai + 1.0) / (ai + bi + 2.0)
         r = np.empty(xi.shape)
         if direct.any():
-            r[direct] = bt[direct] * _betacf(ai[direct], bi[direct], xi[direct]) / ai[direct]
+            r[direct] = bt[direct] * _beta_fraction(ai[direct], bi[direct], xi[direct]) / ai[direct]
         flip = ~direct
         if flip.any():
-            r[flip] = 1.0 - bt[flip] * _betacf(bi[flip], ai[flip], 1.0 - xi[flip]) / bi[flip]
+            r[flip] = 1.0 - bt[flip] * _beta_fraction(bi[flip], ai[flip], 1.0 - xi[flip]) / bi[flip]
         res[inner] = np.clip(r, 0.0, 1.0)
     out[ok] = res
     return out

@@ -93,8 +93,9 @@ def select_quantiles(vals: DataFrame, by: Sequence[str], probs: Sequence[float],
     lo = values.select(*by, F.col("_rank").alias("_r0"), F.col("_val").alias("_v0"))
     hi = values.select(*by, F.col("_rank").alias("_r1"), F.col("_val").alias("_v1"))
     q = need.join(lo, [*by, "_r0"]).join(hi, [*by, "_r1"]).withColumn(
-        "_q", F.col("_v0") + F.col("_frac") * (F.col("_v1") - F.col("_v0")))
-    q = q.withColumn("_q", F.when(F.col("_frac") == 0, F.col("_v0")).otherwise(F.col("_q")))
+        "_q", (F.floor("_pos") + 1 - F.col("_pos")) * F.col("_v0") + F.col("_frac") * F.col("_v1"))
+    # The same arithmetic as ``percentile``, so a quantile does not depend on the size of its group.
+    q = q.withColumn("_q", F.when((F.col("_frac") == 0) | (F.col("_v0") == F.col("_v1")), F.col("_v0")).otherwise(F.col("_q")))
     return q.groupBy(*by).agg(
         F.first("n").alias("n"),
         F.transform(F.array_sort(F.collect_list(F.struct("_j", "_q"))), lambda s: s["_q"]).alias(name),

@@ -126,7 +126,8 @@ def _with_pvalue(data: DataFrame, best: DataFrame, keys: Sequence[str]) -> DataF
     h = F.pow(F.col("n").cast("double"), F.lit(-1.0 / 3)) * (z ** (2.0 / 3)) * F.pow(1.5 * phi * phi / (2 * qt * qt + 1), F.lit(1.0 / 3))
     h = F.least(h, F.least(tau, 1 - tau) * 0.999)
     mom = mom.withColumn("_h", h)
-    mom = mom.withColumn("_hr", F.col("sd") * (normal_quantile_udf(tau + F.col("_h")) - normal_quantile_udf(tau - F.col("_h"))))
+    # Points on one exact line have no residual density, hence no p-value.
+    mom = mom.withColumn("_hr", F.when(F.col("sd") > 0, F.col("sd")) * (normal_quantile_udf(tau + F.col("_h")) - normal_quantile_udf(tau - F.col("_h"))))
     u = F.col("_e") / F.col("_hr")
     dens = j.join(mom.select(*keys, "_hr"), keys).groupBy(*keys).agg(
         F.sum(F.when(F.abs(u) <= 1, 0.75 * (1 - u * u)).otherwise(0.0)).alias("_k")

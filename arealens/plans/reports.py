@@ -75,7 +75,6 @@ def _disparity_bundle(spark: SparkSession, base: str, root: str) -> DataFrame:
         "coef_matrix": disparity.stratified_coefficient_matrix(spark, base),
         "pressure": segments.pressure_by_group(spark, base),
         "cv": disparity.baseline_cv(spark, base),
-        "quintile_problems": segments.income_quintile_problems(spark, base),
     }
     return write_bundle(tables, root, ["period"])
 

@@ -3,7 +3,8 @@
 The current row of an (metro, area, month) is the delivery with the greatest (ingested_at,
 batch_id). That is a streaming aggregation: the state store keeps, per key, the greatest and the
 least row among the top deliveries, so an exact repeat or an older delivery changes nothing however
-late it arrives, and equal tops that disagree fail the query naming the key. In update mode each
+late it arrives. Equal tops that disagree are both logged: a later delivery may still replace them, and
+if none does, reading the current table fails naming the key. In update mode each
 micro-batch emits only the keys it changed; ``foreachBatch`` writes them to a change log folder per
 batch id (overwritten on replay, so a restart neither loses nor doubles rows). The current table is
 the greatest change per key. Refused rows are appended to a quarantine folder per batch.
@@ -39,10 +40,7 @@ def start_snapshot_stream(feed: DataFrame, table_path: str, rejects_path: str, c
     bad = feed.where(bad_key | parse_iso_date(F.col("period")).isNull())
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        key_text = F.concat_ws(", ", *[F.concat(F.lit(f"{k}="), F.col(k).cast("string")) for k in KEY_COLUMNS])
-        check = F.when(~F.col("_hi.row").eqNullSafe(F.col("_lo.row")),
-                       F.raise_error(F.concat(F.lit("conflicting deliveries with equal ingest time and batch for "), key_text))).otherwise(F.lit(True))
-        out = batch.where(check).select(*KEY_COLUMNS, F.col("_hi.a").alias("_a"), F.col("_hi.b").alias("_b"), "_hi.row.*")
+        out = batch.select(*KEY_COLUMNS, F.inline(F.array_distinct(F.array("_hi.row", "_lo.row"))))
         out.write.mode("overwrite").parquet(f"{table_path}/changes/batch={batch_id}")
 
     writer = changes.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", f"{checkpoint}/table")
@@ -58,7 +56,7 @@ def start_snapshot_stream(feed: DataFrame, table_path: str, rejects_path: str, c
 
 def current_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The current clean table: per key, the greatest change written so far."""
-    log = spark.read.parquet(f"{table_path}/changes").drop("batch", "_a", "_b")
+    log = spark.read.parquet(f"{table_path}/changes").drop("batch")
     return latest_delivery(log).select(*CLEAN_COLUMNS)
 
 

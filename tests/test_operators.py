@@ -178,11 +178,13 @@ def test_archive_checks_and_parsing(spark):
         ("file:/d/metro2/c.zip", _zip({"readme.txt": "x", "sub/a.csv": "ZCTA5CE\n1\n"})),
         ("file:/d/metro2/d.zip", b"not a zip"),
         ("file:/d/metro2/e.csv", b"ZCTA5CE\n12345\n"),
+        # Opens as an archive, but its entry no longer matches its checksum.
+        ("file:/d/metro2/f.zip", _zip({"x.csv": "ZCTA5CE\n12345\n"}).replace(b"12345", b"12346", 1)),
     ]
     listing = spark.createDataFrame([(p, len(c), bytearray(c)) for p, c in files], "path string, length long, content binary")
     raw = A.raw_cells(listing)
     reasons = {r.path.rsplit("/", 1)[1]: r.reason for r in A.rejects(raw, listing).collect()}
-    assert reasons == {"b.zip": "many_csv", "c.zip": "no_csv", "d.zip": "bad_zip", "e.csv": "not_zip"}
+    assert reasons == {"b.zip": "many_csv", "c.zip": "no_csv", "d.zip": "bad_zip", "e.csv": "not_zip", "f.zip": "bad_zip"}
     rows = A.typed_rows(raw).orderBy("line_no").collect()
     assert [r.line_no for r in rows] == [1, 2] and rows[0].metro_key == "metro1"
     assert rows[0].zcta is None and rows[1].zcta == "02134"
@@ -242,7 +244,7 @@ def test_exact_quantiles_both_paths(spark, small_group):
     want = {r.g: r.q for r in df.groupBy("g").agg(F.percentile("v", probs).alias("q")).collect() if r.q is not None}
     assert got.keys() == want.keys()
     for k in want:
-        assert np.allclose(got[k], want[k], rtol=0, atol=1e-12)
+        assert got[k] == want[k]
 
 
 def test_cluster_descriptions(spark):
@@ -277,3 +279,53 @@ def test_welch_pairs_with_too_few_values_have_no_adjusted_p(spark):
     moments = inference.label_moments(spark.createDataFrame(rows, "g string, lab string, v double"), "lab", "v", ["g"])
     found = inference.pairwise_welch(moments, "lab", ["g"]).collect()
     assert [(r.mean_diff, r.t_stat, r.p_value, r.adj_p) for r in found] == [(None, None, None, None)]
+
+
+def test_kmeans_fails_without_a_fixed_point(spark):
+    rng = np.random.default_rng(3)
+    rows = [("g", f"{i:04d}", 5, [float(x) for x in rng.normal(size=2)]) for i in range(200)]
+    df = spark.createDataFrame(rows, "g string, id string, k int, z array<double>")
+    with pytest.raises(RuntimeError, match="no fixed point"):
+        K.kmeans(df, ["g"], ["id"], max_iter=1)
+
+
+def test_instants_that_read_alike_count_as_distinct(spark):
+    from arealens.operators.profile import column_profile
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 01:30 before and after the clocks go back.
+        df = spark.createDataFrame([(1636263000,), (1636266600,), (None,)], "s long").select(F.timestamp_seconds("s").alias("t"))
+        row = column_profile(df).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert (row.n_unique, row.non_nulls, row.nulls) == (2, 2, 1)
+
+
+def test_map_rows_keep_measures_and_unlabelled_areas(spark):
+    import datetime as dt
+
+    from arealens.plans.clusters import labelled_map
+
+    p = dt.datetime(2020, 1, 31)
+    keys = "metro_key string, zcta string, period timestamp_ntz"
+    clean = spark.createDataFrame([("m", "00001", p, 0.3, 20.0, 1.0, 5e4), ("m", "00002", p, 0.4, 30.0, 2.0, 6e4)],
+                                  keys + ", rent_to_income double, commute_min_proxy double, stops_per_km2 double, median_income double")
+    labels = spark.createDataFrame([("m", "00001", p, 1)], keys + ", cluster int")
+    shapes = spark.createDataFrame([("00001", 10, "A"), ("00002", 20, "B")], "ZCTA5CE20 string, ALAND20 long, geometry string")
+    got = {r.zcta: r for r in labelled_map(clean, labels, shapes).collect()}
+    assert (got["00001"].cluster, got["00001"].rent_to_income, got["00001"].ALAND20) == (1, 0.3, 10)
+    assert (got["00002"].cluster, got["00002"].geometry) == (None, "B")
+    with pytest.raises(ValueError, match="label side"):
+        labelled_map(clean, labels.unionAll(labels), shapes)
+
+
+def test_tail_probabilities_match_closed_forms():
+    from arealens.functions.distributions import f_upper, normal_two_sided, t_two_sided
+
+    t = np.array([0.0, 0.1, 1.0, 3.0, 40.0])
+    assert np.allclose(t_two_sided(t, 1), 1 - 2 / np.pi * np.arctan(t), rtol=1e-10)
+    assert np.allclose(t_two_sided(t, 2), 1 - t / np.sqrt(2 + t * t), rtol=1e-10)
+    assert np.allclose(f_upper(t, 2, 10), (1 + t / 5) ** -5.0, rtol=1e-10)
+    assert np.allclose(t_two_sided(1.96, 1e7), normal_two_sided(1.96), rtol=1e-6)

@@ -155,3 +155,9 @@ def test_repeated_rows_give_a_deficient_fit_not_an_error(spark):
     assert m.n == 30 and not m.full_rank and m.rank == 3
     X = np.array([[1.0, *r[2:5]] for r in rows])
     assert np.allclose(m.coef, np.linalg.pinv(X) @ np.array([r[5] for r in rows]), rtol=1e-6, atol=1e-9)
+
+
+def test_quantile_regression_of_an_exact_line(spark):
+    df = spark.createDataFrame([("g", float(x), 1.0 + 2.0 * x) for x in range(12)], "grp string, x double, y double")
+    row = quantile_regression(df, "y", "x", ["grp"], [0.5]).collect()[0]
+    assert np.allclose([row.intercept, row.slope], [1.0, 2.0])

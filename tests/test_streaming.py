@@ -3,6 +3,8 @@ import io
 import os
 import zipfile
 
+import pytest
+
 from arealens.plans.snapshots import clean_feed
 from arealens.sources.archives import raw_cells, typed_rows
 from arealens.streaming import archives as SA
@@ -58,6 +60,22 @@ def test_snapshot_stream_restarts_without_loss_or_double_counting(spark, scratch
     assert [x.reason for x in SS.quarantine(spark, rejects).collect()] == ["bad_key"]
 
 
+def test_conflicting_tie_fails_only_until_it_is_replaced(spark, scratch_dir):
+    t = dt.datetime
+    # Made-up deliveries: two that tie and disagree, then a later one.
+    tied = [("m", "12345", "2020-01-31", 1, t(2020, 2, 10), rent, "50000", "Low") for rent in (1000.0, 1100.0)]
+    later = [("m", "12345", "2020-01-31", 2, t(2020, 3, 1), 1200.0, "51000", "Low")]
+    landing, table, rejects, ckpt = (os.path.join(scratch_dir, x) for x in ("landing", "table", "rejects", "ckpt"))
+    for name, rows in (("a", tied), ("b", later)):
+        _feed(spark, rows).write.parquet(os.path.join(landing, name))
+        for query in SS.start_snapshot_stream(_stream(spark, landing, _feed(spark, tied).schema), table, rejects, ckpt):
+            query.awaitTermination()
+        if name == "a":
+            with pytest.raises(Exception, match="conflicting deliveries"):
+                SS.current_table(spark, table).collect()
+    assert [r.zori for r in SS.current_table(spark, table).collect()] == [1200.0]
+
+
 def _zip(text: str) -> bytes:
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as z:
