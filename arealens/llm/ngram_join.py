@@ -9,9 +9,9 @@ pigeonhole principle over a partition of the universe:
 2. The part of a set in a segment is indexed by its hash. A document can only have a partner if
    enough of its parts occur elsewhere; this leaves few candidates, and only their sets travel on.
 3. Candidates are indexed anew. A part held by few sets proposes all its pairs. For a part held by
-   many, that would be quadratic. Sets that must share a rarer part too are found there and leave
-   it. The others are first compared with the least one; after that only members outside the
-   largest group found among them are compared with the rest.
+   many, that would be quadratic. Its members are first compared with the least one. After that, a
+   set stays only in its rarest common parts, as many as it takes for a partner to share one of
+   them, and there only members outside the largest group found so far are compared with the rest.
 4. Proposed pairs are first held against sketches whose differing bits are never more than the
    differing n-grams, then verified on the whole sets.
 
@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import materialize
@@ -36,6 +36,7 @@ from .text import find_words, mix, ngrams, slices, text_bytes
 PART_ENTRIES = 2_000_000
 COMMON = 32
 CELLS = 1024
+LOWEST = 16
 BROADCAST_CLASSES = 1_000_000
 _BITS = np.uint64(48)
 _LOW = np.uint64((1 << 48) - 1)
@@ -226,11 +227,15 @@ def _sets_of(docs: DataFrame, classes: DataFrame, keys: DataFrame, n: int, perce
     return texts.mapInArrow(work, "id long, grams binary, sketch array<long>, needs array<long>").dropDuplicates(["id"]), few
 
 
+_PROPOSED = ["a", "b", "part", "held", "weight"]
+
+
 def _proposals(found: DataFrame, percent: int, buckets: int) -> DataFrame:
-    """Pairs of sets that share a part, as (kind 0, a, b).
+    """Pairs of sets that share a part, as (a, b).
 
-    A part held by more than COMMON sets gives the pairs with its least member only, its members as
-    (kind 1, part, member), and for each member the number of such parts as (kind 2 for even bands or 3 for odd ones, member, number).
+    A part held by more than COMMON sets gives the pairs with its least member only, and each
+    member as (a, part, held, weight): by how many sets the part is held, and how many parts the
+    row stands for, as parts with the same members are named once.
     """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -251,52 +256,82 @@ def _proposals(found: DataFrame, percent: int, buckets: int) -> DataFrame:
             i, j = np.triu_indices(s, 1)
             a.append(members[:, i].ravel())
             b.append(members[:, j].ravel())
-        common, seen = [], set()
-        many, odd = np.repeat(size > COMMON, size), entry >> np.uint64(31) & np.uint64(1) == 1
-        often = [np.unique(ref[many & (odd == side)], return_counts=True) for side in (False, True)]
+        common = {}
         for at in np.flatnonzero(size > COMMON):
-            members = np.unique(ref[first[at] : first[at] + size[at]])
-            if (name := hash(members.tobytes())) not in seen:
-                seen.add(name)
-                a.append(np.full(len(members) - 1, members[0]))
-                b.append(members[1:])
-                common.append((entry[first[at]], members))
+            own = ref[first[at] : first[at] + size[at]]
+            same = common.setdefault((int(entry[first[at]]) >> 31 & 1, own.tobytes()), [entry[first[at]], own, 0])
+            same[2] += 1
+        common = [(part, *np.unique(own, return_counts=True), times) for part, own, times in common.values()]
+        for _, members, _, _ in common:
+            a.append(np.full(len(members) - 1, members[0]))
+            b.append(members[1:])
         both = np.unique(np.stack([np.concatenate(a), np.concatenate(b)], axis=1), axis=0)
         both = both[both[:, 0] != both[:, 1]].view(np.int64)
+        none = pa.nulls(len(both), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1]), none, none, none], _PROPOSED)
+        for part, members, counts, times in common:
+            held = np.full(len(members), len(members))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(members.view(np.int64)), pa.nulls(len(members), pa.int64()), pa.array(np.full(len(members), part).view(np.int64)),
+                 pa.array(held), pa.array(counts * times)], _PROPOSED)
 
-        def rows(kind: int, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
-            arrays = [np.full(len(a), kind, np.int32), a.astype(np.int64), b.astype(np.int64)]
-            return pa.RecordBatch.from_arrays([pa.array(x) for x in arrays], ["kind", "a", "b"])
+    schema = ", ".join(f"{name} long" for name in _PROPOSED)
+    return found.mapInArrow(index, _PACKED).repartition(buckets, "bucket").mapInArrow(pairs, schema)
 
-        yield rows(0, both[:, 0], both[:, 1])
-        yield rows(2, *often[0])
-        yield rows(3, *often[1])
-        for part, members in common:
-            yield rows(1, np.full(len(members), part), members)
 
-    return found.mapInArrow(index, _PACKED).repartition(buckets, "bucket").mapInArrow(pairs, "kind int, a long, b long")
+def _rarest(common: DataFrame, found: DataFrame) -> DataFrame:
+    """(part, id): every set in those of its common parts that a partner found nowhere else must meet it in.
+
+    Such a partner shares at least ``need`` of the set's common parts. Of all but the last need - 1, in
+    an order that is the same for all sets, it then shares one; parts held by few come first.
+    """
+    common = common.withColumn("side", F.shiftright("part", 31) % 2).join(found.select(F.col("id").alias("a"), "needs"), "a")
+    own = Window.partitionBy("a", "side")
+    before = F.sum("weight").over(own.orderBy("held", "part")) - F.col("weight")
+    spare = F.sum("weight").over(own) - F.get("needs", F.col("side").cast("int"))
+    return common.select("part", F.col("a").alias("id"), before.alias("before"), spare.alias("spare")).where("before <= spare").select("part", "id")
 
 
-def _sized() -> Column:
-    """A set's sketch with its size behind."""
-    return F.concat("sketch", F.array((F.length("grams") / 8).cast("long")))
+def _sketches(found: DataFrame, suffix: str = "") -> DataFrame:
+    """(id, size, cells0, ...) of every set, names ending in ``suffix``: plain columns, which compiled joins compare fastest."""
+    cells = [F.coalesce(F.get("sketch", F.lit(i)), F.lit(0)).alias(f"cells{i}{suffix}") for i in range(CELLS // 64)]
+    return found.select(F.col("id").alias("id" + suffix), (F.length("grams") / 8).cast("long").alias("size" + suffix), *cells)
 
 
 def _near(x: str, y: str, percent: int) -> Column:
-    """Whether two sets can be similar enough by their sizes and sketches."""
-    longs = CELLS // 64
-    differing = sum((F.bit_count(F.get(x, F.lit(i)).bitwiseXOR(F.get(y, F.lit(i)))) for i in range(longs)), F.lit(0))
-    a, b = F.get(x, F.lit(longs)), F.get(y, F.lit(longs))
+    """Whether the sets whose columns end in ``x`` and ``y`` can be similar enough by their sizes and sketches."""
+    differing = sum((F.bit_count(F.col(f"cells{i}{x}").bitwiseXOR(F.col(f"cells{i}{y}"))) for i in range(CELLS // 64)), F.lit(0))
+    a, b = F.col("size" + x), F.col("size" + y)
     most = (a + b) * (100 - percent)
     return (F.abs(a - b) * (100 + percent) <= most) & (differing * (100 + percent) <= most)
 
 
+def _across(members: DataFrame, found: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets that meet in a part of ``members`` (part, id), lie in different groups and can be similar enough.
+
+    Sets meet in many parts. Each carries the LOWEST least of its parts; if two sets have some of
+    these in common, only the least of them gives the pair.
+    """
+    grouped = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select("part", "id", F.coalesce("component", "id").alias("group"))
+    largest = grouped.groupBy("part", "group").count().groupBy("part").agg(
+        F.max_by("group", F.struct("count", "group")).alias("largest"), F.count(F.lit(1)).alias("groups"))
+    lowest = members.groupBy("id").agg(F.slice(F.array_sort(F.collect_set("part")), 1, LOWEST).alias("lowest"))
+    one = grouped.join(largest.where("groups > 1").select("part", "largest"), "part").join(_sketches(found), "id").join(lowest, "id")
+    other = one.where("group <> largest")
+    other = other.toDF(*(name + "_b" for name in other.columns))
+    once = (F.col("group") == F.col("largest")) | (F.col("id") < F.col("id_b"))
+    first = F.coalesce(F.array_min(F.array_intersect("lowest", "lowest_b")), "part") == F.col("part")
+    # all conditions stand inside the join, so that only pairs worth verifying leave it
+    on = (F.col("part") == F.col("part_b")) & (F.col("group") != F.col("group_b")) & once & _near("", "_b", percent) & first
+    return one.join(other, on).select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).distinct()
+
+
 def _plausible(pairs: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     """The distinct pairs (a, b) that sizes and sketches do not rule out."""
     pairs = pairs.select("a", "b").distinct()
     for end in ("a", "b"):
-        pairs = pairs.join(found.select(F.col("id").alias(end), _sized().alias("sketch_" + end)), end)
-    return pairs.where(_near("sketch_a", "sketch_b", percent)).select("a", "b")
+        pairs = pairs.join(_sketches(found, "_" + end).withColumnRenamed("id_" + end, end), end)
+    return pairs.where(_near("_a", "_b", percent)).select("a", "b")
 
 
 def _verified(pairs: DataFrame, found: DataFrame, percent: int) -> DataFrame:
@@ -333,29 +368,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
     found = materialize(found, "sets")
     size = found.agg(F.sum(F.length("grams"))).first()[0] or 0
     proposed = materialize(_proposals(found, percent, size // 8 // PART_ENTRIES + 1), "proposed")
-    links = materialize(_verified(_plausible(proposed.where("kind = 0"), found, percent), found, percent), "similar")
+    links = materialize(_verified(_plausible(proposed.where("part is null"), found, percent), found, percent), "similar")
     groups = connected(links)
-    bound = (
-        proposed.where("kind > 1").groupBy(F.col("a").alias("id"), (F.col("kind") - 2).alias("side")).agg(F.sum("b").alias("times"))
-        .join(found.select("id", "needs"), "id").where(F.col("times") >= F.get("needs", F.col("side"))).select("id", "side")
-    )  # sets whose links may rest on common parts alone
-    common = (
-        proposed.where("kind = 1").select(F.col("a").alias("part"), F.col("b").alias("id"), (F.shiftright("a", 31) % 2).cast("int").alias("side"))
-        .join(bound, ["id", "side"], "left_semi").select("part", "id")
-    )
-    if not common.isEmpty():
-        groups = materialize(groups, "groups")
-        members = common.join(groups.withColumnRenamed("node", "id"), "id", "left").select("part", "id", F.coalesce("component", "id").alias("group"))
-        sizes = members.groupBy("part", "group").count()
-        largest = sizes.groupBy("part").agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.count(F.lit(1)).alias("groups"))
-        largest = largest.where("groups > 1").select("part", "largest")
-        members = members.join(found.select("id", _sized().alias("sketch")), "id")
-        outside = members.join(largest, "part").where("group <> largest")
-        outside = outside.select(F.col("part").alias("in"), F.col("id").alias("b"), F.col("group").alias("of"), F.col("sketch").alias("other"))
-        # held against the sketches inside the join, so that only near pairs leave it
-        on = (F.col("part") == F.col("in")) & (F.col("group") != F.col("of")) & _near("sketch", "other", percent)
-        rest = members.join(outside, on).select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b"))
-        more = materialize(_verified(rest.distinct(), found, percent), "similar")
+    members = materialize(_rarest(proposed.where("part is not null"), found), "members")
+    if not members.isEmpty():
+        more = materialize(_verified(_across(members, found, materialize(groups, "groups"), percent), found, percent), "similar")
         if not more.isEmpty():
             groups = connected(links.unionAll(more))
     groups = few.select("id", "key", "key2").join(groups.withColumnRenamed("node", "id"), "id").select("key", "key2", "component")
