@@ -33,7 +33,7 @@ from .components import connected
 from .frames import column
 from .text import find_words, mix, ngrams, slices, text_bytes
 
-PART_ENTRIES = 2_000_000
+PART_ENTRIES = 1_000_000
 COMMON = 32
 CELLS = 1024
 LOWEST = 16
@@ -130,6 +130,7 @@ def _gathered(batches: Iterator[pa.RecordBatch], kind: str) -> tuple[np.ndarray,
     if not entries:
         return None
     entry, ref = np.concatenate(entries), np.concatenate(refs)
+    del entries, refs
     order = np.argsort(entry, kind="stable")
     entry, ref = entry[order], ref[order]
     return entry, ref, np.flatnonzero(np.concatenate([[True], entry[1:] != entry[:-1]]))
