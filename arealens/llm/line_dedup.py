@@ -2,10 +2,11 @@
 
 Navigation, notices and footers stand on a large share of the pages of one site. For every site,
 the pages holding a line are counted and divided by the site's pages; lines above a ratio go, on
-every page of that site. A line common on one site stays on others where it is rare.
+every page of that site. A line common on one site stays on others where it is rare. Pages of equal
+text count as one, or else a page copied often enough would lose all its lines.
 
-Everything runs as Spark expressions. Only (site, line hash) pairs are shuffled, after partial
-counts. A site can have at most (average lines per page / ratio) such lines, so the lines to drop
+Everything runs as Spark expressions. Only hashes of sites' lines and texts are shuffled, after
+partial counts. A site can have at most (average lines per page / ratio) such lines, so the lines to drop
 travel to the pages as one short array per site and no text is shuffled.
 """
 
@@ -30,15 +31,16 @@ def site_boilerplate(docs: DataFrame, site: str = "source", text: str = "text",
     """Per site with such lines, one row (site, lines): the hashes of its boilerplate lines.
 
     A line counts once a page, without blanks at its ends. It is boilerplate if it stands on more
-    than ``ratio`` of the site's pages and on at least ``min_pages`` of them. Blank lines never are.
+    than ``ratio`` of the site's pages and on at least ``min_pages`` of them; pages are the distinct
+    texts of the site. Blank lines never are.
     Rows without a site form one site.
     """
-    rows = docs.select(column(site).alias("site"), column(text).alias("text"))
-    pages = rows.groupBy("site").agg(F.count(F.lit(1)).alias("pages"))
+    rows = docs.select(column(site).alias("site"), column(text).alias("text"), F.xxhash64(column(text)).alias("page"))
+    pages = rows.groupBy("site").agg(F.count_distinct("page").alias("pages"))
     lines = F.filter(F.split("text", "\n"), lambda x: F.trim(x) != "")
     found = (
-        rows.select("site", F.explode(F.array_distinct(F.transform(lines, _key))).alias("line"))
-        .groupBy("site", "line").agg(F.count(F.lit(1)).alias("n"))
+        rows.select("site", "page", F.explode(F.array_distinct(F.transform(lines, _key))).alias("line"))
+        .groupBy("site", "line").agg(F.count_distinct("page").alias("n"))
         .where(F.col("n") >= min_pages)
     )
     p = pages.select(F.col("site").alias("of"), "pages")

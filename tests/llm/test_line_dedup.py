@@ -38,3 +38,10 @@ def test_salted_join_gives_the_same(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert line_dedup.drop_boilerplate(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_copies_of_a_page_count_once(spark):
+    rows = [(i, "s", "Menu\nfirst\nsecond" if i < 40 else f"Menu\nown {i}", None, None) for i in range(100)]
+    out = line_dedup.drop_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.text for r in out if r.doc_id < 40} == {"first\nsecond"}
+    assert {r.text for r in out if r.doc_id >= 40} == {f"own {i}" for i in range(40, 100)}
