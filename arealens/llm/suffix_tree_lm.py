@@ -1,13 +1,16 @@
 """Score texts with a probabilistic suffix tree over words.
 
 The root of the tree is the smoothed word distribution of the corpus. Below it stand contexts of
-one or two preceding words. A context stays only if the words after it diverge enough from what the
-next shorter context predicts; it then holds their counts, smoothed by the root. Each word of a
-text is scored in the longest context that the tree holds, and a text ends with an end symbol.
-
-Words with at least a fixed share of all tokens are few whatever the size of the corpus; they, the
-contexts and their followers go to every executor. All other words are counted and looked up by
-joins, so the statistics cover the whole corpus.
+one, two and more preceding words. A context stays only if the words after it diverge enough from
+what the next shorter context predicts, and only below contexts that stay are longer ones tried, as
+deep as that leads. A context holds the counts of its followers; the next shorter one shares out
+what is left. Each word of a text is scored in the longest context that the tree holds, and a text
+ends with an end symbol.
+
+A word's log probability is then a sum: the root's, plus one term for each context that holds it
+and one for each follower held there. These terms form a table by hash that grows with the corpus.
+Its most frequent entries, few whatever the size of the corpus, go to every executor; all others
+are looked up by a join. Filters of limited size keep back most of what the table does not have.
 """
 
 from __future__ import annotations
@@ -17,33 +20,28 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.tables import materialize
 from .frames import column
-from .text import find_words, slices, text_bytes
+from .text import find_words, mix, slices, text_bytes
 
-COMMON_SHARE = 2e-6  # of all tokens: words whose counts every executor holds
-SYMBOL_SHARE = 1e-4  # of all tokens: words that can form contexts, so fewer than 10,000
-KEPT_SHARE = 1e-6  # of all tokens: continuations that a context holds one by one
+COMMON_SHARE = 2e-6  # of all tokens: words and terms that every executor holds
+LEAST_TIMES = 10  # occurrences from which a context holds a follower, in a corpus of any size
 DIVERGENCE = 12.0  # twice the log-likelihood ratio per held follower below which a context goes
-PRIOR = 5.0  # tokens' worth of the root in every context
+PRIOR = 5.0  # tokens' worth of the shorter context in every context
 END = 1  # hash of the end symbol; no word has it but by chance
 GATHERED = 4_000_000
+FILTER_BITS = 27  # a filter has at most two to the power of this many bits
+CONTEXT = 0x5DEECE66D1234567  # tells the hash of a context from that of the same words as a run
 
 
 class Tree(NamedTuple):
-    """Hashes and counts of common words; the symbols among them; contexts and their followers."""
-
-    words: np.ndarray
-    counts: np.ndarray
-    symbols: np.ndarray
-    contexts: np.ndarray
-    totals: np.ndarray
-    held: np.ndarray
-    followers: np.ndarray
-    times: np.ndarray
+    """Terms (item, value, n) of contexts and followers, the most words before a follower, and the size of the corpus."""
+
+    terms: DataFrame
+    depth: int
     tokens: int
     distinct: int
 
@@ -66,18 +64,41 @@ def _find(sorted_values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(sorted_values[at] == wanted, at, -1)
 
 
-def _contexts(symbols: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Symbol of each token (0: none) and its contexts of one and two tokens (0: none); a text begins after an end."""
-    base = len(symbols) + 1
-    s = _find(symbols, tokens) + 1
-    end = int(_find(symbols, np.array([END], np.uint64))[0]) + 1
-    one = np.concatenate([[end], s[:-1]])
-    two = np.concatenate([[0], one[:-1]])
-    return s, one, np.where((one > 0) & (two > 0) & (one != end), two * base + one, 0)
+def _runs(tokens: np.ndarray, length: int) -> list[np.ndarray]:
+    """Hashes of the runs of 1 to ``length`` tokens that end at each token, after an end put first; 0 if an end lies inside."""
+    stream = np.concatenate([np.array([END], np.uint64), tokens])
+    at = np.arange(len(stream))
+    before = np.concatenate([[0], np.maximum.accumulate(np.where(stream == END, at, 0))[:-1]])
+    out = [stream]
+    for n in range(2, length + 1):
+        run = np.zeros_like(stream)
+        run[1:] = _joined(out[-1][:-1], out[-1][1:])
+        out.append(np.where(at - n + 1 >= before, run, np.uint64(0)))
+    return out
+
+
+def _joined(context: np.ndarray, short: np.ndarray) -> np.ndarray:
+    """Hash of a run from those of the run without its last and without its first token."""
+    return mix(context * np.uint64(0x9E3779B97F4A7C15) + short)
+
+
+def _filter(items: DataFrame) -> np.ndarray:
+    """A bit for the highest bits of every item: 16 to 32 bits an item, up to a fixed size."""
+    size = min(FILTER_BITS, max(10, items.count().bit_length() + 4))
+    places = items.select(F.shiftrightunsigned("item", 64 - size).alias("p")).withColumn("at", F.shiftright("p", 6))
+    found = places.groupBy("at").agg(F.expr("bit_or(shiftleft(1L, cast(p & 63 as int)))").alias("bits")).toArrow()
+    out = np.zeros(1 << (size - 6), np.int64)
+    out[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return out.view(np.uint64)
+
 
+def _passes(bits: np.ndarray, items: np.ndarray) -> np.ndarray:
+    p = items >> np.uint64(64 - (len(bits).bit_length() + 5))
+    return (bits[p >> np.uint64(6)] >> (p & np.uint64(63)) & np.uint64(1)).astype(bool)
 
-def _counted(texts: DataFrame, symbols: np.ndarray | None) -> DataFrame:
-    """(item, n) of all words, or with ``symbols`` of all runs of two and three symbols."""
+
+def _vocabulary(texts: DataFrame) -> DataFrame:
+    """(item, n) of all words."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
@@ -87,13 +108,8 @@ def _counted(texts: DataFrame, symbols: np.ndarray | None) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(items.view(np.int64)), pa.array(n)], ["item", "n"])
 
         for batch in slices(batches):
-            found, _ = _tokens(batch.column("text"))
-            if symbols is not None:
-                s, one, two = _contexts(symbols, found)
-                base = len(symbols) + 1
-                found = np.concatenate([(c * base + s)[(c > 0) & (s > 0)] for c in (one, two)]).view(np.uint64)
-            waiting.append(found)
-            size += len(found)
+            waiting.append(_tokens(batch.column("text"))[0])
+            size += len(waiting[-1])
             if size >= GATHERED:
                 yield flush()
                 waiting, size = [], 0
@@ -103,42 +119,70 @@ def _counted(texts: DataFrame, symbols: np.ndarray | None) -> DataFrame:
     return texts.mapInArrow(work, "item long, n long").groupBy("item").agg(F.sum("n").alias("n"))
 
 
+def _followers(texts: DataFrame, length: int, counted: DataFrame, kept: DataFrame) -> DataFrame:
+    """(context, short, item, n) of the runs of ``length`` tokens that are frequent enough.
+
+    ``context`` is the run without its last token, one of ``counted``; ``short`` the run without its
+    first, one of ``kept``.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((_filter(counted), _filter(kept)))
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+
+        def flush() -> pa.RecordBatch:
+            context, short = (np.concatenate(x) for x in zip(*waiting))
+            _, first, n = np.unique(_joined(context, short), return_index=True, return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(context[first].view(np.int64)), pa.array(short[first].view(np.int64)), pa.array(n)], ["context", "short", "n"])
+
+        for batch in slices(batches):
+            *_, parts, runs = _runs(_tokens(batch.column("text"))[0], length)
+            context, short = parts[:-1], parts[1:]
+            fit = np.flatnonzero((runs[1:] != 0) & _passes(shared.value[0], context) & _passes(shared.value[1], short))
+            waiting.append((context[fit], short[fit]))
+            size += len(fit)
+            if size >= GATHERED // 2:
+                yield flush()
+                waiting, size = [], 0
+        if waiting:
+            yield flush()
+
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            context, short = (batch.column(c).to_numpy().view(np.uint64) for c in ("context", "short"))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_joined(context, short).view(np.int64))], ["context", "short", "n", "item"])
+
+    found = texts.mapInArrow(work, "context long, short long, n long").groupBy("context", "short").agg(F.sum("n").alias("n"))
+    return found.where(F.col("n") >= LEAST_TIMES).mapInArrow(named, "context long, short long, n long, item long")
+
+
 def learn(texts: DataFrame, text: str = "text") -> tuple[Tree, DataFrame]:
     """The tree of a corpus, and the counts (item, n) of all its words."""
     texts = texts.select(column(text).alias("text"))
-    vocabulary = materialize(_counted(texts, None), "vocabulary")
+    vocabulary = materialize(_vocabulary(texts), "vocabulary")
     distinct, tokens = vocabulary.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
-
-    def held(counts: DataFrame, share: float) -> tuple[np.ndarray, np.ndarray]:
-        table = counts.where(F.col("n") >= max(2.0, share * tokens)).toArrow()
-        items, n = table["item"].to_numpy(), table["n"].to_numpy()
-        return items, n
-
-    words, counts = held(vocabulary, COMMON_SHARE)
-    words = words.view(np.uint64)
-    order = np.argsort(words)
-    words, counts = words[order], counts[order]
-    symbols = words[(counts >= SYMBOL_SHARE * tokens) | (words == END)]
-    runs, times = held(_counted(texts, symbols), KEPT_SHARE)
-    order = np.argsort(runs)
-    runs, times = runs[order], times[order]
-    base = len(symbols) + 1
-    of, symbol = runs // base, runs % base
-    contexts, first = np.unique(of, return_index=True)
-    unigram = np.concatenate([[0], counts[np.searchsorted(words, symbols)]]).astype(float)
-    at = _find(runs, contexts)
-    totals = np.where(contexts < base, unigram[np.minimum(contexts, base - 1)], np.where(at >= 0, times[at] if len(times) else 0, 0))
-    sums = np.add.reduceat(times, first) if len(first) else times
-    totals = np.maximum(totals, sums)
-    # divergence from the shorter context: the root for one word, the last word for two
-    shorter = _find(runs, (of % base) * base + symbol)
-    below = np.where((of >= base) & (shorter >= 0), times[shorter] / np.maximum(unigram[of % base], 1), unigram[symbol] / max(tokens, 1)) if len(runs) else times
-    own = times / np.repeat(totals, np.diff(np.append(first, len(runs)))) if len(runs) else times
-    gain = 2 * times * np.log(np.maximum(own, 1e-12) / np.maximum(below, 1e-12)) if len(runs) else times
-    size = np.diff(np.append(first, len(runs)))
-    keep = (np.add.reduceat(gain, first) if len(first) else gain) > DIVERGENCE * np.maximum(size, 1)
-    rows = np.repeat(keep, size)
-    return Tree(words, counts, symbols, contexts[keep], totals[keep], sums[keep], runs[rows], times[rows], int(tokens), int(distinct)), vocabulary
+    counted = vocabulary.where(F.col("n") >= LEAST_TIMES)
+    kept = counted.select("item", ((F.col("n") + 1) / (tokens + distinct + 1)).alias("p"))
+    terms, depth = texts.sparkSession.createDataFrame([], "item long, value double, n long"), 0
+    free = F.col("total") - F.col("held") + PRIOR
+    left = F.log10(free / (F.col("total") + PRIOR))
+    while True:
+        found = materialize(_followers(texts, depth + 2, counted, kept), "followers")
+        runs = materialize(
+            found.join(counted.select(F.col("item").alias("context"), F.col("n").alias("total")), "context")
+            .join(kept.select(F.col("item").alias("short"), F.col("p").alias("below")), "short"), "runs")
+        gain = F.sum(2 * F.col("n") * F.log(F.col("n") / F.col("total") / F.col("below")))
+        contexts = materialize(
+            runs.groupBy("context", "total").agg(F.sum("n").alias("held"), F.count(F.lit(1)).alias("size"), gain.alias("gain"))
+            .where(F.col("gain") > DIVERGENCE * F.col("size")).select("context", "total", "held"), "contexts")
+        if contexts.isEmpty():
+            return Tree(materialize(terms, "tree"), depth, int(tokens), int(distinct)), vocabulary
+        held = runs.join(contexts.select("context", "held"), "context")
+        kept = materialize(held.withColumn("p", (F.col("n") + free * F.col("below")) / (F.col("total") + PRIOR)).select(
+            "item", "p", (F.log10(F.col("p") / F.col("below")) - left).alias("value"), "n"), "held")
+        terms = terms.unionAll(kept.select("item", "value", "n")).unionAll(
+            contexts.select(F.col("context").bitwiseXOR(F.lit(CONTEXT)), left, "total"))
+        counted, depth = found.select("item", "n"), depth + 1
 
 
 def score(docs: DataFrame, tree: Tree, vocabulary: DataFrame, text: str = "text") -> DataFrame:
@@ -149,46 +193,55 @@ def score(docs: DataFrame, tree: Tree, vocabulary: DataFrame, text: str = "text"
     """
     docs = docs.drop("n_tokens", "n_known", "base_score", "lm_score")
     rest = [c for c in docs.columns if c != text]
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
     whole = float(np.log10(tree.tokens + tree.distinct + 1))
+    common = F.col("n") >= max(2.0, COMMON_SHARE * tree.tokens)
+    words = vocabulary.select("item", F.log10(F.col("n") + 1).alias("value"), "n")
+
+    def held(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        found = table.where(common).select("item", "value").toArrow()
+        items = found["item"].to_numpy().view(np.uint64)
+        order = np.argsort(items)
+        return items[order], found["value"].to_numpy()[order]
+
+    shared = docs.sparkSession.sparkContext.broadcast((held(words), held(tree.terms), _filter(tree.terms)))
+    depth = tree.depth
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        t = shared.value
-        base = len(t.symbols) + 1
+        (words, logs), (terms, values), bits = shared.value
         for batch in slices(batches):
             tokens, rows = _tokens(batch.column("text"))
             n = batch.num_rows
-            at = _find(t.words, tokens)
-            common = at >= 0
-            root = np.where(common, np.log10(t.counts[at] + 1.0) - whole if len(t.counts) else 0.0, 0.0)
-            s, one, two = _contexts(t.symbols, tokens)
-            state, longer = _find(t.contexts, one), _find(t.contexts, two)
-            state, context = np.where(longer >= 0, longer, state), np.where(longer >= 0, two, one)
-            logs = root.copy()
-            inside = np.flatnonzero(state >= 0)
-            if len(inside):
-                k = state[inside]
-                free = t.totals[k] - t.held[k] + PRIOR
-                run = _find(t.followers, context[inside] * base + s[inside])
-                seen = np.where((run >= 0) & (s[inside] > 0), t.times[run], 0)
-                p = np.where(common[inside], 10.0 ** root[inside], 1.0)
-                logs[inside] = np.log10((seen + free * p) / (t.totals[k] + PRIOR))
-            rare = np.flatnonzero(~common)
-            ends = np.searchsorted(rows[rare], np.arange(n + 1))
-            words = pa.LargeListArray.from_arrays(pa.array(ends), pa.array(tokens[rare].view(np.int64))).cast(pa.list_(pa.int64()))
-            columns = [np.bincount(rows, minlength=n), np.bincount(rows[common], minlength=n), np.bincount(rows, root, n), np.bincount(rows, logs, n)]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), *map(pa.array, columns), words], ["row", "tokens", "known", "base", "score", "rare"])
+            at = _find(words, tokens)
+            known = at >= 0
+            base = np.bincount(rows[known], logs[at[known]], n) - np.bincount(rows, minlength=n) * whole
+            more, items, of = np.zeros(n), [tokens[~known]], [rows[~known]]
+            runs = _runs(tokens, depth + 1)
+            for context, run in zip(runs, runs[1:]):
+                valid = run[1:] != 0
+                for item in (context[:-1] ^ np.uint64(CONTEXT), run[1:]):
+                    fit = np.flatnonzero(valid & _passes(bits, item))
+                    at = _find(terms, item[fit])
+                    more += np.bincount(rows[fit[at >= 0]], values[at[at >= 0]], n)
+                    items.append(item[fit[at < 0]])
+                    of.append(rows[fit[at < 0]])
+            items, of = np.concatenate(items), np.concatenate(of)
+            order = np.argsort(of, kind="stable")
+            ends = np.searchsorted(of[order], np.arange(n + 1))
+            rare = pa.LargeListArray.from_arrays(pa.array(ends), pa.array(items[order].view(np.int64))).cast(pa.list_(pa.int64()))
+            columns = [np.bincount(rows, minlength=n), np.bincount(rows[known], minlength=n), base, base + more]
+            yield pa.RecordBatch.from_arrays([batch.column("row"), *map(pa.array, columns), rare], ["row", "tokens", "known", "base", "score", "rare"])
 
     named = docs.select(F.struct(*[column(c) for c in rest], F.lit(0).alias("_")).alias("row"), column(text).alias("text"))
     row = named.schema["row"].dataType.simpleString()
     scored = named.mapInArrow(work, f"row {row}, tokens long, known long, base double, score double, rare array<long>")
     scored = materialize(scored.withColumn("uid", F.monotonically_increasing_id()), "scores")
-    rare = scored.select("uid", F.explode("rare").alias("item"))
+    table = words.where(~common).select("item", "value", F.lit(1).alias("word")).unionAll(
+        tree.terms.where(~common).select("item", "value", F.lit(0).alias("word")))
     found = (
-        rare.join(vocabulary.where(F.col("n") < max(2.0, COMMON_SHARE * tree.tokens)), "item")
-        .groupBy("uid").agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("logs"))
+        scored.select("uid", F.explode("rare").alias("item")).join(table, "item")
+        .groupBy("uid").agg(F.sum("word").alias("more"), F.sum(F.col("word") * F.col("value")).alias("base_more"), F.sum("value").alias("score_more"))
     )
-    more, logs = F.coalesce("more", F.lit(0)), F.coalesce("logs", F.lit(0.0)) - F.size("rare") * whole
+    rest_of = {c: F.coalesce(c, F.lit(0)) for c in ("more", "base_more", "score_more")}
     return scored.join(found, "uid", "left").select(
-        *[F.col("row").getField(c).alias(c) for c in rest], F.col("tokens").alias("n_tokens"), (F.col("known") + more).alias("n_known"),
-        (F.col("base") + logs).alias("base_score"), (F.col("score") + logs).alias("lm_score"))
+        *[F.col("row").getField(c).alias(c) for c in rest], F.col("tokens").alias("n_tokens"), (F.col("known") + rest_of["more"]).alias("n_known"),
+        (F.col("base") + rest_of["base_more"]).alias("base_score"), (F.col("score") + rest_of["score_more"]).alias("lm_score"))

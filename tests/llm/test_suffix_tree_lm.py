@@ -33,3 +33,23 @@ def test_empty_corpus(spark):
     tree, vocabulary = lm.learn(nothing)
     assert lm.score(nothing, tree, vocabulary).count() == 0
     assert lm.score(spark.createDataFrame([(1, "a b", None, 1)], SCHEMA), tree, vocabulary).first().lm_score == 0
+
+
+def test_followers_are_held_by_count_and_contexts_go_as_deep_as_they_help(spark):
+    """What follows "k" depends on up to three words before it, all of them rare among the other words."""
+    draw = random.Random(4)
+    rows = [(i, f"{'pq'[i % 2]} m k {'yz'[i % 2]}" if i < 200 else "r k x", "u", 1) for i in range(400)]
+    rows += [(i, " ".join(f"n{draw.randrange(50)}" for _ in range(3000)), "u", 1) for i in range(1000, 1700)]
+    tree, vocabulary = lm.learn(spark.createDataFrame(rows, SCHEMA))
+    assert tree.depth == 3
+    new = [(0, "p m k y", "u", 1), (1, "p m k z", "u", 1)]
+    likely, unlikely = (r.lm_score for r in lm.score(spark.createDataFrame(new, SCHEMA), tree, vocabulary).orderBy("doc_id").collect())
+    assert likely > unlikely + 1
+
+
+def test_looking_up_by_join_gives_the_same(spark, monkeypatch):
+    rows = spark.createDataFrame(corpus(300, 1), SCHEMA)
+    tree, vocabulary = lm.learn(rows)
+    want = [r.lm_score for r in lm.score(rows, tree, vocabulary).orderBy("doc_id").collect()]
+    monkeypatch.setattr(lm, "COMMON_SHARE", 0.05)
+    assert [r.lm_score for r in lm.score(rows, tree, vocabulary).orderBy("doc_id").collect()] == pytest.approx(want)
