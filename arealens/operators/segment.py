@@ -78,6 +78,16 @@ def rank_tiers(df: DataFrame, order: Sequence[Column], by: Sequence[str], labels
     return ranked.withColumn(name, F.element_at(F.array(*[F.lit(x) for x in labels]), idx + 1)).drop("_n", "_r")
 
 
+def quadrant_label(high_x: Column, high_y: Column) -> Column:
+    """Name of the quadrant from whether x (commute) and y (rent) are high."""
+    return (
+        F.when(high_x & high_y, "high_pressure")
+        .when(high_y, "rent_burdened")
+        .when(high_x, "commute_burdened")
+        .otherwise("affordable")
+    )
+
+
 def median_quadrants(df: DataFrame, x: str, y: str, by: Sequence[str], name: str = "quadrant") -> DataFrame:
     """Label rows by whether x and y lie above their group medians (a value on the median is low).
 
@@ -87,13 +97,7 @@ def median_quadrants(df: DataFrame, x: str, y: str, by: Sequence[str], name: str
     my = exact_quantiles(df, by, y, [0.5], "_qy").select(*by, F.col("_qy")[0].alias("_my"))
     rows = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).join(mx, list(by)).join(my, list(by))
     hx, hy = F.col(x) > F.col("_mx"), F.col(y) > F.col("_my")
-    label = (
-        F.when(hx & hy, "high_pressure")
-        .when(hy & ~hx, "rent_burdened")
-        .when(hx & ~hy, "commute_burdened")
-        .otherwise("affordable")
-    )
-    return rows.withColumn(name, label).drop("_mx", "_my")
+    return rows.withColumn(name, quadrant_label(hx, hy)).drop("_mx", "_my")
 
 
 def minmax_across(df: DataFrame, cols: Sequence[str], within: Sequence[str], prefix: str = "norm_") -> DataFrame:

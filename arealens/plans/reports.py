@@ -49,11 +49,7 @@ def _aci_bundle(spark: SparkSession, base: str, root: str) -> DataFrame:
         "predictions": aci.predictions(rows, model).select(*KEY_COLUMNS, aci.Y, "fitted", "residual"),
         "cv_results": aci.rent_cv(rows, model),
     }
-    per_group = write_bundle(tables, root, ["metro_key", "period"])
-    combined = write_bundle({"aci_tier_summary": aci.tier_summary(index)}, root, [])
-    combined = combined.groupBy("table_name").agg(F.sum("n_rows").alias("n_rows")).select(
-        "table_name", F.lit(None).cast("string").alias("metro_key"), F.lit(None).cast("timestamp_ntz").alias("period"), "n_rows")
-    return per_group.unionByName(combined)
+    return write_bundle(tables, root, GROUP, combined={"aci_tier_summary": aci.tier_summary(index)})
 
 
 def disparity_report_bundle(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:

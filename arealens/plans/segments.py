@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.rounding import round_half_even
 
 from ..functions.labels import majority_category, plurality_category
+from ..operators import regression as R
 from ..operators import segment as G
 from ..operators.common import sample_std
 from ..operators.quantiles import column_medians
 from ..schema import GROUP, INDEX_MEASURES, KEY_COLUMNS
-from .snapshots import load_clean
+from .snapshots import QUARTERS, load_clean
 
 
 def long_commute(df: DataFrame, filled: bool = False):
@@ -33,6 +36,12 @@ def with_segments(df: DataFrame) -> DataFrame:
     })
 
 
+def burden_shares() -> list[Column]:
+    """Percent of areas with a known rent burden that pay over 30% (pct_burdened) and over 50% (pct_severe)."""
+    burden = F.col("rent_to_income")
+    return [(100.0 * F.avg((burden > limit).cast("int"))).alias(name) for name, limit in (("pct_burdened", 0.3), ("pct_severe", 0.5))]
+
+
 def valid_income(clean: DataFrame) -> DataFrame:
     """Rows with a positive income, the population of the disparity analysis."""
     return clean.where(F.col("median_income") > 0)
@@ -51,6 +60,15 @@ def labelled(clean: DataFrame) -> DataFrame:
                     KEY_COLUMNS, "left")
 
 
+def quadrant_counts(rows: DataFrame, by: Sequence[str], also: Sequence[str] = ()) -> DataFrame:
+    """Count and percent of the rows in each quadrant per group, empty quadrants included; ``also``
+    names columns that are constant within the groups."""
+    counts = rows.groupBy(*by, *also).agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col("quadrant") == name).alias(name) for name in G.QUADRANTS])
+    long = counts.select("*", F.inline(F.array(*[F.struct(F.lit(n).alias("quadrant"), F.col(n).alias("n")) for n in G.QUADRANTS])))
+    return long.select(*by, "quadrant", "n", (100.0 * F.col("n") / F.col("_rows")).alias("pct"), *also)
+
+
 def _group_long(df: DataFrame) -> DataFrame:
     """One copy of each row per grouping: plurality category and income quintile."""
     return df.select(
@@ -89,9 +107,12 @@ def income_quintiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def income_quintile_problems(spark: SparkSession, base: str) -> DataFrame:
-    """Metro-periods whose income quintile edges repeat, with their row count and edges."""
+    """Metro-periods whose income quintile edges repeat, with their row count and the edges e0 to e5.
+
+    They have no quintiles: a report over ``income_quintiles`` should name them as left out.
+    """
     _, problems = quintile_rows(load_clean(spark, base))
-    return problems
+    return problems.select(*GROUP, F.col("n").alias("n_rows"), *[F.col("edges")[i].alias(f"e{i}") for i in range(6)])
 
 
 def within_metro_zscores(spark: SparkSession, base: str) -> DataFrame:
@@ -123,11 +144,30 @@ def quadrant_labels(spark: SparkSession, base: str) -> DataFrame:
 def quadrant_shares(spark: SparkSession, base: str) -> DataFrame:
     """Count and percent of areas per quadrant per metro and period, empty quadrants included."""
     q = G.median_quadrants(load_clean(spark, base), "commute_min_proxy", "rent_to_income", GROUP)
-    counts = q.groupBy(*GROUP).agg(
-        F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col("quadrant") == name).alias(name) for name in G.QUADRANTS]
-    )
-    long = counts.select(*GROUP, "_rows", F.inline(F.array(*[F.struct(F.lit(n).alias("quadrant"), F.col(n).alias("n")) for n in G.QUADRANTS])))
-    return long.select(*GROUP, "quadrant", "n", (100.0 * F.col("n") / F.col("_rows")).alias("pct"))
+    return quadrant_counts(q, GROUP)
+
+
+def metro_pressure_quadrants(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each metro's areas per commute and rent quadrant, drawn at the medians of all metros.
+
+    Unlike ``quadrant_shares``, whose medians are each metro's own, this compares metros with each other.
+    """
+    clean = load_clean(spark, base)
+    cols = {"commute_min_proxy": "commute_median", "rent_to_income": "rent_median"}
+    medians = column_medians(clean, ["period"], list(cols)).select("period", *[F.col("_medians")[c].alias(n) for c, n in cols.items()])
+    placed = clean.join(medians, "period").withColumn(
+        "quadrant", G.quadrant_label(F.col("commute_min_proxy") > F.col("commute_median"), F.col("rent_to_income") > F.col("rent_median")))
+    return quadrant_counts(R.complete_rows(placed, list(cols)), ["period", "metro_key"], ["commute_median", "rent_median"])
+
+
+def burden_by_income_and_group(spark: SparkSession, base: str) -> DataFrame:
+    """Rent burden for each income quintile and demographic group of the quarterly extracts.
+
+    Shows areas burdened on both counts; only combinations that occur have a row.
+    """
+    rows = R.complete_rows(labelled(load_clean(spark, base, QUARTERS)), ["quintile", "plurality_category"])
+    return rows.groupBy(*GROUP, "quintile", "plurality_category").agg(
+        F.count(F.lit(1)).alias("n_areas"), F.avg("rent_to_income").alias("mean_rent_to_income"), *burden_shares())
 
 
 def metro_minmax_profile(spark: SparkSession, base: str) -> DataFrame:

@@ -17,7 +17,17 @@ WITH typed AS (
   FROM area_snapshots
 ),
 ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY metro_key, zcta, period ORDER BY ingested_at DESC, batch_id DESC) AS rn
+  SELECT *, row_number() OVER (PARTITION BY metro_key, zcta, period ORDER BY ingested_at DESC, batch_id DESC,
+      zori DESC NULLS LAST, rent_to_income DESC NULLS LAST, long45_share DESC NULLS LAST,
+      long60_share DESC NULLS LAST, commute_min_proxy DESC NULLS LAST, ttw_total DESC NULLS LAST,
+      stops_per_km2 DESC NULLS LAST, renter_share DESC NULLS LAST, pop_density DESC NULLS LAST,
+      pct_rent_burden_30 DESC NULLS LAST, pct_rent_burden_50 DESC NULLS LAST, pct_commute_lt10 DESC NULLS LAST,
+      pct_commute_10_19 DESC NULLS LAST, pct_commute_20_29 DESC NULLS LAST, pct_commute_30_44 DESC NULLS LAST,
+      pct_commute_45_59 DESC NULLS LAST, pct_commute_60_plus DESC NULLS LAST, pct_drive_alone DESC NULLS LAST,
+      pct_carpool DESC NULLS LAST, pct_car DESC NULLS LAST, pct_transit DESC NULLS LAST, pct_walk DESC NULLS LAST,
+      pct_wfh DESC NULLS LAST, pct_white DESC NULLS LAST, pct_black DESC NULLS LAST, pct_asian DESC NULLS LAST,
+      pct_hispanic DESC NULLS LAST, pct_other DESC NULLS LAST, total_pop DESC NULLS LAST,
+      median_income DESC NULLS LAST, income_segment DESC NULLS LAST, segment_rank DESC NULLS LAST) AS rn
   FROM typed
   WHERE zcta IS NOT NULL AND period IS NOT NULL
 )

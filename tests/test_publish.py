@@ -1,19 +1,47 @@
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from arealens.plans import archives, snapshots
+from arealens.sources.export import write_bundle
+from arealens.sources.publish import read_published
+
+
+def _counts(manifest):
+    return {(r.table_name, r.metro_key): r.n_rows for r in manifest.collect()}
 
 
-def test_publish_clean_table_is_idempotent(spark, small_dir, scratch_dir):
-    clean, rejects = os.path.join(scratch_dir, "clean"), os.path.join(scratch_dir, "rejects")
-    snapshots.publish_clean_table(spark, small_dir, clean, rejects)
-    first = spark.read.parquet(clean).collect()
-    snapshots.publish_clean_table(spark, small_dir, clean, rejects)
-    again = spark.read.parquet(clean)
-    assert sorted(map(tuple, first)) == sorted(map(tuple, again.collect()))
-    assert {p.split("=")[0] for p in os.listdir(clean) if "=" in p} == {"metro_key"}
+def test_publishing_again_replaces_the_earlier_version(spark, small_dir, scratch_dir):
+    root, smaller = os.path.join(scratch_dir, "root"), os.path.join(scratch_dir, "smaller")
+    first = _counts(snapshots.publish_clean_table(spark, small_dir, root))
+    assert _counts(snapshots.publish_clean_table(spark, small_dir, root)) == first
     want = snapshots.snapshot_clean(spark, small_dir)
-    assert again.select(*want.columns).exceptAll(want).count() == 0
-    assert spark.read.parquet(rejects).count() == snapshots.snapshot_rejects(spark, small_dir).count()
+    got = read_published(spark, root, "clean")
+    assert got.schema == want.schema and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert read_published(spark, root, "quarantine").count() == snapshots.snapshot_rejects(spark, small_dir).count()
+    # A feed without one of the metros leaves nothing of it.
+    gone = want.first().metro_key
+    feed = spark.read.parquet(os.path.join(small_dir, "area_snapshots.parquet"))
+    feed.where(feed.metro_key != gone).write.parquet(os.path.join(smaller, "area_snapshots.parquet"))
+    rest = _counts(snapshots.publish_clean_table(spark, smaller, root))
+    assert rest == {k: n for k, n in first.items() if k[1] != gone}
+    assert read_published(spark, root, "clean").where(F.col("metro_key") == gone).count() == 0
+
+
+def test_report_without_rows_and_stopped_run(spark, scratch_dir):
+    rows = spark.createDataFrame([("07", None, 1.0), ("08", None, 2.0)], "metro_key string, period timestamp_ntz, v double")
+    total = rows.groupBy().sum("v")
+    manifest = write_bundle({"a": rows, "b": rows.where("v > 1")}, scratch_dir, ["metro_key"], {"total": total})
+    assert sorted((r.table_name, r.metro_key, r.n_rows) for r in manifest.where("metro_key is not null").collect()) == [
+        ("a", "07", 1), ("a", "08", 1), ("b", "08", 1)]
+    assert [(r.table_name, r.n_rows) for r in manifest.where("metro_key is null").collect()] == [("total", 1)]
+    assert write_bundle({"a": rows.limit(0)}, scratch_dir, ["metro_key"]).count() == 0
+    # A run that fails half-way leaves the current version as it is.
+    write_bundle({"a": rows}, scratch_dir, ["metro_key"])
+    with pytest.raises(Exception, match="made to fail"):
+        write_bundle({"a": rows.limit(1), "b": rows.withColumn("v", F.raise_error(F.lit("made to fail")))}, scratch_dir, [])
+    assert read_published(spark, scratch_dir, "a").count() == 2
 
 
 def test_publish_archive_ingest(spark, small_dir, scratch_dir):
@@ -27,8 +55,6 @@ def test_publish_archive_ingest(spark, small_dir, scratch_dir):
 
 
 def test_command_line_runner(spark, small_dir, scratch_dir):
-    import pytest
-
     from arealens.__main__ import main, resolve
     from arealens.plans import segments
 

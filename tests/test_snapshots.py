@@ -1,4 +1,5 @@
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,13 +59,22 @@ def test_matches_reference_sql(spark, mid_dir, name):
     assert_close_rows(spark_rows(df, cols), sql_rows(mid_dir, name, cols))
 
 
-def test_conflicting_tie_fails(spark):
-    # Two deliveries with the same ingest time and batch but different values: made up for the test.
-    rows = [("m", "12345", "2020-01-31", 1, dt.datetime(2020, 2, 1), 0.3),
-            ("m", "12345", "2020-01-31", 1, dt.datetime(2020, 2, 1), 0.4)]
-    df = spark.createDataFrame(rows, "metro_key string, zcta string, period string, batch_id long, ingested_at timestamp, v double")
-    with pytest.raises(Exception, match="conflicting deliveries"):
-        S.latest_delivery(df).collect()
+def test_larger_values_win_a_tie(spark):
+    # Deliveries with the same ingest time and batch but different values: made up for the test.
+    t = dt.datetime(2020, 2, 1)
+    rows = [("m", "1", 1, t, 0.3, "b"), ("m", "1", 1, t, None, "z"), ("m", "1", 1, t, 0.3, "é"), ("m", "1", 1, t, 0.3, None),
+            ("m", "2", 1, t, 0.1, "a"), ("m", "2", 1, t, float("nan"), None), ("m", "2", 1, t, 9.0, "z"),
+            ("m", "3", 1, t, 5.0, "a"), ("m", "3", 1, t, 5.0, "a"), ("m", "3", 0, t, 7.0, "a"),
+            ("m", "4", 1, t, 5.0, "a"), ("m", "4", 1, t, 6.0, "a"), ("m", "4", 2, t, 1.0, None)]
+    df = spark.createDataFrame(rows, "metro_key string, zcta string, batch_id long, ingested_at timestamp, v double, s string")
+    key = ["metro_key", "zcta"]
+    got = {r.zcta: (r.v, r.s) for r in S.latest_delivery(df, key).collect()}
+    assert got["1"] == (0.3, "é") and math.isnan(got["2"][0]) and got["3"] == (5.0, "a") and got["4"] == (1.0, None)
+    # Only the latest deliveries count as a conflict, and NULLs in other places are different values.
+    assert sorted(r.zcta for r in S.conflicting_keys(df, key).collect()) == ["1", "2"]
+    swapped = spark.createDataFrame([("m", "1", 1, t, 1.0, None), ("m", "1", 1, t, None, 1.0)],
+                                    "metro_key string, zcta string, batch_id long, ingested_at timestamp, v double, w double")
+    assert S.conflicting_keys(swapped, key).count() == 1
 
 
 def test_latest_delivery_wins_and_repeats_collapse(spark):

@@ -3,12 +3,13 @@ import io
 import os
 import zipfile
 
-import pytest
-
-from arealens.plans.snapshots import clean_feed
+from arealens.plans.snapshots import clean_feed, latest_delivery
+from arealens.schema import CLEAN_COLUMNS
 from arealens.sources.archives import raw_cells, typed_rows
+from arealens.sources.publish import latest_release
 from arealens.streaming import archives as SA
 from arealens.streaming import snapshots as SS
+from arealens.streaming.upserts import UpsertTable
 
 FEED_SCHEMA = "metro_key string, ZCTA5CE string, period string, batch_id long, ingested_at timestamp, zori double, median_income string, income_segment string"
 
@@ -42,16 +43,12 @@ def test_snapshot_stream_restarts_without_loss_or_double_counting(spark, scratch
     landing, table, rejects, ckpt = (os.path.join(scratch_dir, x) for x in ("landing", "table", "rejects", "ckpt"))
     schema = _feed(spark, first).schema
     _feed(spark, first).write.parquet(os.path.join(landing, "a"))
-    q, r = SS.start_snapshot_stream(_stream(spark, landing, schema), table, rejects, ckpt)
-    q.awaitTermination()
-    r.awaitTermination()
+    SS.start_snapshot_stream(_stream(spark, landing, schema), table, rejects, ckpt).awaitTermination()
     assert SS.current_table(spark, table).count() == 2
     # Restart on the same checkpoint after more files land.
     _feed(spark, second).write.parquet(os.path.join(landing, "b"))
     _feed(spark, late).write.parquet(os.path.join(landing, "c"))
-    q, r = SS.start_snapshot_stream(_stream(spark, landing, schema), table, rejects, ckpt)
-    q.awaitTermination()
-    r.awaitTermination()
+    SS.start_snapshot_stream(_stream(spark, landing, schema), table, rejects, ckpt).awaitTermination()
     got = SS.current_table(spark, table)
     want = clean_feed(_feed(spark, first + second + late))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
@@ -60,20 +57,38 @@ def test_snapshot_stream_restarts_without_loss_or_double_counting(spark, scratch
     assert [x.reason for x in SS.quarantine(spark, rejects).collect()] == ["bad_key"]
 
 
-def test_conflicting_tie_fails_only_until_it_is_replaced(spark, scratch_dir):
-    t = dt.datetime
-    # Made-up deliveries: two that tie and disagree, then a later one.
-    tied = [("m", "12345", "2020-01-31", 1, t(2020, 2, 10), rent, "50000", "Low") for rent in (1000.0, 1100.0)]
-    later = [("m", "12345", "2020-01-31", 2, t(2020, 3, 1), 1200.0, "51000", "Low")]
-    landing, table, rejects, ckpt = (os.path.join(scratch_dir, x) for x in ("landing", "table", "rejects", "ckpt"))
-    for name, rows in (("a", tied), ("b", later)):
-        _feed(spark, rows).write.parquet(os.path.join(landing, name))
-        for query in SS.start_snapshot_stream(_stream(spark, landing, _feed(spark, tied).schema), table, rejects, ckpt):
-            query.awaitTermination()
-        if name == "a":
-            with pytest.raises(Exception, match="conflicting deliveries"):
-                SS.current_table(spark, table).collect()
-    assert [r.zori for r in SS.current_table(spark, table).collect()] == [1200.0]
+def _months(n, batch, rent):
+    day = dt.datetime(2020, 3, 1)
+    return [("m", f"{10000 + i}", "2020-01-31", batch, day, rent + i, "50000", "Low") for i in range(n)]
+
+
+def test_table_and_figures_stay_current_over_compactions(spark, scratch_dir):
+    # Made-up deliveries: 25 batches that correct, repeat and tie with earlier ones, in no order.
+    batches = [_months(6, (7 * i) % 11, 1000.0 + i % 5) for i in range(25)]
+    landing, table, rejects, ckpt, figures = (os.path.join(scratch_dir, x) for x in ("landing", "table", "rejects", "ckpt", "figures"))
+    schema = _feed(spark, batches[0]).schema
+    everything = _feed(spark, sum(batches, []))
+    for part in (batches[:12], batches[12:]):
+        for rows in part:
+            _feed(spark, rows).coalesce(1).write.mode("append").parquet(landing)
+        SS.start_snapshot_stream(_stream(spark, landing, schema), table, rejects, ckpt, figures_path=figures).awaitTermination()
+    want = clean_feed(everything)
+    got = SS.current_table(spark, table)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    shown, due = SS.current_figures(spark, figures).collect(), SS.dashboard_figures(want).collect()
+    assert shown == due and shown[0].n_areas == 6
+    # Two bases were made, so a reader merges only the batches after the second.
+    release = latest_release(spark, table)
+    assert release.number == 20
+    assert len([f for f in os.listdir(f"{table}/changes/base=20") if f.startswith("batch=")]) == 5
+
+
+def test_replayed_batch_changes_nothing(spark, scratch_dir):
+    merged = UpsertTable(spark, scratch_dir, lambda rows: latest_delivery(rows).select(*CLEAN_COLUMNS), ["metro_key"], compact_every=2)
+    first, second = clean_feed(_feed(spark, _months(3, 1, 10.0))), clean_feed(_feed(spark, _months(4, 2, 20.0)))
+    for rows, number in ((first, 0), (first, 0), (second, 1), (second, 1), (first, 1)):
+        merged.write(rows, number)
+    assert sorted(r.zori for r in merged.read().collect()) == [20.0, 21.0, 22.0, 23.0]
 
 
 def _zip(text: str) -> bytes:
