@@ -15,8 +15,6 @@ NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # The first run of five consecutive ASCII digits.
 AREA_KEY_PATTERN = r"([0-9]{5})"
-# Missing-value tokens found in delivered CSV cells.
-MISSING_TOKENS = ["", "NA", "N/A", "NULL", "NaN", "None", "?", "null", "-"]
 # The ordered income segment levels, lowest first.
 INCOME_SEGMENT_LEVELS = ["Low", "Medium", "High"]
 
@@ -55,8 +53,3 @@ def level_rank(c: Column, levels: list[str] = INCOME_SEGMENT_LEVELS) -> Column:
     pos = F.array_position(F.array(*[F.lit(x) for x in levels]), c)
     return F.when(pos > 0, pos.cast("int"))
 
-
-def missing_token_to_null(c: Column, tokens: list[str] = MISSING_TOKENS) -> Column:
-    """Trim a text cell and map the missing-value tokens to NULL."""
-    t = strip_outer_space(c)
-    return F.when(~t.isin(tokens), t)

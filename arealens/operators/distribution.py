@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import group_rank, long_form, seeded_order
-from .quantiles import exact_quantiles
+from ..sources.tables import materialize
+from .common import long_form, seeded_order
+from .quantiles import column_quantiles
 
 
 def histogram(df: DataFrame, cols: Sequence[str], by: Sequence[str], bins: int = 40) -> DataFrame:
@@ -21,7 +22,7 @@ def histogram(df: DataFrame, cols: Sequence[str], by: Sequence[str], bins: int =
     long = long_form(df.select(*by, *[F.col(c).cast("double") for c in cols]), by, cols).where(F.col("value").isNotNull())
     keys = [*by, "column_name"]
     stats = long.groupBy(*keys).agg(F.min("value").alias("_lo0"), F.max("value").alias("_hi0"), F.avg("value").alias("mean"))
-    med = exact_quantiles(long, keys, "value", [0.5], "_q").select(*keys, F.col("_q")[0].alias("median"))
+    med = column_quantiles(df, by, cols, [0.5], "_q").select(*keys, F.col("_q")[0].alias("median"))
     stats = stats.join(med, keys)
     stats = stats.withColumns({
         "_lo": F.when(F.col("_lo0") == F.col("_hi0"), F.col("_lo0") - 0.5).otherwise(F.col("_lo0")),
@@ -61,7 +62,7 @@ def box_stats(df: DataFrame, cols: Sequence[str], by: Sequence[str]) -> DataFram
     long = long_form(df.select(*by, *[F.col(c).cast("double") for c in cols]), by, cols).where(F.col("value").isNotNull())
     keys = [*by, "column_name"]
     means = long.groupBy(*keys).agg(F.avg("value").alias("mean"))
-    q = exact_quantiles(long, keys, "value", [0.25, 0.5, 0.75], "_q").join(means, keys).select(
+    q = column_quantiles(df, by, cols, [0.25, 0.5, 0.75], "_q").join(means, keys).select(
         *keys, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"), "mean")
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
@@ -80,8 +81,8 @@ def kde_curve(df: DataFrame, col: str, by: Sequence[str], points: int = 200) ->
     """Gaussian kernel density of ``col`` per group on ``points`` evenly spaced x values.
 
     Bandwidth h = s n^(-1/5) (Scott's rule, s the sample sd); the grid spans min - 3h to max + 3h.
-    Groups with fewer than two values or zero spread have no rows. Each value contributes to every
-    grid point of its group; partial sums are combined per (group, point) before the shuffle.
+    Groups with fewer than two values or zero spread have no rows. Every task sums the kernels of its
+    own values at all grid points of a group, so what is shuffled is one row per task and group.
     """
     vals = df.where(F.col(col).isNotNull()).select(*by, F.col(col).cast("double").alias("v"))
     stats = vals.groupBy(*by).agg(
@@ -89,13 +90,16 @@ def kde_curve(df: DataFrame, col: str, by: Sequence[str], points: int = 200) ->
     ).where((F.col("_n") >= 2) & (F.col("_s") > 0))
     stats = stats.withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
     stats = stats.withColumns({"_x0": F.col("_lo") - 3 * F.col("_h"), "_step": (F.col("_hi") - F.col("_lo") + 6 * F.col("_h")) / (points - 1)})
-    grid = stats.select("*", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point")).withColumn(
-        "x", F.when(F.col("point") == points, F.col("_hi") + 3 * F.col("_h")).otherwise(F.col("_x0") + (F.col("point") - 1) * F.col("_step"))
-    )
-    u = (F.col("x") - F.col("v")) / F.col("_h")
-    contrib = grid.join(vals, list(by)).groupBy(*by, "point", "x", "_n", "_h").agg(F.sum(F.exp(-0.5 * u * u)).alias("_k"))
-    return contrib.select(
-        *by, F.col("point").cast("int").alias("point"), "x",
+    of = [*by, "_n", "_h", "_x0", "_step"]
+
+    def kernel(i):
+        u = (F.col("_x0") + i * F.col("_step") - F.col("v")) / F.col("_h")
+        return F.exp(-0.5 * u * u)
+
+    sums = vals.join(stats, list(by)).groupBy(*of).agg(*[F.sum(kernel(i)).alias(f"_k{i}") for i in range(points)])
+    curve = sums.select(*of, F.posexplode(F.array(*[f"_k{i}" for i in range(points)])).alias("_i", "_k"))
+    return curve.select(
+        *by, (F.col("_i") + 1).alias("point"), (F.col("_x0") + F.col("_i") * F.col("_step")).alias("x"),
         (F.col("_k") / (F.col("_n") * F.col("_h") * math.sqrt(2 * math.pi))).alias("density"),
     )
 
@@ -104,11 +108,22 @@ def capped_sample(df: DataFrame, cap: int, by: Sequence[str], key: Sequence[str]
     """Exactly min(rows, cap) rows per group without replacement, reproducible for a seed.
 
     Rows are ordered by a seeded hash of their key (ties broken by the key) and the first ``cap``
-    kept. Positions come from the distributed rank, so a group far larger than the cap is never
-    sorted in one task.
+    kept. As hashes are spread evenly, those lie below about cap / rows of the hash range; only rows
+    below a limit somewhat above that are sorted. A group with too few of them gets a higher limit.
     """
-    order = [seeded_order(seed, *key)] + [F.col(k) for k in key]
-    return group_rank(df, by, order, "_pos").where(F.col("_pos") <= cap).drop("_pos")
+    draw = seeded_order(seed, *key)
+    order = Window.partitionBy(*by).orderBy(draw, *key)
+    place = draw / float(1 << 64) + 0.5
+    limits = materialize(df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_limit", (cap + 6 * math.sqrt(cap) + 6) / F.col("_n")), "sample-limits")
+    while True:
+        drawn = materialize(df.join(limits, list(by)).where(place <= F.col("_limit")), "sample")
+        have = drawn.groupBy(*by).agg(F.count(F.lit(1)).alias("_have"))
+        short = F.coalesce("_have", F.lit(0)) < F.least(F.col("_n"), F.lit(cap))
+        checked = materialize(limits.join(have, list(by), "left").withColumn("_short", short), "sample-limits")
+        if not checked.where("_short").take(1):
+            return drawn.withColumn("_pos", F.row_number().over(order)).where(F.col("_pos") <= cap).select(*df.columns)
+        limits = checked.select(*by, "_n", F.when(F.col("_short"), 2 * F.col("_limit")).otherwise(F.col("_limit")).alias("_limit"))
 
 
 def pair_points(df: DataFrame, cols: Sequence[str], by: Sequence[str], keys: Sequence[str], cap: int = 1500,

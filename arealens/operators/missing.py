@@ -101,32 +101,18 @@ def placeholder_to_null(df: DataFrame, token: str = "?") -> DataFrame:
 def impute_audit(df: DataFrame, text_fill: str = "Unknown") -> tuple[DataFrame, DataFrame]:
     """Clean placeholders, impute (text: constant, double: whole-table median) and audit NULL counts.
 
-    Returns (imputed table, audit with one row per column: dtype, missing_before, missing_after).
+    Returns (imputed table, audit with one row per column: dtype, missing_before, missing_after). Both
+    counts are taken from the rows, so the audit shows it if an imputation leaves gaps.
     """
     cleaned = placeholder_to_null(df)
     doubles = [f.name for f in df.schema.fields if isinstance(f.dataType, DoubleType)]
     texts = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
     imputed = median_impute(cleaned.withColumn("_g", F.lit(0)), doubles, ["_g"], dict.fromkeys(texts, text_fill)).drop("_g")
-    cols = df.columns
-    # One pass: a filled column keeps its NULLs only when it has no value at all to fill from.
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"b{i}"), F.count(F.col(c)).alias(f"n{i}")]
-    counts = cleaned.agg(*aggs)
-    structs = []
-    for i, c in enumerate(cols):
-        if c in texts:
-            after = F.lit(0).cast("long")
-        elif c in doubles:
-            after = F.when(F.col(f"n{i}") > 0, F.lit(0).cast("long")).otherwise(F.col(f"b{i}"))
-        else:
-            after = F.col(f"b{i}")
-        structs.append(
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.lit(df.schema[c].dataType.simpleString().lower()).alias("dtype"),
-                F.col(f"b{i}").alias("missing_before"),
-                after.alias("missing_after"),
-            )
-        )
-    return imputed, counts.select(F.inline(F.array(*structs)))
+    nulls = [F.count_if(F.col(c).isNull()).alias(c) for c in df.columns]
+    before, after = (t.agg(*nulls).select(F.struct("*").alias(name)) for t, name in ((cleaned, "before"), (imputed, "after")))
+    rows = [
+        F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString().lower()).alias("dtype"),
+                 F.col("before")[f.name].alias("missing_before"), F.col("after")[f.name].alias("missing_after"))
+        for f in df.schema.fields
+    ]
+    return imputed, before.join(after).select(F.inline(F.array(*rows)))

@@ -1,15 +1,16 @@
 """Exact quantiles per group without holding a group's values in one task.
 
 Quantiles interpolate at zero-based position (n-1)q among the sorted non-NULL values (type 7).
-The values needed are those at two ranks per probability. They are found by selection:
+The values needed are those at two ranks per probability. In groups too large for one task they are
+found by selection:
 
 1. one aggregation gives each group's count and a quantile sketch (``percentile_approx``) whose
    distinct boundaries d_0 < ... < d_m split the values into buckets: the open interval between two
    boundaries, and each boundary value itself (so a heavy repeated value is one constant bucket);
 2. one aggregation counts rows and the min and max per (group, bucket); running counts over that
    small table tell which bucket holds each needed rank and at which offset;
-3. a needed bucket whose min equals its max gives the value at once; otherwise only that bucket's
-   rows are ranked. By the sketch's rank guarantee an open bucket holds about n / BUCKETS rows.
+3. a needed bucket whose min equals its max gives the value at once; the rows of the others are
+   searched as groups of their own, until what is left of each fits a task.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ STEP = 16
 ACCURACY = 100000
 # Groups up to this many values are computed in memory by ``percentile`` (bounded memory per group).
 SMALL_GROUP = 100000
+# The same bound for all columns of a group together, where they are aggregated side by side.
+TASK_VALUES = 1_000_000
 
 
 def exact_quantiles(df: DataFrame, by: Sequence[str], col: str, probs: Sequence[float], name: str = "q",
@@ -47,48 +50,19 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], col: str, probs: Sequence[
     small = vals.join(sizes.where(F.col("_n") <= small_group).select(*by), by, "left_semi")
     small_q = small.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), in_memory)
     large = vals.join(sizes.where(F.col("_n") > small_group).select(*by), by, "left_semi")
-    return small_q.unionByName(select_quantiles(large, by, probs, name))
+    return small_q.unionByName(select_quantiles(large, by, probs, name, small_group))
 
 
 def select_quantiles(vals: DataFrame, by: Sequence[str], probs: Sequence[float], name: str = "q",
-                     buckets: int = BUCKETS, accuracy: int = ACCURACY) -> DataFrame:
-    """Exact quantiles of ``_v`` per group by sketch-guided selection (for groups of any size)."""
+                     small_group: int = SMALL_GROUP) -> DataFrame:
+    """Exact quantiles of ``_v`` per group by selection (for groups of any size)."""
     by = list(by)
-    grid = [i / buckets for i in range(1, buckets)]
-    sketch = vals.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.array_distinct(F.percentile_approx("_v", grid, accuracy)).alias("_d"),
-    )
-    # Bucket key: 2i for values strictly between d_(i-1) and d_i, 2i+1 for values equal to d_i.
-    # i = number of boundaries below the value, found in two steps: the last boundary of each block
-    # of STEP boundaries locates the block, then only that block's boundaries are compared.
-    sketch = sketch.withColumn("_dc", F.filter(F.col("_d"), lambda d, i: i % STEP == STEP - 1))
-    # Plain comparisons (``get`` is NULL past the end), so the lookup compiles with the rest of
-    # the stage instead of running as an interpreted lambda per row.
-    v = F.col("_v")
-    n_blocks = (buckets + STEP - 1) // STEP
-    block = sum(F.when(F.get(F.col("_dc"), j) < v, 1).otherwise(0) for j in range(n_blocks))
-    less = block * STEP + sum(F.when(F.get(F.col("_d"), block * STEP + j) < v, 1).otherwise(0) for j in range(STEP))
-    equal = F.when(less < F.size("_d"), F.element_at(F.col("_d"), less + 1) == F.col("_v")).otherwise(F.lit(False))
-    placed = vals.join(sketch.select(*by, "_d", "_dc"), by).withColumn("_b", 2 * less + equal.cast("int")).drop("_d", "_dc")
-    counts = placed.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-    run = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("_before", F.coalesce(F.sum("_c").over(run), F.lit(0)))
-
     # Needed ranks: for each probability the floor and ceiling positions (1-based).
-    need = sketch.select(*by, "n", F.posexplode(F.array(*[F.lit(p) for p in probs])).alias("_j", "_p"))
+    need = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).select(*by, "n", F.posexplode(F.array(*[F.lit(p) for p in probs])).alias("_j", "_p"))
     need = need.withColumn("_pos", (F.col("n") - 1) * F.col("_p"))
     need = need.withColumn("_r0", F.floor("_pos").cast("long") + 1).withColumn(
         "_r1", F.least(F.col("_r0") + 1, F.col("n"))).withColumn("_frac", F.col("_pos") - F.floor("_pos"))
-    ranks = need.select(*by, F.explode(F.array("_r0", "_r1")).alias("_rank")).distinct()
-    located = ranks.join(counts, by).where((F.col("_rank") > F.col("_before")) & (F.col("_rank") <= F.col("_before") + F.col("_c")))
-    located = located.withColumn("_off", F.col("_rank") - F.col("_before"))
-    direct = located.where(F.col("_lo") == F.col("_hi")).select(*by, "_rank", F.col("_lo").alias("_val"))
-    open_ = located.where(F.col("_lo") != F.col("_hi")).select(*by, "_b", "_rank", "_off")
-    inside = placed.join(open_.select(*by, "_b").distinct(), [*by, "_b"], "left_semi")
-    inside = inside.withColumn("_off", F.row_number().over(Window.partitionBy(*by, "_b").orderBy("_v")))
-    picked = inside.join(open_, [*by, "_b", "_off"]).select(*by, "_rank", F.col("_v").alias("_val"))
-    values = direct.unionByName(picked)
+    values = values_at(vals, need.select(*by, F.explode(F.array("_r0", "_r1")).alias("_rank")).distinct(), by, small_group)
 
     lo = values.select(*by, F.col("_rank").alias("_r0"), F.col("_val").alias("_v0"))
     hi = values.select(*by, F.col("_rank").alias("_r1"), F.col("_val").alias("_v1"))
@@ -102,13 +76,62 @@ def select_quantiles(vals: DataFrame, by: Sequence[str], probs: Sequence[float],
     )
 
 
+def values_at(vals: DataFrame, ranks: DataFrame, by: Sequence[str], small_group: int = SMALL_GROUP) -> DataFrame:
+    """The values ``_v`` at the given ranks: ``ranks`` holds (group, _rank), 1 being the smallest value.
+
+    Returns (group, _rank, _val). No task holds more than ``small_group`` values of a group.
+    """
+    by = list(by)
+    sizes = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+    large = materialize(sizes.where(F.col("_n") > small_group).select(*by), "quantile-groups")
+    ordered = vals.join(large, by, "left_anti").groupBy(*by).agg(F.sort_array(F.collect_list("_v")).alias("_s"))
+    found = ordered.join(ranks, by).select(*by, "_rank", F.element_at("_s", F.col("_rank").cast("int")).alias("_val"))
+    if not large.take(1):
+        return found
+    vals = vals.join(large, by, "left_semi")
+    grid = [i / BUCKETS for i in range(1, BUCKETS)]
+    sketch = vals.groupBy(*by).agg(F.array_distinct(F.percentile_approx("_v", grid, ACCURACY)).alias("_d"))
+    # Bucket key: 2i for values strictly between d_(i-1) and d_i, 2i+1 for values equal to d_i.
+    # i = number of boundaries below the value, found in two steps: the last boundary of each block
+    # of STEP boundaries locates the block, then only that block's boundaries are compared.
+    sketch = sketch.withColumn("_dc", F.filter(F.col("_d"), lambda d, i: i % STEP == STEP - 1))
+    # Plain comparisons (``get`` is NULL past the end), so the lookup compiles with the rest of
+    # the stage instead of running as an interpreted lambda per row.
+    v = F.col("_v")
+    n_blocks = (BUCKETS + STEP - 1) // STEP
+    block = sum(F.when(F.get(F.col("_dc"), j) < v, 1).otherwise(0) for j in range(n_blocks))
+    less = block * STEP + sum(F.when(F.get(F.col("_d"), block * STEP + j) < v, 1).otherwise(0) for j in range(STEP))
+    equal = F.when(less < F.size("_d"), F.element_at(F.col("_d"), less + 1) == F.col("_v")).otherwise(F.lit(False))
+    bucket = f"_b{len(by)}"  # a key of its own for every round of narrowing
+    placed = vals.join(sketch, by).select(*by, "_v", (2 * less + equal.cast("int")).alias(bucket))
+    counts = placed.groupBy(*by, bucket).agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+    run = Window.partitionBy(*by).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("_before", F.coalesce(F.sum("_c").over(run), F.lit(0)))
+    located = ranks.join(counts, by).where((F.col("_rank") > F.col("_before")) & (F.col("_rank") <= F.col("_before") + F.col("_c")))
+    located = materialize(located.withColumn("_off", F.col("_rank") - F.col("_before")), "quantile-buckets")
+    direct = located.where(F.col("_lo") == F.col("_hi")).select(*by, "_rank", F.col("_lo").alias("_val"))
+    open_ = located.where(F.col("_lo") != F.col("_hi")).select(*by, bucket, "_rank", "_off")
+    keys = [*by, bucket]
+    left = materialize(placed.join(open_.select(*keys).distinct(), keys, "left_semi"), "quantile-values")
+    inside = values_at(left, open_.select(*keys, F.col("_off").alias("_rank")), keys, small_group)
+    picked = open_.join(inside.withColumnRenamed("_rank", "_off"), [*keys, "_off"]).select(*by, "_rank", "_val")
+    return found.unionByName(direct).unionByName(picked)
+
+
 def column_quantiles(df: DataFrame, by: Sequence[str], cols: Sequence[str], probs: Sequence[float],
-                     name: str = "q") -> DataFrame:
-    """Exact quantiles of several columns per group, one row per (group, column_name)."""
+                     name: str = "q", most_values: int = TASK_VALUES) -> DataFrame:
+    """Exact quantiles of several columns per group, one row per (group, column_name) with a value."""
     from .common import long_form
 
-    long = long_form(df.select(*by, *[F.col(c).cast("double") for c in cols]), by, cols)
-    return exact_quantiles(long, [*by, "column_name"], "value", probs, name)
+    by, probs = list(by), [float(p) for p in probs]
+    wide = materialize(df.select(*by, *[F.col(c).cast("double") for c in cols]), "quantile-values")
+    large = wide.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") * len(cols) > most_values)
+    if large.take(1):
+        return exact_quantiles(long_form(wide, by, cols), [*by, "column_name"], "value", probs, name)
+    # All columns of a group fit a task: one pass over the rows as they are, instead of a row per cell.
+    aggs = [a for i, c in enumerate(cols) for a in (F.count(c).alias(f"_n{i}"), F.percentile(c, probs).alias(f"_q{i}"))]
+    found = [F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("n"), F.col(f"_q{i}").alias(name)) for i, c in enumerate(cols)]
+    return wide.groupBy(*by).agg(*aggs).select(*by, F.inline(F.array(*found))).where(F.col("n") > 0)
 
 
 def column_medians(df: DataFrame, by: Sequence[str], cols: Sequence[str], name: str = "_medians") -> DataFrame:

@@ -1,11 +1,14 @@
-"""Quantile regression of y on one regressor, for many groups and quantiles at once.
+"""Quantile regression of y on one regressor, for many groups and quantiles at once, to the exact optimum.
 
-The check loss sum e (tau - [e < 0]) is minimised by iteratively reweighted least squares: each
-step is a single aggregation of weighted moments over every (group, tau), with weights
-w = (tau if e > 0 else 1 - tau) / max(|e|, eps), and the 2 x 2 solve is a column expression. The
-small parameter table is checkpointed each step to cut the lineage. A finishing step evaluates the
-lines through pairs of the points nearest the fit (an optimum of this linear programme passes
-through two observations) and keeps the candidate with the least loss.
+The check loss sum w e (tau - [e < 0]) is convex and piecewise linear in (intercept, slope), so a
+least-loss line passes through two of the points. ``best_line`` walks from such line to line,
+always along the edge of steepest descent, until no edge leads down.
+
+A group with few distinct points is solved in one task. In a larger one only the points near the
+current line are handed to a task; those further away keep their side of the line and enter the
+loss through sums (Portnoy and Koenker, 1997). If they are still on that side of the solution, it is
+the optimum of the whole group: the loss with fixed sides is nowhere above the true one, and equal to it there.
+Otherwise the search goes on around the new line with more points near it.
 
 The p-value of the slope uses the iid sandwich tau (1 - tau) / f(0)^2 (X'X)^-1, with f(0) an
 Epanechnikov kernel estimate of the residual density at zero and the Hall-Sheather bandwidth.
@@ -17,107 +20,159 @@ import math
 from collections.abc import Sequence
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions.distributions import normal_quantile_udf, normal_two_sided_udf
-from ..sources.tables import materialize, scratch_root
-
-EPS = 1e-9
-NEAREST = 8
-POLISH_ROUNDS = 3
-
-
-def _loss(e, tau):
-    return e * (tau - F.when(e < 0, 1.0).otherwise(0.0))
-
-
-def _solve2(sw, swx, swy, swxx, swxy):
-    det = sw * swxx - swx * swx
-    b = F.when(det != 0, (sw * swxy - swx * swy) / det)
-    a = (swy - b * swx) / sw
-    return a, b
+from ..sources.tables import materialize
+
+# Distinct points of a group that one task handles.
+TASK_POINTS = 100_000
+ON_LINE = 1e-12
+
+
+def _turn(x, y, w, tau, pull, i):
+    """Slope of the least-loss line through point i, or None if the loss falls without end."""
+    dx = x - x[i]
+    other = dx != 0
+    dx, at = dx[other], (y[other] - y[i]) / dx[other]
+    order = np.argsort(at)
+    weight = w[other] * np.abs(dx)
+    # The derivative by the slope rises by each point's weight where the line passes that point.
+    start = pull[1] - pull[0] * x[i] - np.sum(weight * np.where(dx > 0, tau, 1 - tau))
+    crossed = np.searchsorted(start + np.cumsum(weight[order]), 0.0)
+    return None if start > 0 or crossed == len(order) else at[order[crossed]]
+
+
+def _steepest(x, w, e, on, tau, pull):
+    """The point on the line about which turning it lowers the loss fastest, or None at the optimum."""
+    off = ~on
+    force = w[off] * (tau - (e[off] < 0))
+    total, moment = force.sum() - pull[0], force @ x[off] - pull[1]
+    points = np.flatnonzero(on)
+    points = points[np.argsort(x[points])]
+    px, pw = x[points], w[points]
+    left_w, left_m = np.cumsum(pw), np.cumsum(pw * px)
+    left = left_w * px - left_m
+    right = (left_m[-1] - left_m) - (left_w[-1] - left_w) * px
+    steeper = -(moment - total * px) + tau * left + (1 - tau) * right
+    flatter = (moment - total * px) + (1 - tau) * left + tau * right
+    change = np.minimum(steeper, flatter)
+    best = int(np.argmin(change))
+    scale = np.abs(moment) + np.abs(total * px[best]) + left[best] + right[best]
+    return points[best] if change[best] < -ON_LINE * scale else None
+
+
+def best_line(x: np.ndarray, y: np.ndarray, w: np.ndarray, tau: float, pull=(0.0, 0.0)) -> tuple[float, float] | None:
+    """Intercept and slope of least loss over weighted points with at least two different x.
+
+    ``pull`` is the gradient (by intercept, by slope) of further terms that are linear in the line.
+    None if these leave the loss without a minimum.
+    """
+    centre = np.average(x, weights=w)
+    x, pull = x - centre, (pull[0], pull[1] - pull[0] * centre)
+    slope = np.sum(w * x * y) / np.sum(w * x * x)
+    i = int(np.argmin(np.abs(y - np.average(y, weights=w) - slope * x)))
+    best, line = math.inf, None
+    while i is not None:
+        slope = _turn(x, y, w, tau, pull, i)
+        if slope is None:
+            return None
+        intercept = y[i] - slope * x[i]
+        e = y - intercept - slope * x
+        loss = np.sum(w * e * (tau - (e < 0))) + pull[0] * intercept + pull[1] * slope
+        if not loss < best:
+            break  # what is left to gain is below rounding
+        best, line = loss, (intercept - slope * centre, slope)
+        on = np.abs(e) <= ON_LINE * (np.abs(y) + abs(intercept) + np.abs(slope * x))
+        on[i] = True
+        i = _steepest(x, w, e, on, tau, pull)
+    return line
+
+
+def _solve(near: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The line of each key from its points (_x, _y, _w) and the pull of those further away."""
+    schema = StructType([near.schema[k] for k in keys]).add("a", "double").add("b", "double")
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        first = pdf.iloc[0]
+        line = None
+        if pdf["_x"].nunique() > 1:
+            line = best_line(pdf["_x"].to_numpy(), pdf["_y"].to_numpy(), pdf["_w"].to_numpy(float), first["tau"], (first["_pa"], first["_pb"]))
+        return pd.DataFrame([[first[k] for k in keys] + list(line or (None, None))], columns=schema.names)
+
+    return near.groupBy(*keys).applyInPandas(solve, schema)
+
+
+def _large_groups(points: DataFrame, by: Sequence[str], taus, most: int) -> DataFrame:
+    """Lines of groups with too many points for a task."""
+    keys = [*by, "tau"]
+    tau = F.explode(F.array(*taus)).alias("tau")
+    sizes = points.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+    # The first lines come from about ``most`` points of each group; they only set where to look first.
+    chance = F.pmod(F.xxhash64("_x", "_y"), F.lit(1 << 30)) / float(1 << 30)
+    some = points.join(sizes, list(by)).where(chance * F.col("_n") < most).select(*by, tau, "_x", "_y", "_w", F.lit(0.0).alias("_pa"), F.lit(0.0).alias("_pb"))
+    lines = materialize(_solve(some, keys), "quantile-lines")
+    solved = None
+    while lines.take(1):
+        e = F.col("_y") - F.col("a") - F.col("b") * F.col("_x")
+        placed = points.join(lines, list(by)).withColumn("_e", e)
+        # The distance within which ``most`` to twice as many points lie, read off halving shares of them.
+        halved = F.floor(F.log2(F.greatest(F.lit(1.0), F.count(F.lit(1)) / most))).cast("int")
+        shares = F.percentile_approx(F.abs("_e"), [0.5 ** i for i in range(31)], 1_000_000)
+        reach = placed.groupBy(*keys).agg(F.get(shares, halved).alias("_reach"))
+        placed = materialize(placed.join(reach, keys), "quantile-residuals")
+        far = F.abs("_e") > F.col("_reach")
+        side = F.when(F.col("_e") > 0, -F.col("tau")).otherwise(1 - F.col("tau")) * F.col("_w")
+        pull = placed.groupBy(*keys).agg(*[F.coalesce(F.sum(F.when(far, v)), F.lit(0.0)).alias(n) for v, n in ((side, "_pa"), (side * F.col("_x"), "_pb"))])
+        found = materialize(_solve(placed.where(~far).join(pull, keys), keys), "quantile-lines")
+        again = placed.drop("a", "b").join(found, keys)
+        crossed = F.col("a").isNull() | (far & (e * F.signum("_e") < 0))
+        judged = materialize(again.groupBy(*keys, "a", "b").agg(F.max(crossed).alias("_open")), "quantile-lines")
+        done = judged.where(~F.col("_open")).select(*keys, "a", "b")
+        solved = done if solved is None else solved.unionByName(done)
+        last = lines.withColumnsRenamed({"a": "_a", "b": "_b"})
+        lines = judged.where("_open").join(last, keys).select(*keys, F.coalesce("a", "_a").alias("a"), F.coalesce("b", "_b").alias("b"))
+        most *= 2
+    return solved
 
 
 def quantile_regression(rows: DataFrame, y: str, x: str, by: Sequence[str], taus: Sequence[float],
-                        max_iter: int = 25, tol: float = 1e-7, check_every: int = 5) -> DataFrame:
-    """Per group and tau: intercept, slope and a two-sided p-value for the slope."""
-    spark = rows.sparkSession
-    scratch_root(spark)
+                        task_points: int = TASK_POINTS) -> DataFrame:
+    """Per group and tau: intercept, slope and a two-sided p-value for the slope.
+
+    Rows without x or y are left out, and groups with fewer than two different x.
+    """
     keys = [*by, "tau"]
-    data = rows.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
-        *by, F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y")
-    ).select("*", F.explode(F.array(*[F.lit(float(t)) for t in taus])).alias("tau"))
-    data = materialize(data, "qreg-input")
-    if not data.take(1):
-        empty = rows.sparkSession.createDataFrame([], data.select(*keys).schema.add("intercept", "double").add("slope", "double").add("pvalue", "double"))
-        return empty
-    one = F.lit(1.0)
-    start = data.groupBy(*keys).agg(
-        F.count(one).alias("_n"), F.sum("_x").alias("sx"), F.sum("_y").alias("sy"),
-        F.sum(F.col("_x") * F.col("_x")).alias("sxx"), F.sum(F.col("_x") * F.col("_y")).alias("sxy"),
-    )
-    a0, b0 = _solve2(F.col("_n").cast("double"), F.col("sx"), F.col("sy"), F.col("sxx"), F.col("sxy"))
-    params = materialize(start.select(*keys, a0.alias("a"), b0.alias("b")).where(F.col("b").isNotNull()), "qreg-step")
-    for _ in range(max_iter):
-        j = data.join(params, keys)
-        e = F.col("_y") - F.col("a") - F.col("b") * F.col("_x")
-        w = F.when(e > 0, F.col("tau")).otherwise(1.0 - F.col("tau")) / F.greatest(F.abs(e), F.lit(EPS))
-        agg = j.withColumn("_w", w).groupBy(*keys).agg(
-            F.sum("_w").alias("sw"), F.sum(F.col("_w") * F.col("_x")).alias("swx"), F.sum(F.col("_w") * F.col("_y")).alias("swy"),
-            F.sum(F.col("_w") * F.col("_x") * F.col("_x")).alias("swxx"), F.sum(F.col("_w") * F.col("_x") * F.col("_y")).alias("swxy"),
-            F.first("a").alias("_a0"), F.first("b").alias("_b0"),
-        )
-        a1, b1 = _solve2(F.col("sw"), F.col("swx"), F.col("swy"), F.col("swxx"), F.col("swxy"))
-        new = agg.select(*keys, F.coalesce(a1, F.col("_a0")).alias("a"), F.coalesce(b1, F.col("_b0")).alias("b"),
-                         F.greatest(F.abs(F.coalesce(a1, F.col("_a0")) - F.col("_a0")), F.abs(F.coalesce(b1, F.col("_b0")) - F.col("_b0"))).alias("_d"))
-        new = materialize(new, "qreg-step")
-        params = new.drop("_d")
-        if (_ + 1) % check_every == 0:
-            delta = new.agg(F.max("_d")).first()[0]
-            if delta is None or delta < tol:
-                break
-    best = params.select(*keys, "a", "b")
-    for _ in range(POLISH_ROUNDS):
-        best = _polish(data, best, keys)
-    return _with_pvalue(data, best, keys).select(*keys, F.col("a").alias("intercept"), F.col("b").alias("slope"), "pvalue")
-
-
-def _polish(data: DataFrame, params: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Best of the current line and the lines through pairs of the points nearest to it."""
-    e = F.col("_y") - F.col("a") - F.col("b") * F.col("_x")
-    # Only points with distinct x define a line: keep the nearest point of each x, then the nearest few.
-    per_x = Window.partitionBy(*keys, "_x").orderBy(F.abs(e), "_y")
-    w = Window.partitionBy(*keys).orderBy(F.abs(e), "_x", "_y")
-    # Each filter is a literal top-k, which Spark applies inside every task before the shuffle.
-    j = data.join(params, list(keys))
-    overall = j.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= NEAREST).drop("_r")
-    per_x_best = j.withColumn("_rx", F.row_number().over(per_x)).where(F.col("_rx") <= 1).drop("_rx")
-    distinct_x = per_x_best.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= NEAREST).drop("_r")
-    near = overall.unionByName(distinct_x).dropDuplicates([*keys, "_x", "_y"])
-    pts = near.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_x", "_y"))).alias("pts"))
-    # Every pair of the collected points (at most 2 * NEAREST) gives one candidate line.
-    n = F.size("pts")
-    pairs = F.flatten(F.transform(F.sequence(F.lit(0), n - 2), lambda i: F.transform(
-        F.sequence(i + 1, n - 1), lambda k: F.struct(F.col("pts")[i].alias("p"), F.col("pts")[k].alias("q")))))
-    cand = pts.where(n >= 2).select(*keys, F.explode(pairs).alias("_pq")).where(F.col("_pq.q").isNotNull())
-    slope = F.when(F.col("_pq.q._x") != F.col("_pq.p._x"),
-                   (F.col("_pq.q._y") - F.col("_pq.p._y")) / (F.col("_pq.q._x") - F.col("_pq.p._x")))
-    cand = cand.select(*keys, (F.col("_pq.p._y") - slope * F.col("_pq.p._x")).alias("a"), slope.alias("b")).where(F.col("b").isNotNull())
-    allc = params.select(*keys, "a", "b").unionByName(cand)
-    allc = materialize(allc.withColumn("_cid", F.monotonically_increasing_id()), "qreg-candidates")
-    scored = data.join(allc, list(keys)).groupBy(*keys, "_cid", "a", "b").agg(F.sum(_loss(e, F.col("tau"))).alias("_loss"))
-    best = scored.groupBy(*keys).agg(F.min(F.struct("_loss", "_cid", "a", "b")).alias("_m")).select(*keys, "_m.a", "_m.b")
-    return materialize(best, "qreg-best")
-
-
-def _with_pvalue(data: DataFrame, best: DataFrame, keys: Sequence[str]) -> DataFrame:
-    e = F.col("_y") - F.col("a") - F.col("b") * F.col("_x")
-    j = data.join(best, keys).withColumn("_e", e)
+    taus = [F.lit(float(t)) for t in taus]
+    # Equal points count as one with a weight, so a value that fills a group stays one point.
+    points = rows.where(F.col(x).isNotNull() & F.col(y).isNotNull()).groupBy(
+        *by, F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y")).agg(F.count(F.lit(1)).alias("_w"))
+    points = materialize(points, "quantile-points")
+    groups = points.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), (F.min("_x") < F.max("_x")).alias("_sloped")).where("_sloped")
+    small = points.join(groups.where(F.col("_n") <= task_points).select(*by), list(by), "left_semi")
+    small = small.select("*", F.explode(F.array(*taus)).alias("tau"), F.lit(0.0).alias("_pa"), F.lit(0.0).alias("_pb"))
+    lines = _solve(small, keys)
+    large = groups.where(F.col("_n") > task_points).select(*by)
+    if large.take(1):
+        lines = lines.unionByName(_large_groups(points.join(large, list(by), "left_semi"), by, taus, task_points))
+    lines = materialize(lines, "quantile-lines")
+    return _with_pvalue(points, lines, by).select(*keys, F.col("a").alias("intercept"), F.col("b").alias("slope"), "pvalue")
+
+
+def _with_pvalue(points: DataFrame, lines: DataFrame, by: Sequence[str]) -> DataFrame:
+    keys = [*by, "tau"]
+    x, w = F.col("_x"), F.col("_w")
+    j = points.join(lines, list(by)).withColumn("_e", F.col("_y") - F.col("a") - F.col("b") * x)
     mom = j.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("_x").alias("sx"), F.sum(F.col("_x") * F.col("_x")).alias("sxx"),
-        F.stddev_samp("_e").alias("sd"),
+        F.sum(w).alias("n"), F.sum(w * x).alias("sx"), F.sum(w * x * x).alias("sxx"),
+        F.sum(w * F.col("_e")).alias("_se"), F.sum(w * F.col("_e") * F.col("_e")).alias("_see"),
     )
+    spread = (F.col("_see") - F.col("_se") * F.col("_se") / F.col("n")) / (F.col("n") - 1)
+    mom = mom.withColumn("sd", F.when((F.col("n") > 1) & (spread > 0), F.sqrt(spread)))
     # Hall-Sheather bandwidth on the probability scale, mapped to residual units.
     z = NormalDist().inv_cdf(0.975)
     tau = F.col("tau")
@@ -127,12 +182,12 @@ def _with_pvalue(data: DataFrame, best: DataFrame, keys: Sequence[str]) -> DataF
     h = F.least(h, F.least(tau, 1 - tau) * 0.999)
     mom = mom.withColumn("_h", h)
     # Points on one exact line have no residual density, hence no p-value.
-    mom = mom.withColumn("_hr", F.when(F.col("sd") > 0, F.col("sd")) * (normal_quantile_udf(tau + F.col("_h")) - normal_quantile_udf(tau - F.col("_h"))))
+    mom = mom.withColumn("_hr", F.col("sd") * (normal_quantile_udf(tau + F.col("_h")) - normal_quantile_udf(tau - F.col("_h"))))
     u = F.col("_e") / F.col("_hr")
     dens = j.join(mom.select(*keys, "_hr"), keys).groupBy(*keys).agg(
-        F.sum(F.when(F.abs(u) <= 1, 0.75 * (1 - u * u)).otherwise(0.0)).alias("_k")
+        F.sum(w * F.when(F.abs(u) <= 1, 0.75 * (1 - u * u)).otherwise(0.0)).alias("_k")
     )
-    out = best.join(mom, keys).join(dens, keys)
+    out = lines.join(mom, keys).join(dens, keys)
     f0 = F.col("_k") / (F.col("n") * F.col("_hr"))
     det = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
     var_b = F.col("tau") * (1 - F.col("tau")) / (f0 * f0) * F.col("n") / det

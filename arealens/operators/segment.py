@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import group_rank
-from .quantiles import exact_quantiles
+from .quantiles import column_medians, exact_quantiles
 
 QUINTILE_LABELS = ["Q1_Lowest", "Q2_Low", "Q3_Middle", "Q4_High", "Q5_Highest"]
 TIER_LABELS = ["Low", "Medium", "High"]
@@ -93,9 +93,8 @@ def median_quadrants(df: DataFrame, x: str, y: str, by: Sequence[str], name: str
 
     Each median uses its own column's non-NULL rows; rows missing x or y are dropped.
     """
-    mx = exact_quantiles(df, by, x, [0.5], "_qx").select(*by, F.col("_qx")[0].alias("_mx"))
-    my = exact_quantiles(df, by, y, [0.5], "_qy").select(*by, F.col("_qy")[0].alias("_my"))
-    rows = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).join(mx, list(by)).join(my, list(by))
+    medians = column_medians(df, by, [x, y]).select(*by, F.col("_medians")[x].alias("_mx"), F.col("_medians")[y].alias("_my"))
+    rows = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).join(medians, list(by))
     hx, hy = F.col(x) > F.col("_mx"), F.col(y) > F.col("_my")
     return rows.withColumn(name, quadrant_label(hx, hy)).drop("_mx", "_my")
 
@@ -113,6 +112,40 @@ def minmax_across(df: DataFrame, cols: Sequence[str], within: Sequence[str], pre
     return out.withColumns(norms).drop(*[f"_lo{i}" for i in range(len(cols))], *[f"_hi{i}" for i in range(len(cols))])
 
 
+def correlation_with_total(df: DataFrame, cols: Sequence[str], by: Sequence[str], within: Sequence[str]) -> DataFrame:
+    """``pairwise_correlation`` per group of ``by``, and over all groups that share ``within``.
+
+    The rows over all groups have NULL in the other columns of ``by``. They come from merging the groups' moments,
+    not from a second pass over the data.
+    """
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    aggs, moments = [], []
+    for i, j in pairs:
+        both = F.col(cols[i]).isNotNull() & F.col(cols[j]).isNotNull()
+        a, b = F.when(both, F.col(cols[i])), F.when(both, F.col(cols[j]))
+        found = {"n": F.count_if(both), "ma": F.avg(a), "mb": F.avg(b), "ab": F.covar_pop(a, b), "aa": F.var_pop(a), "bb": F.var_pop(b),
+                 "a0": F.min(a), "a1": F.max(a), "b0": F.min(b), "b1": F.max(b)}
+        aggs += [value.alias(f"{i}_{j}_{name}") for name, value in found.items()]
+        moments.append(F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), *[F.col(f"{i}_{j}_{name}").alias(name) for name in found]))
+    groups = df.groupBy(*by).agg(*aggs).select(*by, F.inline(F.array(*moments)))
+    # Means over all groups first, then each group's moments about them.
+    every = Window.partitionBy(*within, "i", "j")
+    weight = F.sum("n").over(every)
+    about = groups.withColumns({"_a": F.col("ma") - F.sum(F.col("n") * F.col("ma")).over(every) / weight,
+                                "_b": F.col("mb") - F.sum(F.col("n") * F.col("mb")).over(every) / weight})
+    merged = {"ab": F.col("_a") * F.col("_b"), "aa": F.col("_a") * F.col("_a"), "bb": F.col("_b") * F.col("_b")}
+    total = about.groupBy(*within, "i", "j").agg(
+        F.sum("n").alias("n"), *[(F.sum(F.col("n") * (F.col(m) + shift)) / F.sum("n")).alias(m) for m, shift in merged.items()],
+        F.min("a0").alias("a0"), F.max("a1").alias("a1"), F.min("b0").alias("b0"), F.max("b1").alias("b1"))
+    both = groups.drop("ma", "mb").unionByName(total, allowMissingColumns=True)
+    # Rounding can leave a constant column some variance, so its range decides.
+    r = F.when((F.col("a0") < F.col("a1")) & (F.col("b0") < F.col("b1")),
+               F.when(F.col("i") == F.col("j"), 1.0).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("ab") / F.sqrt(F.col("aa") * F.col("bb"))))))
+    names = F.array(*[F.lit(c) for c in cols])
+    sides = [F.struct(names[F.col(x)].alias("col_a"), names[F.col(y)].alias("col_b")) for x, y in (("i", "j"), ("j", "i"))]
+    return both.select(*by, F.inline(F.array_distinct(F.array(*sides))), r.alias("r"), F.col("n").alias("n_pairs"))
+
+
 def pairwise_correlation(df: DataFrame, cols: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Pearson r of every ordered pair of columns per group on pairwise-complete rows, with n_pairs.
 

@@ -9,21 +9,25 @@ HC3 errors and quantile regression).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import regression as R
 from ..operators.common import group_rank, seeded_order
 from ..operators.quantreg import quantile_regression
-from ..operators.segment import rank_tiers, zscore
+from ..operators.segment import correlation_with_total, rank_tiers, zscore
 from ..schema import GROUP, KEY_COLUMNS
-from .snapshots import load_clean
+from ..sources.publish import publish
+from ..sources.tables import fresh_folder
+from .snapshots import QUARTERS, load_clean
 
 Y = "rent_to_income"
 RENT_TERMS = ["commute_min_proxy", "commute_min_proxy_sq", "renter_share", "pct_car", "pop_density"]
 RENT_INPUTS = ["rent_to_income", "commute_min_proxy", "renter_share", "pct_car", "pop_density"]
 TRANSIT_TERMS = ["commute_min_proxy", "stops_per_km2", "zori"]
 VIF_FEATURES = ["commute_min_proxy", "renter_share", "pct_car", "pop_density"]
+# The index, its two parts and the measures behind them.
+INDEX_INPUTS = ["rent_to_income", "rent_to_income_pred", "commute_min_proxy", "aci", "renter_share", "pct_car", "pop_density", "stops_per_km2"]
 CV_FOLDS = 5
 CV_SEED = 42
 
@@ -198,6 +202,37 @@ def fit_metric_table(parts) -> DataFrame:
     return out
 
 
+def correlations(index: DataFrame) -> DataFrame:
+    """Correlations of the index and its inputs per metro and period, and over all metros (metro_key NULL)."""
+    return correlation_with_total(index, INDEX_INPUTS, GROUP, ["period"])
+
+
+def index_correlations(spark: SparkSession, base: str) -> DataFrame:
+    """How the index and the predicted rent burden go with the measures behind them, in the quarterly extracts."""
+    return correlations(index_rows(load_clean(spark, base, QUARTERS)))
+
+
+def next_quarter_validation(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """How well each quarter's rent burden is predicted by the latest earlier model of the metro.
+
+    The fitted models are published under ``root`` and read back for scoring, as a later run over new data would.
+    """
+    rows = rent_rows(load_clean(spark, base, QUARTERS))
+    models = publish({"rent_models": rent_model(rows).select(*GROUP, "n", "terms", "coef")}, root or fresh_folder(spark, "rent-models"))["rent_models"]
+    # One row per metro and quarter with data or a model; each takes over the last model before it.
+    quarters = rows.select(*GROUP).distinct().join(models.select(*GROUP, F.col("period").alias("fitted_in")), GROUP, "full")
+    earlier = Window.partitionBy("metro_key").orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+    quarters = quarters.withColumn("train_period", F.last("fitted_in", ignorenulls=True).over(earlier)).drop("fitted_in")
+    saved = models.select("metro_key", F.col("period").alias("train_period"), "coef")
+    scored = R.predict(rows, quarters.join(saved, ["metro_key", "train_period"]), GROUP, RENT_TERMS)
+    error = F.col(Y) - F.col("fitted")
+    sums = scored.join(quarters, GROUP).groupBy(*GROUP, "train_period").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(error * error).alias("_mse"), F.avg(F.abs(error)).alias("mae"), F.avg(error).alias("bias"),
+        F.var_pop(Y).alias("_var"))
+    return sums.select(*GROUP, "train_period", "n", F.sqrt("_mse").alias("rmse"), "mae", "bias",
+                       F.when(F.col("_var") > 0, 1 - F.col("_mse") / F.col("_var")).alias("r2"))
+
+
 def aci_quantile_regression(spark: SparkSession, base: str) -> DataFrame:
     """Quantile regressions of the index on transit density at the quartiles and median."""
     return aci_quantiles(aci_ols_rows(load_clean(spark, base)))

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import regression as R
+from ..operators.profile import describe_numeric
+from ..schema import GROUP, KEY_COLUMNS
 from ..sources.export import read_csv, write_bundle, write_csv
-from ..sources.tables import fresh_folder, read_table
+from ..sources.tables import fresh_folder, materialize, read_table
 from . import aci, clusters, disparity, profiling, segments
-from .snapshots import load_clean, shared_clean_table
+from .snapshots import QUARTERS, load_clean, shared_clean_table
 
 
 def clean_csv_export(spark: SparkSession, base: str) -> DataFrame:
@@ -26,10 +29,6 @@ def aci_report_bundle(spark: SparkSession, base: str, root: str | None = None) -
 
 
 def _aci_bundle(spark: SparkSession, base: str, root: str) -> DataFrame:
-    from ..operators import regression as R
-    from ..schema import GROUP, KEY_COLUMNS
-    from ..sources.tables import materialize
-
     # The model, the index and the index-on-transit rows are computed once for all tables.
     clean = load_clean(spark, base)
     rows = aci.rent_rows(clean)
@@ -52,6 +51,25 @@ def _aci_bundle(spark: SparkSession, base: str, root: str) -> DataFrame:
     return write_bundle(tables, root, GROUP, combined={"aci_tier_summary": aci.tier_summary(index)})
 
 
+def cross_metro_index_report(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Publish the index analysis of the quarterly extracts for all metros together; count its rows per period."""
+    clean = load_clean(spark, base, QUARTERS)
+    rows = aci.rent_rows(clean)
+    model = aci.rent_model(rows)
+    index = materialize(aci.index_rows(clean, rows, model), "aci-index")
+    scores = [*KEY_COLUMNS, "rent_to_income", "rent_to_income_pred", "rent_pred_z", "commute_z", "aci", "pressure_cat"]
+    tables = {
+        "all_data": index.select(*scores, *[c for c in clean.columns if c not in scores]),
+        "aci_summary": aci.tier_summary(index),
+        "metrics": aci.fit_metric_table([("rent_burden", model), ("aci_ols", aci.aci_ols_model(aci.aci_ols_rows(clean, index)))]),
+        "descriptives": describe_numeric(index, aci.INDEX_INPUTS, ["period"]),
+        "correlations": aci.correlations(index).where(F.col("metro_key").isNull()).drop("metro_key"),
+        "predictions": index.select(*scores, "stops_per_km2", "renter_share", "pct_car", "pop_density"),
+    }
+    written = write_bundle(tables, root or fresh_folder(spark, "index-report"), ["period"])
+    return written.groupBy("table_name", "period").agg(F.sum("n_rows").alias("n_rows"))
+
+
 def disparity_report_bundle(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Write the disparity analysis tables partitioned by period and return the manifest."""
     with shared_clean_table(spark, base):
@@ -82,10 +100,6 @@ def cluster_report_bundle(spark: SparkSession, base: str, root: str | None = Non
 
 
 def _cluster_bundle(spark: SparkSession, base: str, root: str) -> DataFrame:
-    from ..operators import regression as R
-    from ..schema import GROUP, KEY_COLUMNS
-    from ..sources.tables import materialize
-
     # One clustering feeds every table of the report.
     a, centres = clusters.assignments(spark, base)
     a = materialize(a, "cluster-assignments")

@@ -104,6 +104,14 @@ def test_capped_sample_counts(spark):
     assert sorted(s.collect()) == sorted(D.capped_sample(df, 12, ["g"], ["k"], seed=7).collect())
 
 
+def test_sample_goes_on_until_it_is_full(spark):
+    # Equal keys share their hash, which is the case in which the first limit is too low.
+    df = spark.createDataFrame([("a", "same")] * 500 + [("b", f"{i}") for i in range(500)], "g string, k string")
+    for seed in range(4):
+        counts = {r.g: r["count"] for r in D.capped_sample(df, 20, ["g"], ["k"], seed).groupBy("g").count().collect()}
+        assert counts == {"a": 20, "b": 20}
+
+
 def test_anova_and_t_tests_match_formulas(spark):
     rng = np.random.default_rng(1)
     data = {"A": rng.normal(0, 1, 8), "B": rng.normal(1, 2, 6), "C": rng.normal(0.5, 1, 1)}
@@ -143,7 +151,8 @@ def test_kmeans_reaches_a_fixed_point(spark):
         assert np.all(d[np.arange(len(z)), own] <= d.min(1) + 1e-12)
         for j in range(len(cents)):
             assert np.allclose(z[own == j].mean(0), cents[j])
-    sil = {r.g: r.silhouette for r in K.silhouette(a, ["g"]).collect()}
+    # Blocks of 7 points, so that every group is cut into several.
+    sil = {r.g: r.silhouette for r in K.silhouette(a, ["g"], ["id"], [3, 4], block=7).collect()}
     for g, grp in ap.groupby("g"):
         z = np.array(grp.z.tolist())
         lab = grp.cluster.to_numpy()
@@ -192,6 +201,23 @@ def test_archive_checks_and_parsing(spark):
     assert rows[0].income_segment == "Low" and rows[1].income_segment is None and rows[1].period is None
 
 
+def test_plain_csv_extracts(spark):
+    # Made-up extracts: a byte-order mark, CRLF, blank lines, short lines, quotes, unknown and unnamed columns.
+    first = "\ufeff,zori,period,ZCTA5CE,other\r\n0,1.5,2025-09-30,ZCTA5 01234,x\r\n\r\n1,\"61,250\",2025-09-30,2134\r\n2,?\r\n"
+    second = "ZCTA5CE,median_income,income_segment\n12345,-666666666,High\n12345,-666666666,High\n"
+    files = [("file:/d/1/a.csv", first), ("file:/d/2/a.csv", second), ("file:/d/1/a_old.csv", first), ("file:/d/1/xa.csv", first), ("file:/d/b.csv", "")]
+    listing = spark.createDataFrame([(p, bytearray(t.encode())) for p, t in files], "path string, content binary")
+    metros = spark.createDataFrame([("m", "M", "a.csv"), ("n", "N", "a.csv"), ("o", "O", "b.csv"), ("p", "P", "c.csv")],
+                                   "metro_key string, metro_name string, file_name string")
+    rows = A.metro_extracts(listing, metros)
+    got = [tuple(r) for r in rows.where("metro_key = 'm'").orderBy("path", "line_no").select(
+        "path", "line_no", "zcta", F.col("period").cast("date").cast("string"), "zori", "median_income", "income_segment").collect()]
+    assert got == [("file:/d/1/a.csv", 1, "01234", "2025-09-30", 1.5, None, None), ("file:/d/1/a.csv", 2, None, "2025-09-30", None, None, None),
+                   ("file:/d/1/a.csv", 3, None, None, None, None, None),
+                   ("file:/d/2/a.csv", 1, "12345", None, None, -666666666.0, "High"), ("file:/d/2/a.csv", 2, "12345", None, None, -666666666.0, "High")]
+    assert sorted(r.metro_name for r in rows.select("metro_name").collect()) == ["M"] * 5 + ["N"] * 5
+
+
 def test_csv_round_trip(spark, scratch_dir):
     import datetime as dt
 
@@ -224,7 +250,7 @@ def test_group_rank_matches_window_with_a_hot_group(spark):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-@pytest.mark.parametrize("small_group", [100000, 50])
+@pytest.mark.parametrize("small_group", [100000, 50, 3])
 def test_exact_quantiles_both_paths(spark, small_group):
     import random
 
@@ -281,12 +307,32 @@ def test_welch_pairs_with_too_few_values_have_no_adjusted_p(spark):
     assert [(r.mean_diff, r.t_stat, r.p_value, r.adj_p) for r in found] == [(None, None, None, None)]
 
 
-def test_kmeans_fails_without_a_fixed_point(spark):
-    rng = np.random.default_rng(3)
-    rows = [("g", f"{i:04d}", 5, [float(x) for x in rng.normal(size=2)]) for i in range(200)]
-    df = spark.createDataFrame(rows, "g string, id string, k int, z array<double>")
-    with pytest.raises(RuntimeError, match="no fixed point"):
-        K.kmeans(df, ["g"], ["id"], max_iter=1)
+def test_clusters_of_repeated_points(spark):
+    # Made-up groups with fewer different points than clusters: no cluster may stay empty.
+    rows = [("g", f"{i}", 4, [float(i % 2), 1.0]) for i in range(9)] + [("h", f"{i}", 3, [5.0, 5.0]) for i in range(3)]
+    a, c = K.kmeans(spark.createDataFrame(rows, "g string, id string, k int, z array<double>"), ["g"], ["id"])
+    centre = {(r.g, r.cluster): r.c for r in c.collect()}
+    found = a.collect()
+    assert len(found) == 12 and {(r.g, r.cluster) for r in found} == set(centre) == {("g", i) for i in range(4)} | {("h", i) for i in range(3)}
+    assert all(r.z == centre[r.g, r.cluster] and r.distance == 0 for r in found)
+
+
+def test_silhouette_of_several_k_at_once(spark):
+    rng = np.random.default_rng(6)
+    z = rng.normal(size=(30, 2))
+    rows = [("g", i, k, int(c), [float(v) for v in z[i]]) for k in (2, 5) for i, c in enumerate(np.arange(30) % k if k == 2 else np.minimum(np.arange(30), 4))]
+    df = spark.createDataFrame(rows, "g string, id int, k int, cluster int, z array<double>")
+    got = {r.k: r.silhouette for r in K.silhouette(df, ["g"], ["id"], [2, 3, 5], block=11).collect()}
+    d = np.sqrt(((z[:, None] - z[None]) ** 2).sum(-1))
+    for k in (2, 5):
+        label = np.array([r[3] for r in rows if r[2] == k])
+        s = []
+        for i in range(30):
+            mean = [d[i, label == c].sum() / max((label == c).sum() - (c == label[i]), 1) for c in range(k)]
+            a, b = mean[label[i]], min(m for c, m in enumerate(mean) if c != label[i])
+            s.append(0 if (label == label[i]).sum() == 1 else (b - a) / max(a, b))
+        assert math.isclose(got[k], np.mean(s), rel_tol=1e-9)
+    assert got.keys() == {2, 5}
 
 
 def test_instants_that_read_alike_count_as_distinct(spark):

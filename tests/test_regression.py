@@ -130,6 +130,36 @@ def test_quantile_regression_reaches_the_least_loss(spark):
         assert rec.pvalue is None or pd.isna(rec.pvalue) or 0 <= rec.pvalue <= 1
 
 
+def _least_loss(x, y, tau):
+    """Least check loss by narrowing the slope; the best intercept of a slope is a quantile."""
+    def loss(b):
+        r = y - b * x
+        e = r - np.quantile(r, tau, method="inverted_cdf")
+        return np.sum(e * (tau - (e < 0)))
+
+    lo, hi = -50.0, 50.0
+    for _ in range(200):
+        third = (hi - lo) / 3
+        lo, hi = (lo, hi - third) if loss(lo + third) < loss(hi - third) else (lo + third, hi)
+    return loss((lo + hi) / 2)
+
+
+@pytest.mark.parametrize("task_points", [100_000, 150])
+def test_quantile_regression_is_exact_for_large_groups(spark, task_points):
+    # Made-up groups: heavy tails; a third of all points at x = 0, many of them equal.
+    rng = np.random.default_rng(11)
+    x = np.where(rng.random(3000) < 0.35, 0.0, rng.exponential(3, 3000))
+    groups = {"tails": (x, 0.4 * x + rng.standard_t(2, 3000) * (1 + x)), "steps": (x, np.round(1 + 2 * x + rng.normal(size=3000)))}
+    rows = [(g, float(a), float(b)) for g, (xs, ys) in groups.items() for a, b in zip(xs, ys)]
+    out = quantile_regression(spark.createDataFrame(rows, "grp string, x double, y double"), "y", "x", ["grp"], [0.25, 0.5, 0.75], task_points)
+    found = out.collect()
+    assert len(found) == 6
+    for r in found:
+        x, y = groups[r.grp]
+        e = y - r.intercept - r.slope * x
+        assert np.sum(e * (r.tau - (e < 0))) <= _least_loss(x, y, r.tau) * (1 + 1e-9)
+
+
 def test_vif_without_intercept(spark):
     df = _frame(spark, groups=1, n=30)
     out = R.vif_table(df, ["x1", "x2", "x3"], ["grp"]).toPandas().set_index("feature")
