@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import materialize, read_table
-from . import hilbert_neighbours, line_dedup, ngram_join, packing, quality_forest, source_mixing, suffix_dedup, suffix_tree_lm, toxicity, url_rules
+from . import hilbert_neighbours, line_dedup, ngram_join, packing, periodic_runs, quality_forest, source_mixing, suffix_dedup, suffix_tree_lm, toxicity, url_rules
 
 
 def ranks_file() -> str:
@@ -104,3 +104,19 @@ def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
     """What is left of every document without byte strings of 400 that occur elsewhere too."""
     found = suffix_dedup.remove_repeats(read_table(spark, base, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """The strongest periodic run of every document, how many there are, and digests of the runs and the collapsed text.
+
+    A run is the stronger the more periods it holds; of equal ones, the first counts. Documents without runs have
+    nulls there.
+    """
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+    ranked = F.transform("runs", lambda r: F.struct((-r["length"] / r["period"]).alias("weak"), r["start"].alias("start"), r["period"].alias("period"), r["length"].alias("length")))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), F.array_min(ranked).alias("best"),
+                        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")).select(
+        "doc_id", "n_runs", "best.start", "best.length", "best.period",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
