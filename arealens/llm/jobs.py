@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import materialize, read_table
-from . import hilbert_neighbours, line_dedup, ngram_join, packing, periodic_runs, quality_forest, source_mixing, suffix_dedup, suffix_tree_lm, toxicity, url_rules
+from . import hilbert_neighbours, line_dedup, ngram_join, packing, periodic_runs, phrase_mining, quality_forest, secret_scan, source_mixing, suffix_dedup, suffix_tree_lm, toxicity, url_rules
 
 
 def ranks_file() -> str:
@@ -120,3 +120,27 @@ def repetition_report(docs: DataFrame) -> DataFrame:
                         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")).select(
         "doc_id", "n_runs", "best.start", "best.length", "best.period",
         F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+BASE_SECRETS = ["assign", "access", "hex"]
+
+
+def secret_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Secrets of every document: how many of the base kinds, where all are, and a digest of the base kinds' places."""
+    found = secret_scan.find_secrets(read_table(spark, base, "documents").select("doc_id", "text"))
+
+    def places(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    of_base = F.filter("secrets", lambda s: s["kind"].isin(BASE_SECRETS))
+    return found.select("doc_id", *[_of_kind(kind).alias(f"n_{kind}") for kind in BASE_SECRETS],
+                        F.sha2(places(of_base), 256).alias("base_sha256"), places("secrets").alias("spans"))
+
+
+def _of_kind(kind: str):
+    return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
+
+def phrases(spark: SparkSession, base: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return phrase_mining.mine_phrases(read_table(spark, base, "documents"), "lang")
