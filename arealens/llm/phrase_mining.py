@@ -10,6 +10,7 @@ holds a bounded number of phrases, and the texts are read once more for each fur
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -22,8 +23,8 @@ from .frames import column
 from .text import mix, slices, span_hashes, text_bytes
 
 TRIE_PHRASES = 1_000_000
-SLICE_BYTES = 1 << 22
 DIGIT = 10  # a word's number is spelled in digits of so many bits, which keeps the array dense
+SLICE_BYTES = (1 << 20) - 1
 MISSES = 20  # rounds that place hardly any state before the arrays grow
 SALTS = 64
 
@@ -86,8 +87,7 @@ class Trie:
         for word in np.searchsorted(self.words, phrases).T:
             for place in range(self.digits):
                 state = self._place(state, self._digit(word, place), draw)
-        self.phrase = np.full(len(self.check), -1, np.int32)
-        self.phrase[state] = np.arange(len(phrases))
+        self.base[state] = np.arange(len(phrases))  # a last state has no cells below it: it names its phrase
 
     def _digit(self, numbers: np.ndarray, place: int) -> np.ndarray:
         return (numbers >> (DIGIT * (self.digits - 1 - place))) & ((1 << DIGIT) - 1)
@@ -143,7 +143,7 @@ class Trie:
                 on = self.check[cell] == state
                 at, state = at[on], cell[on]
         out = np.full(len(found.keys), -1, np.int64)
-        out[at] = self.phrase[state]
+        out[at] = self.base[state]
         return out
 
 
@@ -151,8 +151,8 @@ def _names(size: int) -> list[str]:
     return [f"w{i}" for i in range(size)]
 
 
-def _scan(rows: DataFrame, phrases: DataFrame, size: int, grow: bool, most: int) -> DataFrame:
-    """Counts (w0, ..., n) of ``phrases`` of ``size`` words in ``rows``, and with ``grow`` those of their continuations.
+def _scan(rows: DataFrame, phrases: DataFrame, size: int, grow: bool, least: int, most: int) -> DataFrame:
+    """Counts (w0, ..., n) from ``least`` on of ``phrases`` of ``size`` words in ``rows``, and with ``grow`` of their continuations.
 
     Where a phrase has no continuation, the last column is null. Continuations are counted only if the words after their first
     form a phrase too, as far as the trie at hand can tell.
@@ -174,8 +174,10 @@ def _scan(rows: DataFrame, phrases: DataFrame, size: int, grow: bool, most: int)
                     at = np.flatnonzero((phrase[:-1] >= 0) & ((phrase[1:] >= 0) | (tries > 1)))
                     at = at[at + size < len(phrase)]
                     at = at[found.linked[at + size - 1]]
-                    after, n = np.unique(np.stack([phrase[at], found.keys[at + size]]), axis=1, return_counts=True)
-                    yield batch_of([*trie.phrases[after[0]].T, after[1], n])
+                    words, word = np.unique(found.keys[at + size], return_inverse=True)
+                    pairs, n = np.unique(phrase[at] * (len(words) + 1) + word, return_counts=True)
+                    first, word = np.divmod(pairs, len(words) + 1)
+                    yield batch_of([*trie.phrases[first].T, words[word], n])
             seen = np.flatnonzero(total)
             yield batch_of([*trie.phrases[seen].T, pa.nulls(len(seen), pa.int64()), total[seen]])
 
@@ -184,17 +186,17 @@ def _scan(rows: DataFrame, phrases: DataFrame, size: int, grow: bool, most: int)
     def batch_of(columns):
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [*names, "n"])
 
-    counts = None
-    for i in range(tries):
+    found = []
+    for i in range(tries):  # one trie at a time is in the tasks' memory; it alone counts its phrases and what follows them
         table = phrases.where(part == i).select(*names[:size]).toArrow()
-        if not table.num_rows:
-            continue
-        trie = Trie(np.stack([c.to_numpy() for c in table.columns], axis=1))
-        found = rows.mapInArrow(counter(rows.sparkSession.sparkContext.broadcast(trie)), schema)
-        counts = found if counts is None else counts.unionByName(found)
-    if counts is None:
-        counts = rows.sparkSession.createDataFrame([], schema)
-    return materialize(counts.groupBy(*names).agg(F.sum("n").alias("n")), "phrase-counts")
+        if table.num_rows:
+            trie = rows.sparkSession.sparkContext.broadcast(Trie(np.stack([c.to_numpy() for c in table.columns], axis=1)))
+            counts = rows.mapInArrow(counter(trie), schema).groupBy(*names).agg(F.sum("n").alias("n"))
+            found.append(materialize(counts.where(F.col("n") >= least), "phrase-counts"))
+            trie.destroy()
+    if len(found) < 2:
+        return found[0] if found else rows.sparkSession.createDataFrame([], schema)
+    return reduce(DataFrame.unionByName, found)
 
 
 def frequent_phrases(rows: DataFrame, words: DataFrame, most_words: int, least: int, most: int = TRIE_PHRASES) -> DataFrame:
@@ -202,12 +204,12 @@ def frequent_phrases(rows: DataFrame, words: DataFrame, most_words: int, least:
     level = words.where(F.col("n") >= least).select(F.col("key").alias("w0"), "n")
     found = level.select(F.array("w0").alias("words"), "n")
     for size in range(1, most_words + 1):
-        counts = _scan(rows, level, size, size < most_words, most)
+        counts = _scan(rows, level, size, size < most_words, least, most)
         names = _names(size + 1)
         if size > 1:
-            exact = counts.where(F.col(names[-1]).isNull() & (F.col("n") >= least))
+            exact = counts.where(F.col(names[-1]).isNull())
             found = found.unionByName(exact.select(F.array(*names[:-1]).alias("words"), "n"))
-        level = counts.where(F.col(names[-1]).isNotNull() & (F.col("n") >= least))
+        level = counts.where(F.col(names[-1]).isNotNull())
     return found
 
 
