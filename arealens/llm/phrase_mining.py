@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ from .text import mix, slices, span_hashes, text_bytes
 TRIE_PHRASES = 1_000_000
 DIGIT = 10  # a word's number is spelled in digits of so many bits, which keeps the array dense
 SLICE_BYTES = (1 << 20) - 1
+BLOCK = 64  # counts in a row of a task's vector
 MISSES = 20  # rounds that place hardly any state before the arrays grow
 SALTS = 64
 
@@ -151,51 +153,76 @@ def _names(size: int) -> list[str]:
     return [f"w{i}" for i in range(size)]
 
 
-def _scan(rows: DataFrame, phrases: DataFrame, size: int, grow: bool, least: int, most: int) -> DataFrame:
-    """Counts (w0, ..., n) from ``least`` on of ``phrases`` of ``size`` words in ``rows``, and with ``grow`` of their continuations.
+def _continued(rows: DataFrame, shared: Broadcast, size: int, alone: bool) -> DataFrame:
+    """Counts of the trie's phrases, with the last of the columns w0, w1, ... null, and of those a word longer.
 
-    Where a phrase has no continuation, the last column is null. Continuations are counted only if the words after their first
-    form a phrase too, as far as the trie at hand can tell.
+    A longer one only counts if its last ``size`` words are a phrase too; a trie that is not ``alone`` cannot tell.
     """
-    names = _names(size + 1)
-    schema = ", ".join(f"{c} long" for c in [*names, "n"])
+    names = [*_names(size + 1), "n"]
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trie = shared.value
+        total = np.zeros(len(trie.phrases), np.int64)
+        for batch in slices(batches, "text", SLICE_BYTES):
+            found = tokens(batch.column(1), batch.column(0))
+            phrase = trie.begins(found)
+            total += np.bincount(phrase[phrase >= 0], minlength=len(total))
+            at = np.flatnonzero((phrase[:-1] >= 0) & ((phrase[1:] >= 0) | (not alone)))
+            at = at[at + size < len(phrase)]
+            at = at[found.linked[at + size - 1]]
+            words, word = np.unique(found.keys[at + size], return_inverse=True)
+            pairs, n = np.unique(phrase[at] * (len(words) + 1) + word, return_counts=True)
+            first, word = np.divmod(pairs, len(words) + 1)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*trie.phrases[first].T, words[word], n)], names)
+        seen = np.flatnonzero(total)
+        columns = [*map(pa.array, trie.phrases[seen].T), pa.nulls(len(seen), pa.int64()), pa.array(total[seen])]
+        yield pa.RecordBatch.from_arrays(columns, names)
+
+    return rows.mapInArrow(work, _schema(names)).groupBy(*names[:-1]).agg(F.sum("n").alias("n"))
+
+
+def _counted(rows: DataFrame, shared: Broadcast, size: int) -> DataFrame:
+    """Counts of the trie's phrases: each task counts accepting states in one vector, and the vectors are summed."""
+    cells, names = [f"c{i}" for i in range(BLOCK)], [*_names(size), "n"]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trie = shared.value
+        total = np.zeros(-(-len(trie.phrases) // BLOCK) * BLOCK, np.int64)
+        for batch in slices(batches, "text", SLICE_BYTES):
+            phrase = trie.begins(tokens(batch.column(1), batch.column(0)))
+            total += np.bincount(phrase[phrase >= 0], minlength=len(total))
+        total = total.reshape(-1, BLOCK)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), *map(pa.array, total.T)], ["block", *cells])
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block, *n = (c.to_numpy() for c in batch.columns)
+            n = np.stack(n, axis=1)
+            row, cell = np.nonzero(n)
+            phrases = shared.value.phrases[block[row] * BLOCK + cell]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, phrases.T), pa.array(n[row, cell])], names)
+
+    sums = rows.mapInArrow(count, _schema(["block", *cells])).groupBy("block").agg(*[F.sum(c).alias(c) for c in cells])
+    return sums.mapInArrow(spell, _schema(names))
+
+
+def _schema(names: list[str]) -> str:
+    return ", ".join(f"{c} long" for c in names)
+
+
+def _scan(rows: DataFrame, phrases: DataFrame, size: int, grow: bool, least: int, most: int) -> DataFrame:
+    """Counts from ``least`` on of ``phrases`` of ``size`` words in ``rows``, and with ``grow`` of those a word longer."""
+    names = _names(size)
     tries = max(1, -(-phrases.count() // most))
-    part = F.pmod(F.xxhash64(*names[:size]), F.lit(tries))
-
-    def counter(shared):
-        def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            trie = shared.value
-            total = np.zeros(len(trie.phrases), np.int64)
-            for batch in slices(batches, "text", SLICE_BYTES):
-                found = tokens(batch.column(1), batch.column(0))
-                phrase = trie.begins(found)
-                total += np.bincount(phrase[phrase >= 0], minlength=len(total))
-                if grow:
-                    at = np.flatnonzero((phrase[:-1] >= 0) & ((phrase[1:] >= 0) | (tries > 1)))
-                    at = at[at + size < len(phrase)]
-                    at = at[found.linked[at + size - 1]]
-                    words, word = np.unique(found.keys[at + size], return_inverse=True)
-                    pairs, n = np.unique(phrase[at] * (len(words) + 1) + word, return_counts=True)
-                    first, word = np.divmod(pairs, len(words) + 1)
-                    yield batch_of([*trie.phrases[first].T, words[word], n])
-            seen = np.flatnonzero(total)
-            yield batch_of([*trie.phrases[seen].T, pa.nulls(len(seen), pa.int64()), total[seen]])
-
-        return work
-
-    def batch_of(columns):
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [*names, "n"])
-
-    found = []
+    part = F.pmod(F.xxhash64(*names), F.lit(tries))
+    found = [rows.sparkSession.createDataFrame([], _schema([*_names(size + grow), "n"]))]
     for i in range(tries):  # one trie at a time is in the tasks' memory; it alone counts its phrases and what follows them
-        table = phrases.where(part == i).select(*names[:size]).toArrow()
+        table = phrases.where(part == i).select(*names).toArrow()
         if table.num_rows:
             trie = rows.sparkSession.sparkContext.broadcast(Trie(np.stack([c.to_numpy() for c in table.columns], axis=1)))
-            counts = rows.mapInArrow(counter(trie), schema).groupBy(*names).agg(F.sum("n").alias("n"))
+            counts = _continued(rows, trie, size, tries == 1) if grow else _counted(rows, trie, size)
             found.append(materialize(counts.where(F.col("n") >= least), "phrase-counts"))
             trie.destroy()
-    if len(found) < 2:
-        return found[0] if found else rows.sparkSession.createDataFrame([], schema)
     return reduce(DataFrame.unionByName, found)
 
 
@@ -204,12 +231,13 @@ def frequent_phrases(rows: DataFrame, words: DataFrame, most_words: int, least:
     level = words.where(F.col("n") >= least).select(F.col("key").alias("w0"), "n")
     found = level.select(F.array("w0").alias("words"), "n")
     for size in range(1, most_words + 1):
-        counts = _scan(rows, level, size, size < most_words, least, most)
-        names = _names(size + 1)
+        grow = size < most_words
+        counts = _scan(rows, level, size, grow, least, most)
+        if grow:
+            after = F.col(f"w{size}")
+            level, counts = counts.where(after.isNotNull()), counts.where(after.isNull())
         if size > 1:
-            exact = counts.where(F.col(names[-1]).isNull())
-            found = found.unionByName(exact.select(F.array(*names[:-1]).alias("words"), "n"))
-        level = counts.where(F.col(names[-1]).isNotNull())
+            found = found.unionByName(counts.select(F.array(*_names(size)).alias("words"), "n"))
     return found
 
 
