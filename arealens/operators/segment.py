@@ -43,25 +43,31 @@ def quantile_edges(df: DataFrame, col: str, by: Sequence[str], probs: Sequence[f
     return exact_quantiles(df, by, col, probs, name="edges")
 
 
-def quantile_bins(df: DataFrame, col: str, by: Sequence[str], labels: Sequence[str] = QUINTILE_LABELS,
-                  rank_name: str = "quintile_rank", label_name: str = "quintile") -> tuple[DataFrame, DataFrame]:
-    """Right-closed bins at the group's interpolated quantiles (the first bin includes the minimum).
+def with_quantile_bin(df: DataFrame, col: str, edges: DataFrame, by: Sequence[str], labels: Sequence[str] = QUINTILE_LABELS,
+                      rank_name: str = "quintile_rank", label_name: str = "quintile") -> DataFrame:
+    """``df`` with the right-closed bin of ``col`` among its group's ``edges`` (the first bin includes the minimum).
 
-    rank = 1 + the number of inner edges strictly below the value. This is not equal-count tiling:
-    tied values always share a bin. A group whose edges repeat cannot be binned; it yields no rows
-    and is returned in the second frame with its edges.
+    rank = 1 + the number of inner edges strictly below the value; NULL without a value, or if the group's edges repeat.
     """
     k = len(labels)
-    probs = [i / k for i in range(k + 1)]
-    edges = quantile_edges(df, col, by, probs).withColumn("repeated", F.size(F.array_distinct("edges")) < k + 1)
-    problems = edges.where("repeated").select(*by, "n", "edges")
-    ok = edges.where(~F.col("repeated")).select(*by, "edges")
-    rows = df.where(F.col(col).isNotNull()).join(ok, list(by))
+    usable = edges.where(F.size(F.array_distinct("edges")) == k + 1).select(*by, "edges")
     below = sum(F.when(F.col("edges")[i] < F.col(col), 1).otherwise(0) for i in range(1, k))
-    rank = (F.lit(1) + below).cast("int")
+    rank = F.when(F.col("edges").isNotNull() & F.col(col).isNotNull(), (F.lit(1) + below).cast("int"))
     lab = F.array(*[F.lit(x) for x in labels])
-    binned = rows.withColumn(rank_name, rank).withColumn(label_name, F.element_at(lab, F.col(rank_name))).drop("edges")
-    return binned, problems
+    return df.join(usable, list(by), "left").withColumn(rank_name, rank).withColumn(label_name, F.get(lab, F.col(rank_name) - 1)).drop("edges")
+
+
+def quantile_bins(df: DataFrame, col: str, by: Sequence[str], labels: Sequence[str] = QUINTILE_LABELS,
+                  rank_name: str = "quintile_rank", label_name: str = "quintile") -> tuple[DataFrame, DataFrame]:
+    """Rows with a bin at the group's interpolated quantiles, and the groups whose edges repeat.
+
+    This is not equal-count tiling: tied values always share a bin. A group whose edges repeat cannot be
+    binned; it yields no rows and is returned in the second frame with its edges.
+    """
+    k = len(labels)
+    edges = quantile_edges(df, col, by, [i / k for i in range(k + 1)])
+    binned = with_quantile_bin(df, col, edges, by, labels, rank_name, label_name).where(F.col(rank_name).isNotNull())
+    return binned, edges.where(F.size(F.array_distinct("edges")) < k + 1).select(*by, "n", "edges")
 
 
 def rank_tiers(df: DataFrame, order: Sequence[Column], by: Sequence[str], labels: Sequence[str] = TIER_LABELS,

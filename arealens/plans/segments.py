@@ -54,10 +54,9 @@ def quintile_rows(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def labelled(clean: DataFrame) -> DataFrame:
     """Valid-income rows with segments and (where the group can be binned) the income quintile."""
-    seg = with_segments(valid_income(clean))
-    q, _ = quintile_rows(clean)
-    return seg.join(q.select(*KEY_COLUMNS, "quintile", "quintile_rank").withColumn("low_income", (F.col("quintile_rank") <= 2).cast("int")),
-                    KEY_COLUMNS, "left")
+    rows = with_segments(valid_income(clean))
+    edges = G.quantile_edges(rows, "median_income", GROUP, [i / 5 for i in range(6)])
+    return G.with_quantile_bin(rows, "median_income", edges, GROUP).withColumn("low_income", (F.col("quintile_rank") <= 2).cast("int"))
 
 
 def quadrant_counts(rows: DataFrame, by: Sequence[str], also: Sequence[str] = ()) -> DataFrame:
