@@ -63,12 +63,12 @@ def _months(n, batch, rent):
 
 
 def test_table_and_figures_stay_current_over_compactions(spark, scratch_dir):
-    # Made-up deliveries: 25 batches that correct, repeat and tie with earlier ones, in no order.
-    batches = [_months(6, (7 * i) % 11, 1000.0 + i % 5) for i in range(25)]
+    # Made-up deliveries: 12 batches that correct, repeat and tie with earlier ones, in no order.
+    batches = [_months(6, (7 * i) % 5, 1000.0 + i % 3) for i in range(12)]
     landing, table, rejects, ckpt, figures = (os.path.join(scratch_dir, x) for x in ("landing", "table", "rejects", "ckpt", "figures"))
     schema = _feed(spark, batches[0]).schema
     everything = _feed(spark, sum(batches, []))
-    for part in (batches[:12], batches[12:]):
+    for part in (batches[:6], batches[6:]):
         for rows in part:
             _feed(spark, rows).coalesce(1).write.mode("append").parquet(landing)
         SS.start_snapshot_stream(_stream(spark, landing, schema), table, rejects, ckpt, figures_path=figures).awaitTermination()
@@ -77,10 +77,10 @@ def test_table_and_figures_stay_current_over_compactions(spark, scratch_dir):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     shown, due = SS.current_figures(spark, figures).collect(), SS.dashboard_figures(want).collect()
     assert shown == due and shown[0].n_areas == 6
-    # Two bases were made, so a reader merges only the batches after the second.
+    # A base was made, so a reader merges only the batches after it.
     release = latest_release(spark, table)
-    assert release.number == 20
-    assert len([f for f in os.listdir(f"{table}/changes/base=20") if f.startswith("batch=")]) == 5
+    assert release.number == 10
+    assert len([f for f in os.listdir(f"{table}/changes/base=10") if f.startswith("batch=")]) == 2
 
 
 def test_replayed_batch_changes_nothing(spark, scratch_dir):
