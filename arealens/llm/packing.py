@@ -28,6 +28,8 @@ from .frames import column
 
 #: How the vocabulary splits a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: One token wherever a text holds it; its id follows those of the ranks file.
+SPECIAL = "<|endoftext|>"
 END_OF_DOCUMENT = 1
 SENTENCE_PENALTY = 4
 INSIDE_PENALTY = 16
@@ -50,14 +52,16 @@ class Encoder(dict):
         super().__init__()
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._plain = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        ends = np.zeros(max(ranks.values()) + 1, bool)
+        self._plain = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={SPECIAL: max(ranks.values()) + 1})
+        ends = np.zeros(max(ranks.values()) + 2, bool)
+        ends[-1] = True
         for token, rank in ranks.items():
             ends[rank] = token.rstrip(b"\"')")[-1:] in (b".", b"!", b"?", b"\n")
         self.sentence_end = ends
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self._plain.encode_ordinary(text), "<u4").tobytes()
+        ids = self._plain.encode(text, allowed_special="all") if SPECIAL in text else self._plain.encode_ordinary(text)
+        return np.array(ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED:
@@ -94,10 +98,10 @@ def choose_cuts(positions: list[int], penalties: list[int], length: int) -> list
     return best
 
 
-def _candidates(ids: np.ndarray, ends: np.ndarray, sentence_end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the stream may be cut, and at which penalty."""
+def _candidates(ids: np.ndarray, ends: np.ndarray, sentence_end: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the stream may be cut, at most ``gap`` ids apart, and at which penalty."""
     penalty = np.full(len(ids) + 1, -1, np.int64)
-    penalty[WIDEST_GAP::WIDEST_GAP] = INSIDE_PENALTY  # so that a long sentence can be cut too
+    penalty[gap::gap] = INSIDE_PENALTY  # so that a long sentence can be cut too
     penalty[1:][sentence_end[np.minimum(ids, len(sentence_end) - 1)]] = SENTENCE_PENALTY
     penalty[ends] = 0
     penalty[0] = 0
@@ -130,7 +134,7 @@ class _Stream:
         ids = np.frombuffer(b"".join(self.parts), "<u4")
         sizes = np.array([d[2] for d in self.docs], np.int64)
         ends = np.cumsum(sizes)
-        at, penalties = _candidates(ids, ends, self.encoder.sentence_end)
+        at, penalties = _candidates(ids, ends, self.encoder.sentence_end, min(WIDEST_GAP, self.length))
         at_list = at.tolist()
         best = choose_cuts(at_list, penalties.tolist(), self.length)
         near = range(int(np.searchsorted(at, at[-1] - self.length)), len(at))

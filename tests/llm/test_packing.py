@@ -20,7 +20,7 @@ def test_word_by_word_encoding_equals_the_tokenizer(encoder):
 
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     draw = random.Random(5)
-    bits = [" ", "  ", "\n", "\t", "a", "The", "it's", "'", "é", "12", " ", "日本", "...", "?!", " \n x", "\x85"]
+    bits = [" ", "  ", "\n", "\t", "a", "The", "it's", "'", "é", "12", " ", "日本", "...", "?!", " \n x", "\x85", "<|endoftext|>", "<|endof"]
     texts = ["", " ", "a b", *("".join(draw.choices(bits, k=draw.randint(1, 12))) for _ in range(3000))]
     for text in texts:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
@@ -76,6 +76,13 @@ def test_long_streams_are_packed_in_stretches(encoder):
     assert len(lengths) == 40
 
 
+def test_short_sequences_cut_long_sentences(encoder):
+    stream = packing._Stream(encoder, 16, 0)
+    stream.add(0, "word " * 100)
+    found = stream.pack(True)
+    assert sum(found["length"]) == found["doc_tokens"][0] and max(found["length"]) <= 16
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert packing.pack_documents(docs, jobs.ranks_file()).count() == 0
