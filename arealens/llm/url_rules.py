@@ -3,8 +3,11 @@
 A given rule names a host, which stands for its subdomains too, and the start of a path; the
 longest rule that fits decides. The URLs decided so are labels: FP-growth mines which combinations
 of URL tokens go with a verdict, and combinations of enough support and confidence become rules for
-all other URLs. They are found by an inverted index from a rule's rarest token. URLs differing only
+all other URLs. They are found by an inverted index from a rule's rarest item. URLs differing only
 in numbers share their tokens, and each distinct set of tokens is judged once.
+
+Tokens that the labels always show together, such as the parameters of one search form, say the
+same thing. They become one item before the mining, which would otherwise list all their subsets.
 """
 
 from __future__ import annotations
@@ -47,10 +50,31 @@ def tokens(host: Column, path: Column, url: Column) -> Column:
     return F.array_sort(F.array_distinct(F.filter(F.concat(parts, segments, names), lambda x: F.length(x) > 2)))
 
 
-def mine(labelled: DataFrame, support: float, confidence: float) -> DataFrame:
-    """(needs, verdict, confidence, support) from rows (tokens, verdict)."""
-    items = labelled.select(F.concat("tokens", F.array(F.concat(F.lit("="), F.col("verdict")))).alias("items"))
-    found = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(items).associationRules
+def frequent_items(labelled: DataFrame, support: float) -> DataFrame:
+    """(token, item) of the tokens frequent enough for a rule, from rows (tokens, verdict, urls).
+
+    Tokens that occur in exactly the same rows share an item, the least of them. A token's rows are
+    compared by their number and two sums of hashes.
+    """
+    total = labelled.agg(F.coalesce(F.sum("urls"), F.lit(0))).first()[0]
+    marks = [F.xxhash64(F.lit(seed), "verdict", "tokens").alias(name) for seed, name in enumerate("ab")]
+    found = (
+        labelled.select(F.explode("tokens").alias("token"), "urls", *marks)
+        .groupBy("token").agg(F.sum("urls").alias("urls"), F.bit_xor("a").alias("a"), F.bit_xor("b").alias("b"))
+        .where(F.col("urls") >= support * total)
+    )
+    same = found.groupBy("urls", "a", "b").agg(F.min("token").alias("item"), F.collect_list("token").alias("token"))
+    return same.select(F.explode("token").alias("token"), "item")
+
+
+def mine(labelled: DataFrame, items: DataFrame, support: float, confidence: float) -> DataFrame:
+    """(needs, verdict, confidence, support) from rows (tokens, verdict, urls); ``needs`` are items."""
+    baskets = (
+        labelled.select("*", F.explode_outer("tokens").alias("token")).join(items, "token", "left")
+        .groupBy("tokens", "verdict", "urls").agg(F.collect_set("item").alias("items"))
+        .select(F.concat("items", F.array(F.concat(F.lit("="), F.col("verdict")))).alias("items"), F.explode(F.sequence(F.lit(1), "urls")))
+    )
+    found = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets.select("items")).associationRules
     plain = ~F.exists("antecedent", lambda x: x.startswith("="))
     return found.where(F.col("consequent")[0].startswith("=") & plain).select(
         F.array_sort("antecedent").alias("needs"), F.substring(F.col("consequent")[0], 2, 99).alias("verdict"), "confidence", "support")
@@ -60,7 +84,8 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url", support: f
                default: str = "allow") -> DataFrame:
     """``pages`` with host, path, rule, verdict and confidence (1 for given rules, null by default).
 
-    Where several mined rules match, the surest wins, then the best supported, then the longest.
+    A mined rule matches a URL with a token of each of its items. Where several match, the surest
+    wins, then the best supported, then the one of most items.
     Columns of those names in ``pages`` are replaced.
     """
     pages = pages.drop("host", "path", "rule", "verdict", "confidence", "_tokens")
@@ -68,18 +93,24 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url", support: f
     judged = pages.withColumns({"host": host, "path": path})
     rule, verdict = longest_rule(F.col("host"), F.col("path"), rules)
     judged = judged.withColumns({"rule": rule, "verdict": verdict, "_tokens": tokens(F.col("host"), F.col("path"), column(url))})
-    labelled = judged.where("verdict is not null").select(F.col("_tokens").alias("tokens"), "verdict")
-    mined = materialize(mine(labelled, support, confidence), "url-rules")
+    labelled = judged.where("verdict is not null").groupBy(F.col("_tokens").alias("tokens"), "verdict").agg(F.count(F.lit(1)).alias("urls"))
+    labelled = materialize(labelled, "labelled-urls")
+    items = materialize(frequent_items(labelled, support), "url-items")
+    mined = materialize(mine(labelled, items, support, confidence), "url-rules")
     counts = judged.where("verdict is null").groupBy("_tokens").agg(F.count(F.lit(1)).alias("urls"))
-    counts = materialize(counts, "url-tokens")
-    each = counts.select("_tokens", F.explode("_tokens").alias("token"), "urls")
-    often = each.groupBy("token").agg(F.sum("urls").alias("urls"))
+    held = (
+        counts.select("_tokens", "urls", F.explode("_tokens").alias("token")).join(items, "token")
+        .groupBy("_tokens", "urls").agg(F.collect_set("item").alias("items"))
+    )
+    held = materialize(held, "url-tokens")
+    each = held.select("_tokens", "items", F.explode("items").alias("item"), "urls")
+    often = each.groupBy("item").agg(F.sum("urls").alias("urls"))
     index = (
-        mined.withColumn("token", F.explode("needs")).join(often, "token")
-        .groupBy("needs", "verdict", "confidence", "support").agg(F.min_by("token", F.struct("urls", "token")).alias("token"))
+        mined.withColumn("item", F.explode("needs")).join(often, "item")
+        .groupBy("needs", "verdict", "confidence", "support").agg(F.min_by("item", F.struct("urls", "item")).alias("item"))
     )
     best = (
-        each.drop("urls").join(index, "token").where(F.size(F.array_except("needs", "_tokens")) == 0)
+        each.drop("urls").join(index, "item").where(F.size(F.array_except("needs", "items")) == 0)
         .groupBy("_tokens").agg(F.max(F.struct("confidence", "support", F.size("needs").alias("n"), F.col("verdict").alias("said"))).alias("best"))
         .select("_tokens", F.col("best.said").alias("said"), F.col("best.confidence").alias("sure"))
     )
