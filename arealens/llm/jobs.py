@@ -49,7 +49,7 @@ TOXIC = 0.7
 def toxicity_model(spark: SparkSession, base: str) -> toxicity.Model:
     """The network trained on the labelled documents that are not held out."""
     labels = read_table(spark, base, "labels").select("doc_id", "toxic").where(~toxicity.held_out(F.col("doc_id")))
-    return toxicity.fit(read_table(spark, base, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.fit(toxicity.training_rows(read_table(spark, base, "documents"), labels))
 
 
 def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:

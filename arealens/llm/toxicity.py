@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from ..sources.tables import materialize
 from .frames import column
 from .text import Text, Words, find_words, mix, slices, text_bytes
 
@@ -253,6 +254,23 @@ def calibrate(model: Model, texts: pa.Array, labels: np.ndarray) -> Model:
     return model._replace(scale=(float(a), float(b)))
 
 
+def training_rows(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
+                  sample: int = SAMPLE) -> DataFrame:
+    """(text, label): at most ``sample`` different texts of each class, picked by their hash.
+
+    Rows are picked by key and hash alone; only then are the texts of those few fetched. Copies of a
+    text count once in a class. Rows without a key, text or label are left out.
+    """
+    hashed = docs.where(column(text).isNotNull()).select(column(key).alias("key"), F.xxhash64(column(text)).alias("hash"))
+    marked = labels.select(column(key).alias("key"), column(label).cast("int").alias("label")).where("label in (0, 1)")
+    once = hashed.join(marked, "key").groupBy("label", "hash").agg(F.min("key").alias("key"))
+    clean, toxic = (once.where(F.col("label") == c).orderBy("hash").limit(sample) for c in (0, 1))
+    picked = materialize(clean.unionAll(toxic), "training-rows")
+    texts = docs.select(column(key).alias("key"), column(text).alias("text"), F.xxhash64(column(text)).alias("hash"))
+    found = texts.join(F.broadcast(picked), ["key", "hash"])  # two samples at most
+    return found.groupBy(F.col("label").alias(label), "hash").agg(F.first("text").alias(text)).drop("hash")
+
+
 def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", sample: int = SAMPLE) -> Model:
     """Train on at most ``sample`` labelled rows of each class, picked by the hash of their text.
 

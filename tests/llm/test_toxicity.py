@@ -79,3 +79,14 @@ def test_without_both_classes_the_score_is_the_share(spark):
     model = toxicity.fit(docs)
     assert {round(r.score, 3) for r in toxicity.score(docs, model).collect()} == {0.167}
     assert toxicity.score(docs.limit(0), toxicity.fit(docs.limit(0))).count() == 0
+
+
+def test_training_rows_hold_each_text_once_up_to_the_sample(spark):
+    rows = [(i, "copied text") for i in range(50)] + [(50 + i, f"text {i % 40}") for i in range(80)] + [(200, None), (None, "no id"), (201, "")]
+    labels = [(i, i % 2, "x") for i in range(202)] + [(None, 1, "x"), (60, None, "x")]
+    docs, marks = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int, text string")
+    found = [(r.toxic, r.text) for r in toxicity.training_rows(docs, marks).collect()]
+    assert sorted(found) == sorted({(i % 2, t) for i, t in rows if i is not None and t is not None})
+    few = [r.toxic for r in toxicity.training_rows(docs, marks, sample=5).collect()]
+    assert sorted(few) == [0] * 5 + [1] * 5
+    assert toxicity.training_rows(docs.limit(0), marks).count() == 0
