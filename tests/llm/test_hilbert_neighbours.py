@@ -17,16 +17,37 @@ def brute(x, ids, q, k):
     return [int(ids[i]) for i in order]
 
 
+def search(spark, x, k=10, every=50):
+    """Recall of each query by id, and the rows found."""
+    ids = np.arange(len(x))
+    docs = spark.createDataFrame([(int(i), v.tolist(), 1) for i, v in zip(ids, x)], "vec_id long, embedding array<double>, uid int")
+    found = hn.nearest(docs, F.col("vec_id") % every == 0, k=k).toPandas().sort_values(["query_id", "rank"])
+    lists = found.groupby("query_id").vec_id.apply(list)
+    assert (lists.map(len) == k).all() and set(lists.index) == set(range(0, len(x), every))
+    return {q: len(set(brute(x, ids, q, k)) & set(near)) / k for q, near in lists.items()}, lists
+
+
 def test_recall_against_brute_force(spark, monkeypatch):
     monkeypatch.setattr(hn, "BLOCK", 100)
     x = np.random.default_rng(1).normal(size=(3000, 16)).astype(np.float32).astype(float)
-    x[500:900] = x[0]
-    ids = np.arange(3000)
-    docs = spark.createDataFrame([(int(i), v.tolist(), 1) for i, v in zip(ids, x)], "vec_id long, embedding array<double>, uid int")
-    found = hn.nearest(docs, F.col("vec_id") % 50 == 0, k=10).toPandas()
-    hits = [len(set(brute(x, ids, q, 10)) & set(found[found.query_id == q].vec_id)) for q in range(0, 3000, 50)]
-    assert sum(hits) / (10 * len(hits)) >= 0.9
-    assert (found.groupby("query_id")["rank"].max() == 10).all()
+    assert np.mean(list(search(spark, x)[0].values())) >= 0.9
+
+
+def test_members_of_a_large_group_of_equal_vectors_find_its_smallest_ids(spark, monkeypatch):
+    monkeypatch.setattr(hn, "BLOCK", 20)
+    x = np.random.default_rng(2).normal(size=(3000, 16))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[1000:2500] = x[0]
+    _, lists = search(spark, x)
+    assert lists[0] == list(range(1000, 1010))
+    assert all(lists[q] == [0, *[i for i in range(1000, 1011) if i != q][:9]] for q in range(1000, 2500, 50))
+
+
+def test_long_vectors_are_found_from_everywhere(spark, monkeypatch):
+    monkeypatch.setattr(hn, "BLOCK", 100)
+    x = np.random.default_rng(3).normal(size=(3000, 16))
+    x[::7] *= 5
+    assert np.mean(list(search(spark, x)[0].values())) >= 0.9
 
 
 def test_small_tables_are_exact_and_odd_vectors_take_no_part(spark):
