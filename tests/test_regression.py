@@ -85,6 +85,13 @@ def test_hc3_equals_leave_one_out_sum(spark):
         assert np.allclose(np.reshape(rec.robust_cov, (3, 3)), A @ meat @ A, rtol=1e-6)
 
 
+def test_hc3_is_missing_where_a_row_fixes_its_own_fit(spark):
+    rows = [("line", 0.0, 1.0), ("line", 2.0, 3.0), *[("cloud", float(i), float(i * i)) for i in range(5)]]
+    df = spark.createDataFrame(rows, "grp string, x1 double, y double")
+    robust = R.with_hc3(df, R.fit_ols(df, "y", ["x1"], ["grp"]), "y", ["x1"], ["grp"]).collect()
+    assert {r.grp: r.robust_cov is None for r in robust} == {"line": True, "cloud": False}
+
+
 def test_fold_models_train_on_other_folds(spark):
     df = _frame(spark, groups=1, n=30).withColumn("fold", (F.col("key").cast("int") % 3 + 1).cast("int"))
     models = R.fit_ols_folds(df, "y", ["x1"], ["grp"], "fold").toPandas()
