@@ -6,7 +6,9 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from arealens.operators import regression as R
 from arealens.plans import aci, clusters, disparity, reports, segments, snapshots
 from arealens.plans.snapshots import shared_clean_table
 
@@ -224,3 +226,16 @@ def test_reports_hold_the_rows_of_their_jobs(spark, base):
     n = manifest.groupby("table_name").n_rows.sum()
     assert n["baseline"] == disparity.baseline_model(spark, base).count() and n["f_test"] == disparity.interaction_f_test(spark, base).count()
     assert manifest[manifest.table_name == "pooled"].metro_key.isna().all()
+
+
+def _index_rows(spark):
+    """Index values of two made-up metros; in "one_stop", a single area has transit."""
+    rows = [("one_stop", f"{i}", 0.5 * i * i, 4.0 if i == 3 else 0.0) for i in range(4)] + [("many", f"{i}", 0.5 * i * i, float(i)) for i in range(4)]
+    df = spark.createDataFrame(rows, "metro_key string, zcta string, aci double, stops_per_km2 double")
+    return df.withColumn("period", F.to_timestamp_ntz(F.lit("2024-01-01")))
+
+
+def test_index_on_transit_has_no_errors_where_one_area_has_transit(spark):
+    table = R.coefficient_table(aci.aci_ols_model(_index_rows(spark)), GROUP, dist="z", cov="robust").collect()
+    assert {(r.metro_key, r.term): r.std_err is None for r in table} == {
+        (m, t): m == "one_stop" for m in ("one_stop", "many") for t in ("intercept", "stops_per_km2")}
