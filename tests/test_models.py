@@ -239,3 +239,9 @@ def test_index_on_transit_has_no_errors_where_one_area_has_transit(spark):
     table = R.coefficient_table(aci.aci_ols_model(_index_rows(spark)), GROUP, dist="z", cov="robust").collect()
     assert {(r.metro_key, r.term): r.std_err is None for r in table} == {
         (m, t): m == "one_stop" for m in ("one_stop", "many") for t in ("intercept", "stops_per_km2")}
+
+
+def test_fit_of_the_index_is_reported_where_one_area_has_transit(spark):
+    found = aci.fit_metric_table([("aci_ols", aci.aci_ols_model(_index_rows(spark)))]).collect()
+    assert {r.metro_key: r.n for r in found} == {"one_stop": 4, "many": 4}
+    assert all(0 < r.r2 < 1 for r in found)
