@@ -40,9 +40,10 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) ->
     """Keep one document of each group of near duplicates, that of the least id.
 
     Documents are near duplicates if their whole texts are or if what is left without boilerplate is;
-    each is a search of its own, in which a document doesn't meet its own other text. What is
-    boilerplate is then counted anew over the documents kept, from their whole texts. Rows equal in id
-    and text count as one; documents without an id stay.
+    each is a search of its own, in which a document doesn't meet its own other text. A document with
+    copies may have lost lines only because the copies repeat them, so it gets its whole text back. What is
+    boilerplate is then counted anew over the whole texts of the documents kept, and taken out too.
+    Rows equal in id and text count as one; documents without an id stay.
     """
     whole = F.coalesce("whole", "text")
     docs = docs.withColumn("row", F.struct("doc_id", F.xxhash64(whole).alias("hash")))
@@ -54,9 +55,12 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) ->
     links = found.groupBy("row").agg(F.min("component_id").alias("a"), F.max("component_id").alias("b")).where("a <> b")
     joined = connected(links.select("a", "b").distinct()).where("node <> component")
     first = found.select(F.col("component_id").alias("row")).distinct().join(joined, F.col("row") == F.col("node"), "left_anti")
-    kept = named.join(first, "row", "left_semi").dropDuplicates(["row"]).unionByName(docs.where("doc_id is null"))
-    kept = materialize(kept.withColumn("text", whole).drop("row", "whole"), "distinct-documents")
-    return _measured(line_dedup.drop_boilerplate(kept))
+    copied = found.where("row <> component_id").select(F.col("component_id").alias("row"), F.lit(True).alias("copied")).distinct()
+    kept = named.join(first, "row", "left_semi").dropDuplicates(["row"]).join(copied, "row", "left")
+    kept = kept.unionByName(docs.where("doc_id is null"), allowMissingColumns=True)
+    restored = {"text": F.when(F.col("copied"), whole).otherwise(F.col("text")), "whole": F.when(F.col("copied").isNull(), F.col("whole"))}
+    kept = materialize(kept.withColumns(restored).drop("row", "copied"), "distinct-documents")
+    return _measured(line_dedup.drop_boilerplate(kept.withColumn("whole", whole), counted="whole").drop("whole"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

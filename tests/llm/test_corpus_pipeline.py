@@ -29,6 +29,15 @@ def test_one_of_many_copies_keeps_its_text(spark):
     assert set(out[0].asDict()) == set(docs.columns)
 
 
+def test_lines_taken_out_stay_out_of_documents_without_copies(spark):
+    draw = random.Random(7)
+    rest = ["\n".join(text(draw, 8)) for _ in range(3)]
+    rows = [(0, rest[0], "en", "s", 0, "Menu\n" + rest[0]), (1, rest[1], "en", "s", 0, None), (None, rest[2], "en", "s", 0, "Menu\n" + rest[2])]
+    docs = spark.createDataFrame(rows, SCHEMA + ", whole string")
+    out = corpus_pipeline.without_near_duplicates(spark, docs, "").collect()
+    assert sorted(r.text for r in out) == sorted(rest) and all(r.n_chars == len(r.text) for r in out)
+
+
 def test_neighbours_in_the_mixture_come_from_all_sources(spark, scratch_dir):
     draw = random.Random(6)
     docs = spark.createDataFrame([(i, text(draw, 1)[0], "en", f"s{i % 4}", 0) for i in range(4000)], SCHEMA)
