@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from arealens.llm import quality_forest
 
@@ -48,3 +49,15 @@ def test_held_out_junk_is_dropped_and_good_texts_stay(spark):
     nothing = stats.limit(0)
     assert quality_forest.judge(nothing, quality_forest.fit(nothing)).count() == 0
     assert not quality_forest.judge(stats, quality_forest.fit(nothing)).where("unusual").count()
+
+
+def test_threshold_counts_every_labelled_row(spark):
+    """5% of the good rows look like bad ones; by the order of their hashes, they come late."""
+    i = F.col("id")
+    usual = [200 + i % 97, 1000 + i % 89, i % 3, F.lit(0), i % 5, F.lit(10), i % 11, i % 13, F.lit(100)]
+    rows = spark.range(60000).select(*[c.cast("long").alias(n) for c, n in zip(usual, quality_forest.COUNTS)], F.lit(1).alias("quality"))
+    full = rows.withColumn("n_symbols", 150 + F.col("n_symbols") + F.col("n_marks"))
+    late = full.where(F.xxhash64(*quality_forest.COUNTS) > 2**62).limit(3000)
+    stats = rows.unionAll(late).unionAll(full.limit(3000).withColumn("quality", F.lit(0)))
+    judged = quality_forest.judge(stats, quality_forest.fit(stats))
+    assert judged.where("quality = 1 and unusual").count() < 0.01 * 63000
