@@ -2,7 +2,9 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from arealens.llm import suffix_tree_lm as lm
 
@@ -53,3 +55,11 @@ def test_looking_up_by_join_gives_the_same(spark, monkeypatch):
     want = [r.lm_score for r in lm.score(rows, tree, vocabulary).orderBy("doc_id").collect()]
     monkeypatch.setattr(lm, "COMMON_SHARE", 0.05)
     assert [r.lm_score for r in lm.score(rows, tree, vocabulary).orderBy("doc_id").collect()] == pytest.approx(want)
+
+
+def test_few_unknown_items_pass_a_filter(spark):
+    items = spark.range(5000).select(F.xxhash64("id").alias("item"))
+    bits = lm._filter(items)
+    known = items.toArrow()["item"].to_numpy().view(np.uint64)
+    assert lm._passes(bits, known).all()
+    assert lm._passes(bits, np.random.default_rng(1).integers(0, 2**64, 100_000, np.uint64)).mean() < 0.01
