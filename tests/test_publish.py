@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from arealens.plans import archives, snapshots
 from arealens.sources.export import write_bundle
-from arealens.sources.publish import read_published
+from arealens.sources.publish import publish, read_published
 
 
 def _counts(manifest):
@@ -44,6 +44,16 @@ def test_report_without_rows_and_stopped_run(spark, scratch_dir):
     assert read_published(spark, scratch_dir, "a").count() == 2
 
 
+def test_small_partitions_are_written_as_one_file(spark, scratch_dir):
+    rows = spark.range(400).selectExpr("cast(id % 5 as string) metro_key", "id v").repartition(16)
+    written = publish({"a": rows}, scratch_dir, ["metro_key"])["a"]
+    assert sorted(written.collect()) == sorted(rows.collect())
+    assert len(written.inputFiles()) == 5
+    # A partition that comes from more tasks than are gathered is written by several.
+    spread = publish({"a": rows.withColumn("metro_key", F.lit("0")).repartition(200)}, scratch_dir, ["metro_key"])["a"]
+    assert spread.count() == 400 and 1 < len(spread.inputFiles()) <= 7
+
+
 def test_publish_archive_ingest(spark, small_dir, scratch_dir):
     rows, rejects = os.path.join(scratch_dir, "rows"), os.path.join(scratch_dir, "rejects")
     archives.publish_archive_ingest(spark, small_dir, rows, rejects)
