@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources import archives as A
+from ..sources.publish import gathered
 
 
 def start_archive_stream(listing: DataFrame, rows_path: str, rejects_path: str, checkpoint: str,
@@ -24,7 +25,7 @@ def start_archive_stream(listing: DataFrame, rows_path: str, rejects_path: str,
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         raw = A.raw_cells(batch).persist()
         rows = A.typed_rows(raw).withColumn("ingest_batch", F.lit(batch_id))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (gathered(rows, ["metro_key"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("ingest_batch", "metro_key").parquet(rows_path))
         A.rejects(raw, batch).withColumn("ingest_batch", F.lit(batch_id)).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("ingest_batch").parquet(rejects_path)

@@ -122,3 +122,15 @@ def test_archive_stream_processes_each_file_once(spark, scratch_dir):
     assert got.count() == 3
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert [r.reason for r in SA.quarantined(spark, rej).collect()] == ["not_zip"]
+
+
+def test_archive_stream_writes_one_file_per_metro_and_batch(spark, scratch_dir):
+    # Made-up extract files.
+    content = bytearray(_zip("ZCTA5CE,period,zori\n12345,2020-12-31,1000\n"))
+    files = [(f"file:/d/m{i % 2}/{i}.zip", dt.datetime(2021, 1, 5), len(content), content) for i in range(24)]
+    listing = spark.createDataFrame(files, "path string, modificationTime timestamp, length long, content binary")
+    landing, rows_path, rej, ckpt = (os.path.join(scratch_dir, x) for x in ("landing", "rows", "rejects", "ckpt"))
+    listing.coalesce(1).write.parquet(landing)
+    SA.start_archive_stream(_stream(spark, landing, listing.schema), rows_path, rej, ckpt).awaitTermination()
+    got = SA.ingested_rows(spark, rows_path)
+    assert got.count() == 24 and len(got.inputFiles()) == 2
