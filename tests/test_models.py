@@ -228,6 +228,14 @@ def test_reports_hold_the_rows_of_their_jobs(spark, base):
     assert manifest[manifest.table_name == "pooled"].metro_key.isna().all()
 
 
+def test_cluster_report_clusters_the_areas_once_for_every_k(spark, base, monkeypatch):
+    runs, kmeans = [], clusters.K.kmeans
+    monkeypatch.setattr(clusters.K, "kmeans", lambda points, keys, *rest: runs.append(keys) or kmeans(points, keys, *rest))
+    manifest = reports.cluster_report_bundle(spark, base)
+    assert runs == [GROUP, [*GROUP, "k"]]
+    assert {"assignments", "elbow", "silhouette", "centers"} <= {r.table_name for r in manifest.select("table_name").distinct().collect()}
+
+
 def _index_rows(spark):
     """Index values of two made-up metros; in "one_stop", a single area has transit."""
     rows = [("one_stop", f"{i}", 0.5 * i * i, 4.0 if i == 3 else 0.0) for i in range(4)] + [("many", f"{i}", 0.5 * i * i, float(i)) for i in range(4)]
