@@ -367,6 +367,23 @@ def test_map_rows_keep_measures_and_unlabelled_areas(spark):
         labelled_map(clean, labels.unionAll(labels), shapes)
 
 
+def test_map_files_hold_each_boundary_about_once(spark, scratch_dir):
+    import datetime as dt
+    import os
+
+    from arealens.plans.clusters import compact_shapes_join
+
+    boundaries = {f"{i:05d}": os.urandom(100_000) for i in range(30)}
+    months = [dt.datetime(2000 + m // 12, m % 12 + 1, 1) for m in range(60)]
+    rows = spark.createDataFrame([(area, month) for month in months for area in [*boundaries, "99999"]], "zcta string, period timestamp_ntz")
+    shapes = spark.createDataFrame([(k, 1, bytearray(v)) for k, v in boundaries.items()], "ZCTA5CE20 string, ALAND20 long, geometry binary")
+    compact_shapes_join(rows, shapes).write.parquet(f"{scratch_dir}/map")
+    found = spark.read.parquet(f"{scratch_dir}/map").groupBy("zcta", "geometry").count().collect()
+    assert {r.zcta: (bytes(r.geometry), r["count"]) for r in found} == {k: (v, 60) for k, v in boundaries.items()}
+    written = sum(f.stat().st_size for f in os.scandir(f"{scratch_dir}/map"))
+    assert written < 3 * sum(map(len, boundaries.values()))
+
+
 def test_tail_probabilities_match_closed_forms():
     from arealens.functions.distributions import f_upper, normal_two_sided, t_two_sided
 
