@@ -317,6 +317,23 @@ def test_clusters_of_repeated_points(spark):
     assert all(r.z == centre[r.g, r.cluster] and r.distance == 0 for r in found)
 
 
+def test_groups_that_fit_a_task_are_clustered_in_one_pass(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    rows = [(g, f"{g}{i}", k, [float(v) for v in rng.normal(size=2)]) for g, n, k in [("a", 60, 4), ("b", 25, 3), ("c", 5, 5)] for i in range(n)]
+    points = spark.createDataFrame(rows, "g string, id string, k int, z array<double>").cache()
+
+    def centres(**limit):
+        return {(r.g, r.cid): r.c for r in K.find_centres(points, ["g"], ["id"], 42, **limit).collect()}
+
+    # Steps over all groups, a mixture, and no such step at all find the same centres.
+    stepwise, mixed = centres(task_points=0), centres(task_points=30)
+    monkeypatch.setattr(K, "lloyd", None)
+    at_once = centres()
+    assert len(at_once) == 12 and at_once.keys() == stepwise.keys() == mixed.keys()
+    for key, centre in at_once.items():
+        assert np.allclose(centre, stepwise[key]) and np.allclose(centre, mixed[key])
+
+
 def test_silhouette_of_several_k_at_once(spark):
     rng = np.random.default_rng(6)
     z = rng.normal(size=(30, 2))
