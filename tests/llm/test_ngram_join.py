@@ -1,5 +1,6 @@
 import random
 
+import pyarrow as pa
 import pytest
 
 from arealens.llm import ngram_join
@@ -54,3 +55,14 @@ def test_repeated_rows_and_empty_table(spark):
     found = ngram_join.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted(map(tuple, found), key=str) == [(1, 2, 1), (1, 2, 1), (None, 1, None)]
     assert ngram_join.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_long_columns_are_hashed_in_pieces(monkeypatch):
+    texts = pa.array([f"{i} one two three four {i} five six" if i % 7 else None for i in range(200)])
+    whole, first = ngram_join.sets(texts, 5)
+    taken, find_words = [], ngram_join.find_words
+    monkeypatch.setattr(ngram_join, "find_words", lambda text: taken.append(len(text.data)) or find_words(text))
+    monkeypatch.setattr(ngram_join, "HASHED_BYTES", 500)
+    found, begins = ngram_join.sets(texts, 5)
+    assert len(taken) > 10 and max(taken) <= 500
+    assert found.tolist() == whole.tolist() and begins.tolist() == first.tolist() and len(first) == 201
